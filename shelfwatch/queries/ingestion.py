@@ -53,7 +53,7 @@ def raw_json_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports after a lossless round trip through JSON files."""
     saved = scratch_path(spark, "raw")
     json_lines.save_reports(Inputs(spark, folder).reports(), saved)
-    return json_lines.load_reports(spark, saved)
+    return json_lines.load_reports(spark, saved).drop("landed_at")
 
 
 def bronze_capture(spark: SparkSession, folder: str) -> DataFrame:

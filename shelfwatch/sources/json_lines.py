@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.schemas import REPORT_COLUMNS, ddl
+from shelfwatch.schemas import ddl
 from shelfwatch.sources.shaping import flatten
+from shelfwatch.sources.tables import RECALL_REPORTS
 from shelfwatch.storage import filesystem
 
 RAW_REPORTS = "raw_reports"
@@ -30,4 +31,4 @@ def save_reports(reports: DataFrame, folder: str) -> None:
 
 def load_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports of a save, value for value."""
-    return read(spark, folder, RAW_REPORTS, {"ingest_seq": "bigint", **REPORT_COLUMNS})
+    return read(spark, folder, RAW_REPORTS, RECALL_REPORTS.columns)

@@ -2,8 +2,11 @@
 
 import inspect
 import math
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
+import pytest
 
 from shelfwatch.queries import (
     analyses,
@@ -18,6 +21,7 @@ from shelfwatch.queries import (
 )
 from shelfwatch.schemas import ddl
 from shelfwatch.sources.tables import RECALL_REPORTS
+from shelfwatch.storage.warehouse import Load
 from tests.awkward import TABLES
 
 QUERIES = {
@@ -72,6 +76,27 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_same_tables(actual, expected, tables):
+    """Two warehouses hold the same rows in these tables, bookkeeping included."""
+    for table in tables:
+        assert_same_rows(actual.read(table, internal=True), expected.read(table, internal=True))
+
+
+@contextmanager
+def stopped_at(write, table):
+    """Expect the job in the block to stop, right after that kind of write to that table."""
+    original = getattr(Load, write)
+
+    def write_then_stop(load, written, *arguments):
+        stored = original(load, written, *arguments)
+        if written is table:
+            raise InterruptedError("stopped for the test")
+        return stored
+
+    with patch.object(Load, write, write_then_stop), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 def _sort_key(values):
     return [
         (value is not None, round(value, 6) if isinstance(value, (int, float)) else str(value))
