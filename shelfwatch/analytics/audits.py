@@ -115,7 +115,7 @@ def duplicate_conflicts(reports: DataFrame) -> DataFrame:
 
 
 def landing_audit(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per landing file: whether it can be read, its records, and the fields that none has filled."""
+    """Per landing file: whether it can be read, its records, and the fields they all lack."""
     records = landing.file_records(files.select("file_name", "content"), text_view())
     filled = (f"record.{name} IS NOT NULL AS has_{name}" for name in REPORT_FIELDS)
     reports = records.selectExpr("file_name", "outcome", "record_no", "record.*", *filled)
@@ -137,7 +137,8 @@ def landing_audit(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per month, every field path that the API delivered, with the types of its values."""
-    records = api.page_records(pages.selectExpr("trunc(date(fetched_at), 'MM') AS period", "body"), LEAF_KINDS)
+    monthly = pages.selectExpr("trunc(date(fetched_at), 'month') AS period", "body")
+    records = api.page_records(monthly, LEAF_KINDS)
     # Records mostly share a few layouts, so layouts are counted before they are taken apart.
     layouts = (
         records.where("record_no IS NOT NULL")
@@ -161,7 +162,9 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     )
 
 
-def restatement(bronze_rows: DataFrame, cut_off: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def restatement(
+    bronze_rows: DataFrame, cut_off: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Yearly hazard counts as they stood just before ``cut_off`` (UTC), and as they stand now.
 
     Both sides come from one pass over bronze, read with its internal columns.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.firms import is_known_firm
+from shelfwatch.functions.planning import computed_once
 from shelfwatch.functions.states import state_bits
 from shelfwatch.functions.text import plain_words
 from shelfwatch.operators.groups import with_group_totals
-from shelfwatch.operators.joins import semi_join
+from shelfwatch.operators.joins import null_safe_join, semi_join
 from shelfwatch.operators.roots import nearest_roots
 from shelfwatch.rules import STATE_CODES
 from shelfwatch.schemas import ARRIVAL
@@ -39,30 +40,25 @@ def event_rollup(recalls: DataFrame) -> DataFrame:
 
 def refiled(recalls: DataFrame) -> DataFrame:
     """Recalls that repeat an earlier one's firm, date and product under another number."""
-    products = recalls.where(
-        F.expr("recall_number IS NOT NULL AND initiated_on IS NOT NULL")
-        & is_known_firm()
-        & F.lower("product_description").rlike("[a-z0-9]")
-    ).select(
-        "recall_number",
-        *ARRIVAL,
-        "firm_key",
-        "initiated_on",
-        F.coalesce(plain_words(F.lower("product_description")), F.lit("")).alias("product_key"),
+    product = ["firm_key", "initiated_on", "product_key"]
+    products = (
+        recalls.where("recall_number IS NOT NULL AND initiated_on IS NOT NULL")
+        .where(is_known_firm())
+        .withColumn("product_key", computed_once(plain_words(F.lower("product_description"))))
+        .where("product_key != ''")
     )
-    groups = with_group_totals(
-        products,
-        ["firm_key", "initiated_on", "product_key"],
-        "recall_number",
-        original=(F.min, F.struct(*ARRIVAL, "recall_number")),
-        group_size=(F.sum, F.lit(1)),
+    repeated = (
+        products.groupBy(*product)
+        .agg(
+            F.min_by("recall_number", F.struct(*ARRIVAL)).alias("original_number"),
+            F.expr("count(*) AS group_size"),
+        )
+        .where("group_size > 1")
     )
-    return groups.where("group_size > 1 AND recall_number != original.recall_number").selectExpr(
-        "recall_number",
-        "original.recall_number AS original_number",
-        "firm_key",
-        "initiated_on",
-        "group_size",
+    return (
+        null_safe_join(products, repeated, product, "inner")
+        .where("recall_number != original_number")
+        .select("recall_number", "original_number", "firm_key", "initiated_on", "group_size")
     )
 
 

@@ -16,7 +16,7 @@ def last_load_day(reports: DataFrame) -> Column:
 
 
 def stale_ongoing_audit(recalls: DataFrame, audit_day: Column) -> DataFrame:
-    """Per firm, the recalls marked Ongoing: how many have in fact ended, and how old the rest are."""
+    """Per firm, how many recalls marked Ongoing have in fact ended, and how old the rest are."""
     ongoing = recalls.where(F.col("status") == ONGOING).select(
         "firm_key",
         "is_class_i",
@@ -86,9 +86,10 @@ def termination_survival(recalls: DataFrame, audit_day: Column) -> DataFrame:
         .agg(F.expr("count(*) AS leaving"), F.expr("count_if(terminated_on <= audit_day) AS ended"))
     )
     by_class = Window.partitionBy("class_rank")
+    lasting_as_long = F.sum("leaving").over(by_class.orderBy(F.desc("days_open")))
     surviving = F.expr("1 - ended / at_risk")
     return (
-        durations.withColumn("at_risk", F.sum("leaving").over(by_class.orderBy(F.desc("days_open"))))
+        durations.withColumn("at_risk", lasting_as_long)
         .where("ended > 0")
         .select(
             "class_rank",

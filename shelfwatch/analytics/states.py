@@ -62,9 +62,8 @@ def hazard_mix(recalls: DataFrame) -> DataFrame:
 def flows(recalls: DataFrame, firms: DataFrame) -> DataFrame:
     """Exposures and firms from each firm's home state, or ``OTHER``, to each state reached."""
     is_domestic = is_known_firm() & F.array_contains(all_states(), F.col("firm_state"))
-    origins = firms.select(
-        "firm_key", F.when(is_domestic, F.col("firm_state")).otherwise("OTHER").alias("origin_state")
-    )
+    origin = F.when(is_domestic, F.col("firm_state")).otherwise("OTHER")
+    origins = firms.select("firm_key", origin.alias("origin_state"))
     reach = (
         silver.by_state_reached(recalls)
         .groupBy("firm_key", "state", "is_nationwide")
@@ -108,7 +107,7 @@ def frequent_sets(recalls: DataFrame, min_percent: int = 1, min_incidents: int =
     if needed > incidents:
         itemsets = baskets.limit(0).selectExpr("items", "0L AS freq")
     else:
-        # FP-growth rounds its support up to a count; half below it, rounding errors cannot matter.
+        # FP-growth takes the ceiling of support times incidents; the half absorbs float error.
         miner = FPGrowth(minSupport=(needed - 0.5) / incidents)
         itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where("size(items) >= 2").selectExpr(

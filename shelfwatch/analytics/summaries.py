@@ -26,6 +26,8 @@ _SKETCH_BITS = 14
 # The inverse of the rank error of a quantile estimate.
 _QUANTILE_ACCURACY = 2000
 
+_MERGE_GROUPS = 1024
+
 
 def cube(recalls: DataFrame) -> DataFrame:
     """Totals for every combination of year, hazard, class and reach.
@@ -74,9 +76,10 @@ def state_firm_estimates(sketches: DataFrame) -> DataFrame:
 def lag_quantiles(recalls: DataFrame) -> DataFrame:
     """Exact extremes and estimated median and tail of both lags, per hazard and year."""
     keys = ["hazard_tag", "initiated_year"]
-    lags = gold.dated(recalls).unpivot(keys, ["days_to_report", "days_to_classify"], "lag_name", "days")
     summaries = (
-        lags.where("days IS NOT NULL")
+        gold.dated(recalls)
+        .unpivot(keys, ["days_to_report", "days_to_classify"], "lag_name", "days")
+        .where("days IS NOT NULL")
         .groupBy(*keys, "lag_name")
         .agg(
             F.expr("count(*) AS measured"),
@@ -93,21 +96,32 @@ def lag_quantiles(recalls: DataFrame) -> DataFrame:
     )
 
 
-def heavy_firms(reports: DataFrame, share: float = 0.005, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def heavy_firms(
+    reports: DataFrame, share: float = 0.005, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The firms behind more than ``share`` of the raw reports, from one pass in fixed memory.
 
     No firm below half that share is returned. A frequent-items sketch with m counters is off by
     at most 3.5/m of all rows, and it is sized to keep that under a quarter of the share.
     """
-    cut = 0.75 * share
     counters = 2 ** math.ceil(math.log2(16 / share))
-    summary = clean_reports(reports, rules).selectExpr(
-        f"approx_top_k(firm_key, {math.ceil(2 / share)}, {counters}) AS frequent",
-        "count(*) AS total_reports",
+    # Sketches merge in two levels, so that no task has to merge one from every partition.
+    sketches = (
+        clean_reports(reports, rules)
+        .select("firm_key", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(firm_key, {counters}) AS sketch"),
+            F.expr("count(*) AS reports"),
+        )
+    )
+    merged = sketches.selectExpr(
+        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(reports) AS total_reports"
     )
-    return summary.selectExpr(
-        "inline(frequent) AS (firm_key, approx_reports)", "total_reports"
-    ).where(F.col("approx_reports") >= F.col("total_reports") * cut)
+    frequent = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
+    return merged.selectExpr(
+        f"inline({frequent}) AS (firm_key, approx_reports)", "total_reports"
+    ).where(F.col("approx_reports") >= F.col("total_reports") * 0.75 * share)
 
 
 def _merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.text import WORD_END, WORD_START
+from shelfwatch.functions.text import WORD_END, whole_word
 from shelfwatch.rules import STATE_CODES
 
 # Wording that means every state, over upper-cased text.
 _NATIONWIDE = f"NATION[- ]?WIDE|THROUGHOUT THE (?:UNITED STATES|US){WORD_END}"
 
-# The leading look-ahead rejects most positions before the 52 alternatives are tried.
-_STATE_CODE = f"(?=[A-Z][A-Z]{WORD_END}){WORD_START}(?:{'|'.join(STATE_CODES)})"
+# A state code as a whole word. The look-ahead rejects most positions before any code is tried, and
+# grouping the codes by first letter, as in A[KLRZ], leaves 19 alternatives instead of 52.
+_CODES_BY_INITIAL = "|".join(
+    f"{initial}[{''.join(code[1] for code in codes)}]"
+    for initial, codes in groupby(sorted(STATE_CODES), key=itemgetter(0))
+)
+_STATE_CODE = f"(?=[A-Z][A-Z](?![A-Z])){whole_word(_CODES_BY_INITIAL)}"
 
 
 def all_states() -> Column:
@@ -22,7 +30,8 @@ def all_states() -> Column:
 
 def is_nationwide(uppered: Column) -> Column:
     """Whether upper-cased text claims the whole country. Negation is ignored."""
-    return uppered.rlike(_NATIONWIDE)
+    could_match = uppered.contains("WIDE") | uppered.contains("THROUGHOUT")
+    return could_match & uppered.rlike(_NATIONWIDE)
 
 
 def state_codes(text: Column | str) -> Column:

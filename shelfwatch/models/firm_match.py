@@ -49,9 +49,9 @@ def match_probabilities(
 
 def _with_features(pairs: DataFrame, rules: Rules) -> DataFrame:
     """Putting the two keys in order first makes every feature blind to the order of the names."""
-    keys = F.sort_array(F.array(*(firm_key(name, rules.legal_forms) for name in ("name_a", "name_b"))))
+    keys = (firm_key(name, rules.legal_forms) for name in ("name_a", "name_b"))
     return (
-        pairs.withColumn("keys", keys)
+        pairs.withColumn("keys", F.sort_array(F.array(*keys)))
         .selectExpr(
             "*",
             "keys[0] AS a",

@@ -18,7 +18,7 @@ _SEASON_PRIOR_YEARS = 3
 
 
 def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> DataFrame:
-    """Twelve months of ``year`` for each hazard seen before it, beside last year's and the actual."""
+    """Forecast ``year`` for each hazard seen before it, beside last year's and actual counts."""
     months = _dense_months(hazards, year - history_years, year)
     hazard = Window.partitionBy("hazard_tag")
     same_year = Window.partitionBy("hazard_tag", "year")
@@ -26,13 +26,11 @@ def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> Dat
 
     is_history = F.expr(f"year BETWEEN first_year AND {year - 1}")
     years_seen = F.count("size").over(same_month)
+    credibility = years_seen / (years_seen + _SEASON_PRIOR_YEARS)
     decomposed = (
         months.withColumn("size", F.when(is_history, F.sqrt("recalls")))
         .withColumn("departure", F.col("size") - F.median("size").over(same_year))
-        .withColumn(
-            "season",
-            F.median("departure").over(same_month) * years_seen / (years_seen + _SEASON_PRIOR_YEARS),
-        )
+        .withColumn("season", F.median("departure").over(same_month) * credibility)
         .withColumn("level", F.median(F.expr("size - season")).over(same_year))
         .withColumn("trend", F.coalesce(F.regr_slope("level", "year").over(hazard), F.lit(0.0)))
     )
@@ -54,7 +52,7 @@ def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> Dat
 
 
 def _dense_months(hazards: DataFrame, from_year: int, to_year: int) -> DataFrame:
-    """Every month of the years, zeros included, for each hazard that occurs before the last year."""
+    """Every month of the years, zeros included, for each hazard seen before the last year."""
     calendar = (
         hazards.groupBy("hazard_tag")
         .agg(F.expr("min(initiated_year) AS first_year"))

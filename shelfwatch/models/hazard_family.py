@@ -20,7 +20,9 @@ FAMILIES = ("pathogen", "allergen", "foreign", "quality", "label")
 _FEATURES = 2**13
 
 
-def predict_families(recalls: DataFrame, reviews: DataFrame, reviewed_before: datetime) -> DataFrame:
+def predict_families(
+    recalls: DataFrame, reviews: DataFrame, reviewed_before: datetime
+) -> DataFrame:
     """Learn from the reviews before a moment (UTC), and give every recall a family and confidence.
 
     The model sees the words of the reason and the rule tag, which is itself read off the reason.
@@ -49,7 +51,10 @@ def predict_families(recalls: DataFrame, reviews: DataFrame, reviewed_before: da
         family = F.get(F.lit(families), F.col("prediction").cast("int"))
         confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), PROBABILITY_DIGITS)
     return scored.select(
-        "recall_number", "hazard_tag", family.alias("predicted_family"), confidence.alias("confidence")
+        "recall_number",
+        "hazard_tag",
+        family.alias("predicted_family"),
+        confidence.alias("confidence"),
     )
 
 

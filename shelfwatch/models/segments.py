@@ -43,8 +43,9 @@ def segment_firms(recalls: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     if points.isEmpty():
         return firms.withColumn("segment", F.lit(1))
 
+    # The block solver fails where there are fewer distinct points than clusters.
     learners = (
-        KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=5e-3)
+        KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=5e-3, solver="row")
         for seed in range(starts)
     )
     models = run_together(firms.sparkSession, *(partial(each.fit, points) for each in learners))
@@ -58,10 +59,10 @@ def segment_firms(recalls: DataFrame, segments: int = 5, starts: int = 3) -> Dat
 
 def _standardised_point(firms: DataFrame) -> Column:
     """A firm's place on each axis in standard deviations from the mean; 0 on a constant axis."""
-    moments = firms.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES)).first()
+    moments = firms.selectExpr(*(f"array(avg({axis}), stddev_pop({axis}))" for axis in _AXES))
     return F.array(
         *(
             (F.expr(axis) - mean) / spread if spread and spread > 1e-12 else F.lit(0.0)
-            for axis, (mean, spread) in zip(_AXES, moments)
+            for axis, (mean, spread) in zip(_AXES, moments.first())
         )
     )

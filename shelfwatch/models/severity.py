@@ -16,7 +16,7 @@ _FEATURES = 2**14
 
 
 def class_i_probabilities(recalls: DataFrame, last_training_year: int) -> DataFrame:
-    """Learn from classified recalls up to a year, and score all others: later, undated or unranked."""
+    """Learn from ranked recalls up to a year, and score the later, undated and unranked ones."""
     is_example = F.expr(
         f"coalesce(class_rank IS NOT NULL AND initiated_year <= {last_training_year:d}, false)"
     )

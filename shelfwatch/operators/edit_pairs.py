@@ -84,18 +84,17 @@ def _extend_variants(rows: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(variants: DataFrame, crowd: int) -> DataFrame:
-    """The rows of buckets with several texts. A complete variant cannot be split any further."""
-    distinct = variants.groupBy("bucket", "block", "text", "is_complete").agg(
-        F.expr("max(deletions_left) AS deletions_left"), F.expr("max(length(rest)) AS unread")
-    )
-    sizes = stage(distinct.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-    shared = distinct.join(sizes, "bucket").selectExpr(
-        "bucket",
-        "block",
-        "text",
-        "right(text, unread) AS rest",
-        "deletions_left",
-        f"count > {crowd:d} AND NOT is_complete AS is_crowded",
+    """The texts in buckets of several rows. A complete variant cannot be split any further."""
+    sizes = stage(variants.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
+    is_crowded = F.expr(f"count > {crowd:d} AND NOT is_complete").alias("is_crowded")
+    # A text can reach a bucket in several ways. The one with the fewest cuts covers the others.
+    shared = (
+        variants.join(sizes, "bucket")
+        .groupBy("bucket", "block", "text", is_crowded)
+        .agg(
+            F.expr("max(deletions_left) AS deletions_left"),
+            F.expr("right(text, max(length(rest))) AS rest"),
+        )
     )
     return stage(shared, "shared-buckets")
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 1024
+_SALTS = 2**12
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,13 +39,13 @@ def with_group_totals(
     ``F.min`` or ``F.max``. A group is salted by the hash of ``spread_by``; only the totals of its
     parts meet in one task, and rows join back to their own part. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALT_BUCKETS)))
+    salted = rows.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(_SALTS - 1))
     parts = salted.groupBy(*keys, "_salt").agg(
         *(merge(value).alias(name) for name, (merge, value) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    merged = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(merged, [*keys, "_salt"]).drop("_salt")
+    merged = {name: merge(name).over(group) for name, (merge, _) in totals.items()}
+    return salted.join(parts.withColumns(merged), [*keys, "_salt"]).drop("_salt")
 
 
 def with_earlier_max(

@@ -16,7 +16,11 @@ def null_safe_join(
     how: str,
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join on equal ``keys`` and an optional further condition, keeping the left side's keys."""
+    """Join on equal ``keys`` and an optional further condition, keeping the left side's keys.
+
+    Unless it broadcasts one side, Spark shuffles both anew for this kind of join, even a side that
+    was just grouped by the keys. That is what allows it to split the partition of a common key.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     if condition is not None:

@@ -11,7 +11,7 @@ from shelfwatch.storage.scratch import checkpoint
 # node keeps the edges it has, which is just as exact and only takes more passes.
 _SHORTCUT_EDGES = 64
 
-# No path without a loop is this long. Going round a loop doubles an edge's length on every pass.
+# No path without a loop is this long. In a loop, an edge's length doubles on every pass.
 _LONGEST_PATH = 2**61
 
 
@@ -58,8 +58,8 @@ def _advance(nodes: DataFrame) -> DataFrame:
                   named_struct('depth', target_best.depth + steps, 'root', target_best.root)
                ) AS offer""",
             f"""if(size(target_edges) <= greatest({_SHORTCUT_EDGES} DIV fan_out, 1),
-                   transform(target_edges,
-                             edge -> named_struct('target', edge.target, 'steps', edge.steps + steps)),
+                   transform(target_edges, edge ->
+                       named_struct('target', edge.target, 'steps', edge.steps + steps)),
                    array(struct(target, steps))
                 ) AS onward""",
         )

@@ -71,7 +71,7 @@ def export_reports(
 ) -> None:
     """Write the five reports below ``folder``. A large one spans several files, in name order."""
     reports = ordered_reports(scorecard, states, hazards, gates)
-    writes = (partial(csv_reports.write, rows, folder, table.name) for table, rows in reports.items())
+    writes = (partial(csv_reports.write, reports[table], folder, table.name) for table in reports)
     run_together(scorecard.sparkSession, *writes)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.concurrency import run_together
 from shelfwatch.layers import briefing, bronze, gold, silver
 from shelfwatch.operators.groups import first_per_key
-from shelfwatch.operators.joins import anti_join, null_safe_join, semi_join, stack
+from shelfwatch.operators.joins import anti_join, semi_join, stack
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.schemas import (
     ARRIVAL,
@@ -78,14 +78,14 @@ def merge_reports(warehouse: Warehouse, reports: DataFrame, rules: Rules = DEFAU
     arrived before the one that is stored.
     """
     followers = {
+        SILVER_FIRM: partial(_refresh_firms, rules=rules),
         SILVER_EXPOSURE: _refresh_exposures,
         STATE_YEAR: refresh_state_year,
         HAZARD_MONTH: refresh_hazard_month,
     }
     with warehouse.load() as load:
-        change = _find_change(load.read(SILVER_RECALL, internal=True), reports, rules)
-        steps = [partial(_refresh_recalls_and_firms, load, change, rules)]
-        steps += [partial(step, load, change) for table, step in followers.items() if load.has(table)]
+        change = _merge_recalls(load, reports, rules)
+        steps = [partial(followers[table], load, change) for table in filter(load.has, followers)]
         if load.has(BRONZE):
             steps.append(partial(_capture_unseen, load, reports))
         run_together(warehouse.spark, *steps)
@@ -104,27 +104,26 @@ def refresh_hazard_month(load: Load, change: RecallChange) -> None:
     load.rewrite(HAZARD_MONTH, gold.hazard_month(totals))
 
 
-def _find_change(stored: DataFrame, reports: DataFrame, rules: Rules) -> RecallChange:
+def _merge_recalls(load: Load, reports: DataFrame, rules: Rules) -> RecallChange:
     key = SILVER_RECALL.key
-    # Narrowing the history to these numbers first lets Spark broadcast a small batch, rather than
-    # shuffle the history for the outer join.
-    held = semi_join(stored, conform(reports).select(*key).distinct(), key).select(
-        *key, F.struct(*ARRIVAL).alias("held_arrival")
-    )
-    contenders = null_safe_join(silver.recalls(reports, rules=rules), held, key, "left")
-    wins = F.isnull("held_arrival") | (F.struct(*ARRIVAL) < F.col("held_arrival"))
-    added = stage(contenders.where(wins), "merged-recalls")
-    replacing = added.where("held_arrival IS NOT NULL")
-    if replacing.isEmpty():
+    stored = load.read(SILVER_RECALL, internal=True)
+    # Looking the batch up in the history, not the reverse, lets Spark broadcast a small batch and
+    # leave the history unshuffled.
+    contested = semi_join(stored, conform(reports).select(*key).distinct(), key)
+    held = stage(contested.select(*key, F.struct(*ARRIVAL).alias("held_arrival")), "held-recalls")
+    came_later = F.struct(*ARRIVAL) >= F.col("held_arrival")
+    winners = anti_join(silver.recalls(reports, rules=rules), held, key, came_later)
+    added = load.append(SILVER_RECALL, winners)
+
+    replaced = semi_join(added.select(*key), held, key)
+    if replaced.isEmpty():
         return RecallChange(added)
-    withdrawn = semi_join(stored, replacing, key).select(*key, *gold.MART_INPUTS)
-    return RecallChange(added, stage(withdrawn, "withdrawn-recalls"))
+    withdrawn = stage(semi_join(stored, replaced, key).select(*key, *gold.MART_INPUTS), "withdrawn")
+    load.retire(SILVER_RECALL, withdrawn)
+    return RecallChange(added, withdrawn)
 
 
-def _refresh_recalls_and_firms(load: Load, change: RecallChange, rules: Rules) -> None:
-    load.upsert(SILVER_RECALL, change.added, change.withdrawn)
-    if not load.has(SILVER_FIRM):
-        return
+def _refresh_firms(load: Load, change: RecallChange, rules: Rules) -> None:
     touched = change.firm_keys()
     # Distinct spellings and the usual state are not additive, so touched firms are recounted.
     their_recalls = load.read(SILVER_RECALL, internal=True).join(touched, "firm_key", "left_semi")
@@ -144,5 +143,6 @@ def _refresh_exposures(load: Load, change: RecallChange) -> None:
 
 def _capture_unseen(load: Load, reports: DataFrame) -> None:
     captured = bronze.capture(reports)
-    seen = semi_join(load.read(BRONZE, internal=True).select(*ARRIVAL), captured, ARRIVAL)
+    stored = load.read(BRONZE, internal=True).select(*ARRIVAL)
+    seen = semi_join(stored, captured.select(*ARRIVAL).distinct(), ARRIVAL)
     load.append(BRONZE, anti_join(first_per_key(captured, ARRIVAL, ARRIVAL), seen, ARRIVAL))

@@ -22,7 +22,8 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
     A pull's pages are read by offset until one is broken or has no records. It has ``failed`` if
     that page was broken, and is otherwise ``accepted`` or ``too_small`` by its number of records.
     """
-    records = api.page_records(pages.select("pull_id", "page_skip", "page_id", "body"), PUBLIC_FIELDS)
+    bodies = pages.select("pull_id", "page_skip", "page_id", "body")
+    records = api.page_records(bodies, PUBLIC_FIELDS)
     parsed = stage(records.selectExpr("*", "record['recall_number'] AS recall_number"), "pages")
     stops = stage(
         parsed.where("record_no IS NULL")

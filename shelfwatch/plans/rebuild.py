@@ -100,9 +100,11 @@ def check_keys(snapshot: Snapshot) -> None:
         for table in _UNIQUELY_KEYED
         if snapshot.has(table)
     ]
-    repeated = keys and stack(*keys).groupBy("table_name", "key").count().where("count > 1").first()
-    if repeated:
-        raise DuplicateKeyError(f"{repeated.table_name} holds {repeated.key!r} more than once")
+    if not keys:
+        return
+    repeated = stack(*keys).groupBy("table_name", "key").count().where("count > 1")
+    if first := repeated.orderBy("table_name", "key").first():
+        raise DuplicateKeyError(f"{first.table_name} holds {first.key!r} more than once")
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:

@@ -50,7 +50,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_json_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw reports after a lossless round trip through JSON files."""
+    """The raw reports, saved as JSON files and read back without loss."""
     saved = scratch_path(spark, "raw")
     json_lines.save_reports(Inputs(spark, folder).reports(), saved)
     return json_lines.load_reports(spark, saved).drop("landed_at")

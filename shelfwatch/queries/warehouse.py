@@ -92,8 +92,8 @@ def marts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The firms that the feed puts on the watchlist or moves to another flag."""
     inputs = Inputs(spark, folder)
-    reports = stack(versions.report_versions(inputs.reports()), versions.feed_versions(inputs.feed()))
-    recalls = stage(silver.recalls(reports, gold.FIRM_YEAR_INPUTS), "recalls")
+    loaded, fed = versions.report_versions(inputs.reports()), versions.feed_versions(inputs.feed())
+    recalls = stage(silver.recalls(stack(loaded, fed), gold.FIRM_YEAR_INPUTS), "recalls")
 
     def watchlist(rows: DataFrame) -> DataFrame:
         trend = gold.firm_trend(gold.firm_year_totals(rows))

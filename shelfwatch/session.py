@@ -25,6 +25,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "shelfwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "shelfwatch", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. The master, sizes and checkpoint folder come from the cluster."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

@@ -36,7 +36,10 @@ _RECORDS_PER_FILE = 2**31
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a landing folder, or the one file at ``path``. A missing path is an error."""
+    """The files of a landing folder, or the one file at ``path``. A missing path is an error.
+
+    As always in Spark, files of zero bytes and names that start with "." or "_" are not listed.
+    """
     _require(spark, path)
     return _as_files(spark.read.format("binaryFile").load(str(path)))
 

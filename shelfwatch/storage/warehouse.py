@@ -62,11 +62,16 @@ class Snapshot:
         """Whether the table is built."""
         return table.name in self._tables
 
+    def is_compact(self, table: Table) -> bool:
+        """Whether all rows of the table lie in one folder."""
+        folders = self._folders(table)
+        return not (folders.added or folders.retired)
+
     def read(self, table: Table, internal: bool = False) -> DataFrame:
         """The table's rows, with its bookkeeping columns if ``internal``."""
         folders = self._folders(table)
         rows = self._scan(table.stored_columns, self._path(folders.base))
-        if folders.added or folders.retired:
+        if not self.is_compact(table):
             rows = rows.withColumn("load", F.lit(0))
         if folders.added:
             added = self._scan_loads(table.stored_columns, folders.base, _ADDED, folders.added)
@@ -215,7 +220,7 @@ class Warehouse:
         load.commit()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store rows as a table's whole content, and return them as stored."""
+        """Overwrite a table with rows that do not come from it, and return them as stored."""
         with self.load(replacing=[table]) as load:
             return load.create(table, rows).drop(*table.internal)
 
@@ -229,8 +234,9 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Fold a table's incremental loads into one copy, which is cheaper to read."""
-        with self.load() as load:
-            load.rewrite(table, load.read(table, internal=True))
+        if not self.snapshot().is_compact(table):
+            with self.load() as load:
+                load.rewrite(table, load.read(table, internal=True))
 
 
 def _key_columns(table: Table) -> dict[str, str]:

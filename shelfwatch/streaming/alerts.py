@@ -76,7 +76,9 @@ def raise_alerts(warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_R
             .join(numbered.select("recall_number").distinct(), "recall_number", "left_semi")
             .select("recall_number", version.alias("version"))
         )
-        compared = with_earlier_max(messages, "recall_number", "feed_seq", "version", "previous", held)
+        compared = with_earlier_max(
+            messages, "recall_number", "feed_seq", "version", "previous", held
+        )
         counted = checkpoint(compared.where("previous IS NULL OR version > previous"))
         alerts = counted.selectExpr(
             "*",

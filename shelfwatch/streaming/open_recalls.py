@@ -88,8 +88,8 @@ def count_versions(
                 "held IS NULL OR (version_at, ingest_seq) > (held.version_at, held.ingest_seq)"
             )
         )
-        withdrawn = winners.where("held IS NOT NULL").select("held.*")
-        signed = stack(winners.withColumn("sign", F.lit(1)), withdrawn.withColumn("sign", F.lit(-1)))
+        withdrawn = winners.where("held IS NOT NULL").selectExpr("held.*", "-1 AS sign")
+        signed = stack(winners.selectExpr("*", "1 AS sign"), withdrawn)
         counts = _sum_counts(stack(load.read(STATE_OPEN_RECALLS), _count_changes(signed)))
         run_together(
             warehouse.spark,

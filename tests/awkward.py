@@ -15,9 +15,9 @@ TABLES = (
 
 FIRMS = [
     None, "", "Inc.", "Unknown", "Dale Co-op", "dale op", "A&B Corporation", "A and B, L.L.C.",
-    "Entrées Ltd", "Caféco Foods", "co co l.p. Oak", "oak", "Oak Mill", "Oak Mills Inc", "Oak Hills",
-    "Oat Hill", "Oak Mill Bakery dba Elm", "Elm", "elm_inc", "Fir dba Oak dba Elm", "ab", "b",
-    ' "Quoted", Foods\r\nLLC ', "Back\\slash Inc", "İnc Farms", "\U0001d400inc Deli",
+    "Entrées Ltd", "Caféco Foods", "co co l.p. Oak", "oak", "Oak Mill", "Oak Mills Inc",
+    "Oak Hills", "Oat Hill", "Oak Mill Bakery dba Elm", "Elm", "elm_inc", "Fir dba Oak dba Elm",
+    "ab", "b", ' "Quoted", Foods\r\nLLC ', "Back\\slash Inc", "İnc Farms", "\U0001d400inc Deli",
 ]
 REASONS = [
     None, "", "Salmonella and LISTERIA", "E.\N{NO-BREAK SPACE}coli", "possible coliform", "O157:H7",
@@ -66,6 +66,7 @@ def tables(seed=7):
     feed += rng.choices(feed, k=40)
     rng.shuffle(feed)
 
+    early = {"reviewed_at": start}
     return {
         "recall_reports": reports,
         "report_feed": feed,
@@ -76,11 +77,11 @@ def tables(seed=7):
             {"file_name": "b.json", "landed_at": start, "content": "[{"},
         ],
         "hazard_reviews": [
-            {"review_id": 1, "recall_number": "F-1-20", "hazard_family": "label", "reviewed_at": start},
-            {"review_id": 2, "reviewed_at": start},
+            {"review_id": 1, "recall_number": "F-1-20", "hazard_family": "label", **early},
+            {"review_id": 2, **early},
         ],
         "firm_pair_reviews": [
-            {"pair_id": 1, "name_a": "Oak", "name_b": "Oak", "same_firm": True, "reviewed_at": start},
+            {"pair_id": 1, "name_a": "Oak", "name_b": "Oak", "same_firm": True, **early},
             {"pair_id": 2, "name_a": "Oak", "reviewed_at": datetime(2026, 9, 1)},
         ],
         "state_population": populations(),
@@ -93,7 +94,8 @@ def report(rng, numbers=500):
     def date():
         if rng.random() < 0.15:
             return rng.choice(BAD_DATES)
-        return f"{rng.choice([2019, 2022, 2023, 2024, 2025])}{rng.choice([1, 2, 6, 12]):02d}0{rng.randint(1, 3)}"
+        year, month = rng.choice([2019, 2022, 2023, 2024, 2025]), rng.choice([1, 2, 6, 12])
+        return f"{year}{month:02d}{rng.randint(1, 3):02d}"
 
     def skewed(common, others):
         return common if rng.random() < 1 / 3 else others
@@ -107,7 +109,9 @@ def report(rng, numbers=500):
     return {
         "recall_number": skewed("F-1-20", number),
         "event_id": skewed("007", rng.choice([None, "", *map(str, range(200))])),
-        "classification": rng.choice([None, "Class I", "Class I", "Class II", "Class III", "class i"]),
+        "classification": rng.choice(
+            [None, "Class I", "Class I", "Class II", "Class III", "class i"]
+        ),
         "status": rng.choice([None, "Ongoing", "Ongoing", "Ongoing ", "Terminated"]),
         "recalling_firm": skewed("Big Foods, Inc.", rng.choice(FIRMS)),
         "city": rng.choice([None, "", " Lyme "]),

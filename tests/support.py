@@ -44,14 +44,14 @@ def reports(spark, rows):
     return frame(spark, RECALL_REPORTS, numbered)
 
 
-def stated(folder, name, sql=None):
-    """The rows of a plain SQL statement, or of ``sql`` over it, as dicts."""
+def stated(folder, name, *columns):
+    """The rows of a plain SQL statement as dicts, in some or all of its columns."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = database.sql(plain_sql.statement(name))
-        if sql:
-            result = result.query("stated", sql)
+        if columns:
+            result = result.select(*columns)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

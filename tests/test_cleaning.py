@@ -125,11 +125,14 @@ def test_inverted_dates_are_swapped_before_anything_is_derived(spark):
 
 def test_a_missing_date_is_not_filled_from_the_other(spark):
     [row] = cleaned(spark, [{"report_date": "20231226"}])
-    assert (row.initiated_on, row.reported_on, row.dates_swapped) == (None, date(2023, 12, 26), False)
+    assert (row.initiated_on, row.reported_on) == (None, date(2023, 12, 26))
+    assert row.dates_swapped is False
 
 
 def test_only_a_readable_termination_makes_an_ongoing_recall_stale(spark):
-    cases = [("Ongoing", "20240301"), ("Ongoing", "02121207"), ("Ongoing", None), (None, "20240301")]
+    cases = [
+        ("Ongoing", "20240301"), ("Ongoing", "02121207"), ("Ongoing", None), (None, "20240301")
+    ]
     rows = cleaned(spark, [{"status": status, "termination_date": day} for status, day in cases])
     assert [row.is_stale_ongoing for row in rows] == [1, 0, 0, 0]
 

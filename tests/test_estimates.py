@@ -18,7 +18,7 @@ def folder(request):
 
 def test_firms_per_state(spark, folder):
     firms = defaultdict(list)
-    for row in stated(folder, "exposed_recalls", "SELECT state, initiated_year, firm_key FROM stated"):
+    for row in stated(folder, "exposed_recalls", "state", "initiated_year", "firm_key"):
         for year in (row["initiated_year"], None) if row["initiated_year"] else ():
             firms[row["state"], year].append(row["firm_key"])
     estimates = QUERIES["approx_state_firms"](spark, folder).collect()
@@ -37,7 +37,8 @@ def test_firm_sketches_stay_accurate_for_many_firms(spark):
         "array('TX') AS listed_states",
     )
     estimates = summaries.state_firm_estimates(summaries.state_firm_sketches(recalls))
-    assert [row.approx_firms for row in estimates.collect()] == pytest.approx([100_000] * 3, rel=0.05)
+    firms = [row.approx_firms for row in estimates.collect()]
+    assert firms == pytest.approx([100_000] * 3, rel=0.05)
 
 
 def test_lag_quantiles(spark, folder):
@@ -73,8 +74,8 @@ def test_heavy_firms(spark, folder):
 
 def test_heavy_firms_among_far_more_firms_than_the_sketch_holds(spark):
     names = spark.range(0, 400_000, numPartitions=16).selectExpr(
-        "CASE WHEN id % 199 = 0 THEN 'just over' WHEN id < 990 THEN 'just under' ELSE string(id) END"
-        " AS recalling_firm"
+        "CASE WHEN id % 199 = 0 THEN 'just over' WHEN id < 990 THEN 'just under' ELSE string(id)"
+        " END AS recalling_firm"
     )
     counts = Counter(names.toArrow()["recalling_firm"].to_pylist())
     assert_heavy_firms(summaries.heavy_firms(names), counts)
@@ -96,7 +97,7 @@ def test_the_review_sample_is_complete_representative_and_repeatable(spark, fold
         assert len({row.recall_number for row in drawn} & set(recalls)) == len(drawn)
         assert len(drawn) == min(100, len(recalls))
         assert {row[-2:] for row in drawn} == {(len(recalls), len(recalls) / len(drawn))}
-        for trait in (lambda row: row["is_class_i"], lambda row: (row["initiated_year"] or 0) < 2020):
+        for trait in (lambda r: r["is_class_i"], lambda r: (r["initiated_year"] or 0) < 2020):
             share = sum(map(trait, recalls.values())) / len(recalls)
             assert sum(map(trait, drawn)) / len(drawn) == pytest.approx(share, abs=0.25)
 

@@ -36,28 +36,34 @@ def test_firms_skip_nulls_and_break_state_ties_alphabetically(spark):
 
 def test_every_recall_has_exposures_of_one_basis(spark):
     rows = [{"distribution_pattern": text} for text in ("nationwide", "TX and CA", "Texas")]
-    counts = silver.exposures(recalls(spark, rows)).groupBy("recall_number", "exposure_basis").count()
-    assert tuples(counts) == [
+    exposures = silver.exposures(recalls(spark, rows))
+    assert tuples(exposures.groupBy("recall_number", "exposure_basis").count()) == [
         ("F-0-20", "nationwide", 52), ("F-1-20", "listed", 2), ("F-2-20", "unparsed", 1),
     ]
 
 
 def test_the_rolling_count_steps_over_active_years(spark):
     years = [2013] * 5 + [2020, 2024, 2025]
-    scorecard = scorecard_of(recalls(spark, [{"recall_initiation_date": f"{y}0101"} for y in years]))
+    scorecard = scorecard_of(
+        recalls(spark, [{"recall_initiation_date": f"{y}0101"} for y in years])
+    )
     assert tuples(scorecard, "initiated_year", "recalls_rolling_3yr", "prev_year_recalls") == [
         (2013, 5, None), (2020, 6, 5), (2024, 7, 1), (2025, 3, 1),
     ]
 
 
 def test_flag_thresholds_are_inclusive(spark):
-    cases = spark.sql("VALUES (1, 12, 40), (2, 12, 39.9), (3, 11, 50), (4, 11, 49.9) AS (n, rolling, pct)")
+    cases = spark.sql(
+        "VALUES (1, 12, 40), (2, 12, 39.9), (3, 11, 50), (4, 11, 49.9) AS (n, rolling, pct)"
+    )
     flags = cases.select("n", firm_flag(F.col("rolling"), F.col("pct"), DEFAULT_RULES.flags))
     assert tuple(flag for _, flag in tuples(flags)) == FIRM_FLAGS
 
 
 def test_the_flag_uses_the_unrounded_percentage(spark):
-    totals = spark.sql("VALUES ('oak', 2020, 2500, 999) AS (firm_key, initiated_year, recalls, class_i)")
+    totals = spark.sql(
+        "VALUES ('oak', 2020, 2500, 999) AS (firm_key, initiated_year, recalls, class_i)"
+    )
     assert tuples(gold.firm_trend(totals), "class_i_pct", "firm_flag") == [(40.0, "chronic")]
 
 

@@ -42,13 +42,16 @@ def test_class_i_scores_rank_well_and_are_calibrated(spark, large_tables):
     scored = predictions.class_i_model(spark, large_tables).toPandas()
     assert scored.class_i_probability.between(0, 1).all()
     ranked = scored.dropna(subset="class_rank")
-    assert area_under_roc(ranked.class_i_probability, ranked.class_rank == 1) >= 0.75
-    assert ranked.class_i_probability.mean() == pytest.approx((ranked.class_rank == 1).mean(), abs=0.1)
+    is_class_i = ranked.class_rank == 1
+    assert area_under_roc(ranked.class_i_probability, is_class_i) >= 0.75
+    assert ranked.class_i_probability.mean() == pytest.approx(is_class_i.mean(), abs=0.1)
 
 
 def test_class_i_scores_ignore_the_outcome_of_scored_recalls(recalls):
     is_scored = "NOT coalesce(class_rank > 0 AND initiated_year <= 2023, false)"
-    flipped = recalls.withColumn("is_class_i", F.expr(f"if({is_scored}, 1 - is_class_i, is_class_i)"))
+    flipped = recalls.withColumn(
+        "is_class_i", F.expr(f"if({is_scored}, 1 - is_class_i, is_class_i)")
+    )
     scored = severity.class_i_probabilities(recalls, 2023)
     assert scored.count() == recalls.where(is_scored).count()
     blind = flipped.drop("classification", "status", "classified_on", "terminated_on")
@@ -101,7 +104,8 @@ def test_repeat_risk_ranks_next_years_firms(spark, request, tables):
     folder = request.getfixturevalue(tables)
     scored = predictions.firm_repeat_risk(spark, folder).toPandas()
     next_year = Inputs(spark, folder).firm_trend().where("initiated_year = 2025").toPandas()
-    assert area_under_roc(scored.repeat_probability, scored.firm_key.isin(next_year.firm_key)) >= 0.72
+    recalled_again = scored.firm_key.isin(next_year.firm_key)
+    assert area_under_roc(scored.repeat_probability, recalled_again) >= 0.72
 
 
 def test_repeat_risk_ignores_the_future(recalls):
@@ -126,13 +130,15 @@ def test_the_forecast_ignores_the_future_and_reports_true_counts(recalls):
     assert_same_rows(blind.drop("actual_recalls"), result.drop("actual_recalls"))
     counts = Counter({row[:3]: row.recalls for row in mart.collect()})
     for tag, period, _, last_year, actual in result.collect():
-        assert (last_year, actual) == (counts[tag, 2024, period.month], counts[tag, 2025, period.month])
+        assert last_year == counts[tag, 2024, period.month]
+        assert actual == counts[tag, 2025, period.month]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "large_tables"])
 def test_segments_are_tight(spark, request, tables):
     firms = predictions.firm_segments(spark, request.getfixturevalue(tables)).toPandas()
-    axes = firms[["class_i_share", "nationwide_share", "pathogen_share"]].assign(size=np.log(firms.recalls))
+    axes = firms[["class_i_share", "nationwide_share", "pathogen_share"]]
+    axes = axes.assign(volume=np.log(firms.recalls))
     points = (axes - axes.mean()) / axes.std(ddof=0)
     means = points.groupby(firms.segment).mean()
     assert list(means.index) == [1, 2, 3, 4, 5]
@@ -142,7 +148,7 @@ def test_segments_are_tight(spark, request, tables):
 
 
 def test_topics_separate_planted_themes_and_spot_the_new_one(spark):
-    # Made-up reasons: two steady themes, one that appears in 2024, and tagged ones in the same words.
+    # Made-up reasons: two steady themes, one new in 2024, and tagged ones in the same words.
     themes = {"glass shards": (2023, 2024), "rodent droppings": (2023, 2024), "lead": (2024, 2024)}
     rows = [
         {"reason_for_recall": f"Found {theme} in {food}", "recall_initiation_date": f"{year}0101"}
@@ -153,7 +159,8 @@ def test_topics_separate_planted_themes_and_spot_the_new_one(spark):
     numbered = [{"recall_number": str(number), **row} for number, row in enumerate(rows)]
     result = topics.untagged_topics(silver.recalls(reports(spark, numbered)), topics=3)
     years = defaultdict(dict)
-    for terms, year, *values in tuples(result, "topic_terms", "initiated_year", "recalls", "is_emerging"):
+    columns = ("topic_terms", "initiated_year", "recalls", "is_emerging")
+    for terms, year, *values in tuples(result, *columns):
         years[frozenset(terms.split())][year] = values
     assert years == {
         frozenset({"glass", "shards"}): {2023: [4, False], 2024: [4, False]},
@@ -170,7 +177,7 @@ def test_topics_account_for_every_untagged_recall(spark, sample_tables, recalls)
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(predictions, name)])
 def test_models_cope_with_little_and_awkward_data(spark, awkward_tables, name):
-    result = QUERIES[name](spark, awkward_tables)
-    learned = result.drop("recall_number", "class_rank", "initiated_year", "earlier_share").toPandas()
+    nullable = ("recall_number", "class_rank", "initiated_year", "earlier_share")
+    learned = QUERIES[name](spark, awkward_tables).drop(*nullable).toPandas()
     assert len(learned) > 0
     assert learned.notna().all(axis=None)

@@ -26,7 +26,9 @@ def rng():
 
 def test_row_numbers_follow_the_order_across_partitions(spark, rng):
     rows = [(rng.choice([0, 0, 1, 2]), f"k{number}") for number in range(500)]
-    numbered = with_row_number(spark.createDataFrame(rows, "a int, b string"), [F.desc("a"), "b"], "n")
+    numbered = with_row_number(
+        spark.createDataFrame(rows, "a int, b string"), [F.desc("a"), "b"], "n"
+    )
     expected = sorted(rows, key=lambda row: (-row[0], row[1]))
     assert tuples(numbered) == [(number, *row) for number, row in enumerate(expected, start=1)]
 
@@ -60,7 +62,8 @@ def test_earlier_max_carries_across_blocks_and_from_the_initial_value(spark, rng
 
 
 def test_null_keys_match_each_other(spark):
-    left, right = spark.sql("VALUES (NULL), (''), ('a') AS (k)"), spark.sql("VALUES (NULL), ('a') AS (k)")
+    left = spark.sql("VALUES (NULL), (''), ('a') AS (k)")
+    right = spark.sql("VALUES (NULL), ('a') AS (k)")
     assert tuples(semi_join(left, right, ["k"])) == [(None,), ("a",)]
     assert tuples(anti_join(left, right, ["k"])) == [("",)]
 
@@ -74,7 +77,8 @@ def test_runs_are_stitched_across_slices(spark, rng, change_rate):
     rows, value = [], None
     for time in range(600):
         value = rng.choice([None, "x", "y"]) if rng.random() < change_rate else value
-        rows.append((rng.choice(["hot", "hot", "warm", f"k{rng.randrange(20)}"]), time // 3, time, value))
+        key = rng.choice(["hot", "hot", "warm", f"k{rng.randrange(20)}"])
+        rows.append((key, time // 3, time, value))
     expected = []
     for key, versions in groupby(sorted(rows, key=lambda row: row[:3]), lambda row: row[0]):
         runs = [list(run) for _, run in groupby(versions, lambda row: row[3])]
@@ -119,7 +123,7 @@ def test_nearest_roots_with_chains_ladders_loops_and_ties(spark, rng):
 
 
 def within(first, second, edits):
-    """Whether two texts are at most so many edits apart, by trying each edit at the first mismatch."""
+    """Whether so many edits suffice, found by trying each edit at the first mismatch."""
     while first and second and first[0] == second[0]:
         first, second = first[1:], second[1:]
     options = ((first[1:], second), (first, second[1:]), (first[1:], second[1:]))
@@ -134,8 +138,8 @@ def test_edit_pairs_are_exact_however_buckets_are_split(spark, rng, crowd):
             text = text[:at] + rng.choice(["", "a", "b", "é", " "]) + text[at + rng.randrange(2):]
         return text
 
-    seeds = ["", "ab", "aaaaaaaaaaaa", "abababab", "oak mill", "the great northern oat and rye company"]
-    seeds += ["long common start " * 10 + "end"]
+    seeds = ["", "ab", "aaaaaaaaaaaa", "abababab", "oak mill"]
+    seeds += ["the great northern oat and rye company", "long common start " * 10 + "end"]
     rows = sorted({(rng.choice("xy"), mutate(seed)) for seed in seeds for _ in range(50)})
     expected = [
         (block, first, second)

@@ -6,7 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from shelfwatch import Warehouse, cli, feed_reports, merge_reports, query, rebuild, run_landing, run_parquet
+from shelfwatch import (
+    Warehouse,
+    cli,
+    feed_reports,
+    merge_reports,
+    query,
+    rebuild,
+    run_landing,
+    run_parquet,
+)
 from shelfwatch.layers import versions
 from shelfwatch.operators.joins import stack
 from shelfwatch.plans import backfill, current_state, exports
@@ -51,16 +60,21 @@ def test_a_run_after_other_input_and_a_stop_ends_like_a_clean_run(spark, inputs,
 
     result = run_parquet(warehouse, path, inputs.populations())
 
-    assert not [file for file in earlier_files if file.exists() and file.parent.name != FIRM_WATCHLIST.name]
+    with_leftovers = {file.parent.name for file in earlier_files if file.exists()}
+    assert with_leftovers.isdisjoint(table.name for table in WAREHOUSE_TABLES)
     assert not warehouse.snapshot().has(FIRM_WATCHLIST)
     for table in (*SILVER_TABLES, *GOLD_TABLES):
         assert_same_rows(warehouse.read(table), stated(inputs.folder, table.name))
     [headline] = stated(inputs.folder, "headline")
-    expected = {"source": f"parquet:{path}", "bronze_rows": 901, **headline, "quality_passed": False}
+    expected = {
+        "source": f"parquet:{path}", "bronze_rows": 901, **headline, "quality_passed": False
+    }
     assert dicts(result.summary()) == [expected]
     report = exports.SCORECARD_REPORT
     exported = csv_reports.read(spark, result.reports_folder, report.name, report.columns)
-    assert_same_rows(exported.select(*report.columns).fillna(""), warehouse.read(FIRM_SCORECARD).fillna(""))
+    assert_same_rows(
+        exported.select(*report.columns).fillna(""), warehouse.read(FIRM_SCORECARD).fillna("")
+    )
 
 
 def test_a_missing_input_is_an_error_and_leaves_the_warehouse_alone(built, tmp_path):
@@ -78,32 +92,38 @@ def test_repeated_keys_keep_a_rebuild_from_being_published(inputs, warehouse):
     assert not warehouse.snapshot().has(DIM_STATE)
 
 
-def test_the_command_line_runs_a_landing_folder_merges_and_queries(inputs, warehouse, tmp_path, capsys):
+def test_the_command_line_runs_a_landing_folder_merges_and_queries(
+    inputs, warehouse, tmp_path, capsys
+):
     # Made-up reports. The JSON file counts as earlier, so its firm keeps the recall.
     folder = tmp_path / "landing"
     folder.mkdir()
     (folder / "a.csv").write_text("recall_number,recalling_firm\nX-1,Elm\n")
-    (folder / "b.json").write_text(
-        '[{"recall_number": "X-1", "recalling_firm": "Yew Inc", "recall_initiation_date": 20200101}]'
-    )
+    first = {"recall_number": "X-1", "recalling_firm": "Yew Inc"}
+    (folder / "b.json").write_text(json.dumps([{**first, "recall_initiation_date": 20200101}]))
     (folder / "c.json").write_text("[{")
 
     cli.main(["run", warehouse.location, "--landing", str(folder)])
     summary = json.loads(capsys.readouterr().out)
-    assert (summary["bronze_rows"], summary["silver_recalls"], summary["top_firm"]) == (2, 1, "Yew Inc")
+    assert (
+        summary["bronze_rows"], summary["silver_recalls"], summary["top_firm"]
+    ) == (2, 1, "Yew Inc")
     assert tuples(warehouse.read(UNREADABLE_FILES)) == [("c.json",)]
 
     cli.main(["merge", warehouse.location, f"{inputs.folder}/report_feed.parquet"])
     assert json.loads(capsys.readouterr().out)["bronze_rows"] == 302
     cli.main(["compact", warehouse.location])
-    cli.main(["sql", warehouse.location, "SELECT firm_key FROM silver_recall WHERE recall_number = 'X-1'"])
+    question = "SELECT firm_key FROM silver_recall WHERE recall_number = 'X-1'"
+    cli.main(["sql", warehouse.location, question])
     assert "yew" in capsys.readouterr().out
 
 
 def test_sql_sees_exactly_the_published_columns_and_keeps_its_order(built):
     for table in WAREHOUSE_TABLES:
         assert query(built, f"SELECT * FROM {table.name};").dtypes == list(table.columns.items())
-    ordered = query(built, "WITH s AS (SELECT * FROM dim_state) SELECT state FROM s ORDER BY 1 DESC -- x")
+    ordered = query(
+        built, "WITH s AS (SELECT * FROM dim_state) SELECT state FROM s ORDER BY 1 DESC -- x"
+    )
     assert [row.state for row in ordered.collect()][:3] == ["WV", "VA", "TX"]
 
 
@@ -126,13 +146,17 @@ def test_reconciliation_reports_an_imbalance(inputs, built):
     assert tuples(checks.where("NOT balanced")) == [("raw_to_bronze", 900, 901, False)]
 
 
-def test_merges_in_any_order_with_stops_and_repeats_equal_a_rebuild(spark, inputs, warehouse, tmp_path):
+def test_merges_in_any_order_with_stops_and_repeats_equal_a_rebuild(
+    spark, inputs, warehouse, tmp_path
+):
     loaded = inputs.reports().selectExpr("*", "false AS from_feed")
     feed = feed_reports(inputs.feed()).drop("published_at")
     expected = Warehouse(spark, tmp_path / "expected")
     rebuild(expected, stack(loaded, feed.distinct()), inputs.populations(), tables=ALL_TABLES)
 
-    rebuild(warehouse, loaded.where("hash(ingest_seq) > 0"), inputs.populations(), tables=ALL_TABLES)
+    rebuild(
+        warehouse, loaded.where("hash(ingest_seq) > 0"), inputs.populations(), tables=ALL_TABLES
+    )
     with stopped_at("append", FIRM_WATCHLIST):
         merge_reports(warehouse, feed)
     merge_reports(warehouse, feed)

@@ -18,7 +18,9 @@ from tests import awkward
 from tests.support import assert_same_rows, dicts, frame, reports, stated, tuples
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-HARD_TEXTS = [" a, b ", 'say "hi"', "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#1", "é\U0001f95c", "007"]
+HARD_TEXTS = [
+    " a, b ", 'say "hi"', "back\\slash\\", "a\nb", "a\r\nb", "a\rb", "#1", "é\U0001f95c", "007"
+]
 
 
 def files(spark, contents):
@@ -47,7 +49,7 @@ def test_reports_survive_every_landing_layout(spark):
             "file_name": name,
             "record_no": number,
             "source": f"{name.partition('.')[2]}:{name}",
-            **{field: value or None if name.endswith("csv") else value for field, value in r.items()},
+            **{key: (text or None) if name.endswith("csv") else text for key, text in r.items()},
         }
         for name in contents
         for number, r in enumerate(records, start=1)
@@ -120,7 +122,9 @@ def test_broken_pages_are_named_and_the_rest_are_read(spark):
 
 def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
     def body(*numbers):
-        return json.dumps({"results": [{"a": {"recall_number": n, "extra": None}} for n in numbers]})
+        return json.dumps(
+            {"results": [{"a": {"recall_number": n, "extra": None}} for n in numbers]}
+        )
 
     pull_pages = {
         1: [body("A", "A"), body(None), body(), "<html>", body("ignored")],
@@ -142,7 +146,8 @@ def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
         ]
     saved = tuples(pulls.saved_pulls(spark, tmp_path), "page_skip", "record_no", "recall_number")
     assert saved == [(0, 1, "A"), (0, 2, "A"), (1, 1, None)]
-    assert "".join(part.read_text() for part in tmp_path.glob("*/*.json")).count('"extra":null') == 3
+    text = "".join(part.read_text() for part in tmp_path.glob("*/*.json"))
+    assert text.count('"extra":null') == 3
 
 
 def test_flatten_handles_any_nesting_and_drops_private_names(spark):
@@ -154,7 +159,9 @@ def test_flatten_handles_any_nesting_and_drops_private_names(spark):
 
 
 def test_flatten_names_both_paths_of_a_clash(spark):
-    clashing = spark.sql("SELECT named_struct('state', 1) AS firm, named_struct('state', 2) AS site")
+    clashing = spark.sql(
+        "SELECT named_struct('state', 1) AS firm, named_struct('state', 2) AS site"
+    )
     with pytest.raises(ValueError, match=r"'firm\.state' and 'site\.state'"):
         shaping.flatten(clashing)
 

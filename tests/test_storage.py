@@ -34,9 +34,14 @@ def test_upserts_replace_and_remove_by_key_and_survive_compaction(filled, rows):
         load.upsert(NOTES, rows("('a', 5), (NULL, 6)"), rows("('a', 0), ('b', 0), (NULL, 0)"))
     with filled.load() as load:
         load.upsert(NOTES, rows("('a', 7), ('b', 8)"), rows("('a', 0)"))
-    for _ in range(3):
-        assert tuples(filled.read(NOTES)) == [(None, 6), ("a", 7), ("b", 8)]
+    for value in (8, 9, 10):
+        expected = [(None, 6), ("a", 7), ("b", value)]
+        assert tuples(filled.read(NOTES)) == expected
         filled.compact(NOTES)
+        assert filled.snapshot().is_compact(NOTES)
+        assert tuples(filled.read(NOTES)) == expected
+        with filled.load() as load:
+            load.upsert(NOTES, rows(f"('b', {value + 1})"), rows("('b', 0)"))
 
 
 def test_a_reader_keeps_its_view_while_a_load_commits(filled):

@@ -73,7 +73,9 @@ def test_alerts_are_raised_exactly_once(inputs, warehouse):
 
 def test_open_recalls_do_not_depend_on_the_order_of_messages(inputs, warehouse):
     populations = inputs.populations()
-    start = with_stops(lambda stream: open_recalls.start_open_recalls(stream, warehouse, populations))
+    start = with_stops(
+        lambda stream: open_recalls.start_open_recalls(stream, warehouse, populations)
+    )
     replay(inputs.feed(), "hash(feed_seq)", start, batches=4)
     expected = stated(inputs.folder, "stream_state_open_recalls")
     assert_same_rows(warehouse.read(open_recalls.STATE_OPEN_RECALLS), expected)
