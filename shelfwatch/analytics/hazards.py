@@ -136,8 +136,12 @@ def review_sample(
     The draw is a hash of the recall number, so it does not depend on row order or retries. For up
     to 1000 per tag, Spark keeps only each partition's best draws before the shuffle.
     """
-    eligible = recalls.where("recall_number IS NOT NULL").join(
-        reviews.select("recall_number").distinct(), "recall_number", "left_anti"
+    # Not an anti join: Spark would push that into only one of the two readers below, and the two
+    # could no longer share the work of deriving the recalls.
+    eligible = (
+        recalls.where("recall_number IS NOT NULL")
+        .join(reviews.groupBy("recall_number").count(), "recall_number", "left")
+        .where("count IS NULL")
     )
     strata = eligible.groupBy("hazard_tag").agg(F.expr("count(*) AS stratum_size"))
     shuffled = Window.partitionBy("hazard_tag").orderBy(

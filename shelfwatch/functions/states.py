@@ -53,16 +53,10 @@ def is_unparsed() -> Column:
     return F.expr("is_nationwide = 0 AND size(listed_states) = 0")
 
 
-def state_bits(states: Column | str) -> Column:
+def state_bits(states: str) -> Column:
     """An array of state codes as one bit per state, so that ``bit_or`` gives the union of many."""
-    bit = F.lit(1).cast("bigint")
-    return F.aggregate(
-        states,
-        F.lit(0).cast("bigint"),
-        lambda bits, code: bits.bitwiseOR(
-            F.call_function("shiftleft", bit, F.array_position(all_states(), code) - 1)
-        ),
-    )
+    position = f"int(instr('{','.join(STATE_CODES)}', code) DIV 3)"
+    return F.expr(f"aggregate(`{states}`, 0L, (bits, code) -> bits | shiftleft(1L, {position}))")
 
 
 def states_of_bits(bits: Column | str) -> Column:

@@ -161,7 +161,7 @@ def test_topics_separate_planted_themes_and_spot_the_new_one(spark):
     years = defaultdict(dict)
     columns = ("topic_terms", "initiated_year", "recalls", "is_emerging")
     for terms, year, *values in tuples(result, *columns):
-        years[frozenset(terms.split())][year] = values
+        years[frozenset(terms.split(", "))][year] = values
     assert years == {
         frozenset({"glass", "shards"}): {2023: [4, False], 2024: [4, False]},
         frozenset({"rodent", "droppings"}): {2023: [4, False], 2024: [4, False]},
