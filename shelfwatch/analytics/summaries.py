@@ -115,8 +115,10 @@ def heavy_firms(
             F.expr("count(*) AS reports"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(reports) AS total_reports"
+    # Without a grouping key, an empty partition would emit an untyped sketch, which Spark rejects.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.expr("sum(reports) AS total_reports"),
     )
     frequent = f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"
     return merged.selectExpr(

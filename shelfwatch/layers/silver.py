@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.states import all_states, exposed_states
 from shelfwatch.layers.cleaning import clean_reports
 from shelfwatch.operators.groups import first_per_key
+from shelfwatch.operators.partitioning import spread_if_small
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.schemas import ARRIVAL, SILVER_RECALL
 
@@ -33,7 +34,8 @@ def recalls(
     moves those instead of the long texts they come from.
     """
     wanted = dict.fromkeys((*SILVER_RECALL.key, *columns, *ARRIVAL))
-    return first_per_key(clean_reports(reports, rules).select(*wanted), SILVER_RECALL.key, ARRIVAL)
+    cleaned = clean_reports(spread_if_small(reports, "ingest_seq"), rules)
+    return first_per_key(cleaned.select(*wanted), SILVER_RECALL.key, ARRIVAL)
 
 
 def exposures(recalls: DataFrame) -> DataFrame:

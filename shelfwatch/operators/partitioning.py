@@ -1,0 +1,25 @@
+"""Use the whole cluster on inputs that Spark would read with only a few tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Stored bytes of reports that are worth a task of their own: some thousand rows.
+_BYTES_PER_TASK = 2**19
+
+# From this many bytes per core, Spark's own file splits keep most cores busy.
+_AMPLE_BYTES_PER_CORE = 2**21
+
+
+def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a small input over the cores, ahead of costly work per row.
+
+    Spark sizes scan tasks by compressed bytes, which leaves a daily load or a micro-batch to a few
+    cores. An input that is large, or of unknown size, is returned as it is and not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, unique_key)

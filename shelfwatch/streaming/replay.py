@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwatch.concurrency import run_together
 from shelfwatch.storage import filesystem
 from shelfwatch.storage.scratch import scratch_path
 
@@ -28,11 +30,13 @@ def replay(
     fractions = [number / batches for number in range(1, batches + 1)]
     ends = rows.select(F.percentile_approx(position, fractions, 100)).first()[0] or []
     batch = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(pending)
+
+    def write(number: int) -> None:
+        rows.where(batch == number).write.parquet(filesystem.join(pending, str(number)))
+
+    run_together(spark, *(partial(write, number) for number in range(batches)))
 
     stream = spark.readStream.schema(rows.schema).parquet(filesystem.join(inbox, "*"))
-    for number in range(batches):
-        waiting = filesystem.join(pending, f"batch={number}")
-        if filesystem.exists(spark, waiting):
-            filesystem.move(spark, waiting, filesystem.join(inbox, str(number)))
+    for name in map(str, range(batches)):
+        filesystem.move(spark, filesystem.join(pending, name), filesystem.join(inbox, name))
         start(stream).awaitTermination()

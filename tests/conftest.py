@@ -5,6 +5,7 @@ import pytest
 
 from shelfwatch import Warehouse, build_session
 from tests import awkward
+from tests.support import spread_over_partitions
 
 
 @pytest.fixture(scope="session")
@@ -35,16 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Keep small data in many partitions and out of broadcasts, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with spread_over_partitions(spark):
+        yield
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -82,6 +83,37 @@ def assert_same_tables(actual, expected, tables):
         assert_same_rows(actual.read(table, internal=True), expected.read(table, internal=True))
 
 
+@contextmanager
+def spread_over_partitions(spark):
+    """Keep small data in many partitions and out of broadcasts, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def run_selected_queries(request, spark, folder):
+    """Run the queries that a test class is about to check, several at a time.
+
+    Each is many tiny jobs that leave most cores idle. Returns a finished future of rows by name.
+    """
+    selected = (test for test in request.session.items if test.cls is request.cls)
+
+    def run(name):
+        return dicts(QUERIES[name](spark, folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        names = (test.callspec.params["name"] for test in selected)
+        return {name: pool.submit(run, name) for name in names}
+
+
 @contextmanager
 def stopped_at(write, table):
     """Expect the job in the block to stop, right after that kind of write to that table."""

@@ -11,6 +11,7 @@ from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.edit_pairs import pairs_within_two_edits
 from shelfwatch.operators.groups import with_earlier_max, with_group_totals
 from shelfwatch.operators.joins import anti_join, semi_join, side_by_side
+from shelfwatch.operators.partitioning import spread_if_small
 from shelfwatch.operators.ranking import sorted_slices, with_row_number
 from shelfwatch.operators.roots import nearest_roots
 from shelfwatch.operators.runs import consecutive_runs
@@ -38,6 +39,13 @@ def test_a_dominant_key_spreads_over_slices(spark):
     assert max(count for _, count in tuples(sliced.groupBy("slice").count())) < 1000
 
 
+@pytest.mark.parametrize(("rows", "is_spread"), [(10, False), (200_000, True), (10**12, False)])
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, rows, is_spread):
+    table = spark.range(rows)
+    has_idle_cores = spark.sparkContext.defaultParallelism > 1
+    assert (spread_if_small(table, "id") is not table) == (is_spread and has_idle_cores)
+
+
 def test_group_totals_reach_every_row(spark):
     rows = spark.range(3000).withColumn("key", F.expr("least(id, 2)"))
     totals = with_group_totals(rows, ["key"], "id", n=(F.sum, F.lit(1)), last=(F.max, "id"))
