@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Collection
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.firms import is_known_firm
 from shelfwatch.functions.measures import per_million
+from shelfwatch.functions.planning import constant
 from shelfwatch.functions.states import all_states, state_bits, state_codes, states_of_bits
 from shelfwatch.functions.text import WORD_END, WORD_START
 from shelfwatch.layers import gold, silver
@@ -125,7 +125,7 @@ def parse_audit(recalls: DataFrame, populations: DataFrame) -> DataFrame:
     """
     codes = _codes_by_name(populations)
     names = F.regexp_extract_all(F.upper("distribution_pattern"), F.lit(_name_pattern(codes)), 1)
-    lookup = F.from_json(F.lit(json.dumps(codes)), "map<string, array<string>>")
+    lookup = constant(codes, "map<string, array<string>>")
     mentions = (
         recalls.where("is_nationwide = 0")
         .groupBy("distribution_pattern")

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, sql_type: str) -> Column:
+    """A list or mapping as one literal. ``F.lit`` would build an expression for every element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def computed_once(value: Column) -> Column:
     """The same value, for a new column that a filter is about to test.
 

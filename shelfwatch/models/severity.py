@@ -29,8 +29,10 @@ def class_i_probabilities(recalls: DataFrame, last_training_year: int) -> DataFr
         _with_features(examples),
         _with_features(recalls.where(~is_example)),
         "class_i_probability",
-        penalty=0.01,
+        penalty=0.003,
         iterations=15,
+        # Scaling word indicators to unit variance would let rare words escape the penalty.
+        standardize=False,
     )
     return scored.select("recall_number", "class_rank", "class_i_probability")
 

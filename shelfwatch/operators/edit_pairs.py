@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.joins import stack
+from shelfwatch.operators.joins import null_safe_join, stack
 from shelfwatch.storage.scratch import stage
 
 MAX_EDITS = 2
@@ -89,7 +89,7 @@ def _shared_buckets(variants: DataFrame, crowd: int) -> DataFrame:
     is_crowded = F.expr(f"count > {crowd:d} AND NOT is_complete").alias("is_crowded")
     # A text can reach a bucket in several ways. The one with the fewest cuts covers the others.
     shared = (
-        variants.join(sizes, "bucket")
+        null_safe_join(variants, sizes, ["bucket"], "inner")
         .groupBy("bucket", "block", "text", is_crowded)
         .agg(
             F.expr("max(deletions_left) AS deletions_left"),

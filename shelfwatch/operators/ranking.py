@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.planning import constant
 from shelfwatch.storage.scratch import checkpoint
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
@@ -31,15 +33,12 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, as a leading bigint column."""
     sliced = sorted_slices(rows, order)
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    offsets = (
-        sliced.groupBy("slice")
-        .count()
-        .selectExpr("slice", "sum(count) OVER (ORDER BY slice) - count AS rows_before")
-    )
-    return sliced.join(F.broadcast(offsets), "slice").select(
-        F.expr("rows_before + slice_position + 1").alias(name), *rows.columns
-    )
+    # One number per shuffle partition, however many rows there are.
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    first_numbers = constant(list(accumulate(earlier_sizes, initial=1)), "array<bigint>")
+    number = F.get(first_numbers, "slice") + F.col("slice_position")
+    return sliced.select(number.alias(name), *rows.columns)
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -124,13 +124,13 @@ def _merge_recalls(load: Load, reports: DataFrame, rules: Rules) -> RecallChange
 
 
 def _refresh_firms(load: Load, change: RecallChange, rules: Rules) -> None:
-    touched = change.firm_keys()
+    touched = load.retire(SILVER_FIRM, change.firm_keys())
     # Distinct spellings and the usual state are not additive, so touched firms are recounted.
-    their_recalls = load.read(SILVER_RECALL, internal=True).join(touched, "firm_key", "left_semi")
-    firms = load.upsert(SILVER_FIRM, silver.firms(their_recalls), touched)
+    their_recalls = semi_join(load.read(SILVER_RECALL, internal=True), touched, SILVER_FIRM.key)
+    firms = load.append(SILVER_FIRM, silver.firms(their_recalls))
     if not load.has(FIRM_SCORECARD):
         return
-    their_years = load.read(FIRM_SCORECARD, internal=True).join(touched, "firm_key", "left_semi")
+    their_years = semi_join(load.read(FIRM_SCORECARD, internal=True), touched, SILVER_FIRM.key)
     totals = change.restate(their_years, gold.firm_year_totals, gold.FIRM_YEAR_KEYS)
     scorecard = load.upsert(FIRM_SCORECARD, gold.firm_scorecard(totals, firms, rules), touched)
     if load.has(FIRM_WATCHLIST):

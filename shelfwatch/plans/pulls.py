@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.joins import null_safe_join, semi_join
 from shelfwatch.schemas import REPORT_COLUMNS, ddl
 from shelfwatch.sources import api, json_lines
 from shelfwatch.sources.documents import PUBLIC_FIELDS
@@ -31,7 +32,7 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
         .agg(F.expr("min(struct(struct(page_skip, page_id) AS page, is_readable)) AS stop")),
         "pull-stops",
     )
-    up_to_stop = parsed.join(stops, "pull_id", "left").where(
+    up_to_stop = null_safe_join(parsed, stops, ["pull_id"], "left").where(
         "stop IS NULL OR struct(page_skip, page_id) <= stop.page"
     )
     pulls = stage(
@@ -48,8 +49,8 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
         "pulls",
     )
 
-    accepted = up_to_stop.where("record_no IS NOT NULL").join(
-        pulls.where("outcome = 'accepted'"), "pull_id", "left_semi"
+    accepted = semi_join(
+        up_to_stop.where("record_no IS NOT NULL"), pulls.where("outcome = 'accepted'"), ["pull_id"]
     )
     json_lines.write(accepted.select(*_POSITION, "record"), folder, SAVED_PULLS)
     saved = saved_pulls(pages.sparkSession, folder).groupBy("pull_id").count()

@@ -37,13 +37,16 @@ def csv_file_records(text: str) -> list[Record]:
 READERS = {"envelope": envelope_records, "json": json_file_records, "csv": csv_file_records}
 
 
-def leaves(record: Record, prefix: str = "") -> Iterator[tuple[str, Any]]:
+def leaves(record: Record) -> Iterator[tuple[str, Any]]:
     """The dotted path and value of everything in a record that is not itself an object."""
-    for key, value in record.items():
-        if isinstance(value, dict):
-            yield from leaves(value, f"{prefix}{key}.")
-        else:
-            yield prefix + key, value
+    groups = [("", record)]
+    while groups:
+        prefix, group = groups.pop()
+        for key, value in group.items():
+            if isinstance(value, dict):
+                groups.append((f"{prefix}{key}.", value))
+            else:
+                yield prefix + key, value
 
 
 def text_fields(record: Record) -> dict[str, str | None]:

@@ -20,6 +20,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from shelfwatch.storage import filesystem
 
 _ADDED = "_added"
 _RETIRED = "_retired"
-_COPIES = ("_rewritten/0", "_rewritten/1")
+_REWRITTEN = "_rewritten"
 
 
 class TableNotBuiltError(LookupError):
@@ -40,9 +41,10 @@ class TableNotBuiltError(LookupError):
 
 @dataclass
 class _Folders:
-    """Where a table's rows are: a base folder and the numbers of the loads that changed it."""
+    """Where a table's rows are: a base folder, and the loads that created and changed it."""
 
     base: str
+    created: int
     added: list[int] = field(default_factory=list)
     retired: list[int] = field(default_factory=list)
 
@@ -62,6 +64,10 @@ class Snapshot:
         """Whether the table is built."""
         return table.name in self._tables
 
+    def created_by(self, table: Table) -> int:
+        """The number of the load that last built the table from nothing."""
+        return self._folders(table).created
+
     def is_compact(self, table: Table) -> bool:
         """Whether all rows of the table lie in one folder."""
         folders = self._folders(table)
@@ -122,13 +128,13 @@ class Load(Snapshot):
         if rows is None:
             nulls = (f"NULL AS `{name}`" for name in table.stored_columns)
             rows = self.spark.range(0).selectExpr(*nulls)
-        return self._start_over(table, rows, table.name)
+        return self._start_over(table, rows, _Folders(table.name, self._number))
 
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of a table. They may be computed from the table itself."""
-        in_use = self._tables[table.name].base if self.has(table) else None
-        copies = (filesystem.join(table.name, copy) for copy in _COPIES)
-        return self._start_over(table, rows, next(copy for copy in copies if copy != in_use))
+        in_use = self._folders(table)
+        spare = next(copy for copy in _copies(table) if copy != in_use.base)
+        return self._start_over(table, rows, _Folders(spare, in_use.created))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
@@ -137,11 +143,12 @@ class Load(Snapshot):
         folders.added.append(self._number)
         return stored
 
-    def retire(self, table: Table, keys: DataFrame) -> None:
+    def retire(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows that earlier loads stored under these keys."""
         folders = self._folders(table)
-        self._write(keys, _key_columns(table), self._own_folder(folders, _RETIRED))
+        stored = self._write(keys, _key_columns(table), self._own_folder(folders, _RETIRED))
         folders.retired.append(self._number)
+        return stored
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         """Add ``rows`` in the place of everything stored under ``keys``, if there are any."""
@@ -168,10 +175,11 @@ class Load(Snapshot):
     def _own_folder(self, folders: _Folders, kind: str) -> str:
         return filesystem.join(folders.base, kind, f"load={self._number}")
 
-    def _start_over(self, table: Table, rows: DataFrame, base: str) -> DataFrame:
-        stored = self._write(rows, table.stored_columns, base)
-        self._written.update(filesystem.join(table.name, copy) for copy in _COPIES)
-        self._tables[table.name] = _Folders(base)
+    def _start_over(self, table: Table, rows: DataFrame, folders: _Folders) -> DataFrame:
+        stored = self._write(rows, table.stored_columns, folders.base)
+        # A second rewrite in this load would overwrite the copy that readers still use.
+        self._written.update(_copies(table))
+        self._tables[table.name] = folders
         return stored
 
     def _write(self, rows: DataFrame, columns: Mapping[str, str], folder: str) -> DataFrame:
@@ -230,7 +238,7 @@ class Warehouse:
         missing = [table for table in tables if not snapshot.has(table)]
         if missing:
             with self.load() as load:
-                run_together(self.spark, *(lambda t=table: load.create(t) for table in missing))
+                run_together(self.spark, *(partial(load.create, table) for table in missing))
 
     def compact(self, table: Table) -> None:
         """Fold a table's incremental loads into one copy, which is cheaper to read."""
@@ -239,6 +247,10 @@ class Warehouse:
                 load.rewrite(table, load.read(table, internal=True))
 
 
+def _copies(table: Table) -> list[str]:
+    return [filesystem.join(table.name, _REWRITTEN, copy) for copy in ("0", "1")]
+
+
 def _key_columns(table: Table) -> dict[str, str]:
     if not table.key:
         raise ValueError(f"{table.name} has no key to replace rows by")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +34,7 @@ def start_report_merge(
         warehouse.create_missing(SILVER_RECALL, *tables)
     elif missing := [table.name for table in tables if not held.has(table)]:
         raise TableNotBuiltError(f"rebuild with {', '.join(missing)} to include the stored recalls")
-    return start_merging(
-        reports, warehouse, name, lambda batch: merge_reports(warehouse, batch, rules), interval
-    )
+    # A rebuild discards what was merged, so a stream then starts over under a new checkpoint.
+    build = warehouse.snapshot().created_by(SILVER_RECALL)
+    merge = partial(merge_reports, warehouse, rules=rules)
+    return start_merging(reports, warehouse, f"{name}-{build}", merge, interval)

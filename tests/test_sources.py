@@ -120,6 +120,12 @@ def test_broken_pages_are_named_and_the_rest_are_read(spark):
     assert tuples(api.broken(pages)) == [(2,), (3,), (4,)]
 
 
+def test_records_are_flattened_however_deep_they_nest(spark):
+    body = '{"results": [' + '{"a": ' * 600 + '{"city": "deep"}' + "}" * 600 + "]}"
+    pages = frame(spark, API_PAGES, [{"page_id": 1, "body": body}])
+    assert tuples(api.scan(pages), "city") == [("deep",)]
+
+
 def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
     def body(*numbers):
         return json.dumps(

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwatch import rebuild
 from shelfwatch.queries.inputs import Inputs
 from shelfwatch.schemas import (
     FIRM_SCORECARD,
@@ -20,7 +21,7 @@ from shelfwatch.storage.warehouse import Load, TableNotBuiltError
 from shelfwatch.streaming import alerts, landing, monitors, open_recalls
 from shelfwatch.streaming.replay import replay
 from shelfwatch.streaming.reports import start_report_merge
-from tests.support import assert_same_rows, stated, tuples
+from tests.support import assert_same_rows, reports, stated, tuples
 
 
 @pytest.fixture
@@ -63,6 +64,16 @@ def test_a_stream_will_not_start_a_mart_that_would_miss_stored_recalls(inputs):
         start_report_merge(inputs.reports(), warehouse, [HAZARD_MONTH])
 
 
+def test_a_stream_merges_everything_again_after_a_rebuild(spark, warehouse, tmp_path):
+    later = reports(spark, [{"ingest_seq": 1, "recall_number": "streamed"}])
+    later.write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(later.schema).parquet(str(tmp_path / "inbox"))
+    for number in ("first build", "second build"):
+        rebuild(warehouse, reports(spark, [{"recall_number": number}]), tables=[SILVER_RECALL])
+        start_report_merge(stream, warehouse).awaitTermination()
+        assert tuples(warehouse.read(SILVER_RECALL), "recall_number") == [(number,), ("streamed",)]
+
+
 def test_alerts_are_raised_exactly_once(inputs, warehouse):
     start = with_stops(lambda stream: alerts.start_class_i_alerts(stream, warehouse))
     replay(inputs.feed(), "feed_seq", start, batches=4)
