@@ -7,7 +7,14 @@ recalling, which hazards are moving and which states are exposed.
 from shelfwatch.plans.adhoc import query
 from shelfwatch.plans.incremental import feed_reports, merge_reports
 from shelfwatch.plans.rebuild import rebuild
-from shelfwatch.plans.run import RunResult, publish, run_landing, run_parquet, run_reports
+from shelfwatch.plans.run import (
+    RunResult,
+    publish,
+    run_json_lines,
+    run_landing,
+    run_parquet,
+    run_reports,
+)
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.session import build_session
 from shelfwatch.storage.warehouse import Warehouse
@@ -23,6 +30,7 @@ __all__ = [
     "publish",
     "query",
     "rebuild",
+    "run_json_lines",
     "run_landing",
     "run_parquet",
     "run_reports",

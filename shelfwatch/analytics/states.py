@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Collection
+from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
@@ -95,20 +97,23 @@ def flows(recalls: DataFrame, firms: DataFrame) -> DataFrame:
 
 def frequent_sets(recalls: DataFrame, min_percent: int = 1, min_incidents: int = 10) -> DataFrame:
     """The sets of two or more listed states that many incidents reach together."""
-    baskets = checkpoint(
+    reach = checkpoint(
         recalls.where("recall_number IS NOT NULL AND event_id IS NOT NULL")
+        .where("size(listed_states) > 0")
         .groupBy("event_id")
         .agg(F.bit_or(state_bits("listed_states")).alias("bits"))
-        .where("bits != 0")
-        .select(states_of_bits("bits").alias("items"))
+        .select("bits")
     )
-    incidents = baskets.count()
-    needed = max(min_incidents, -(-incidents * min_percent // 100), 1)
-    if needed > incidents:
+    # An incident in one state counts towards the total, but cannot contain a set.
+    has_several = F.bit_count("bits") > 1
+    incidents, wide_incidents = reach.agg(F.count("*"), F.count_if(has_several)).first()
+    baskets = reach.where(has_several).select(states_of_bits("bits").alias("items"))
+    needed = max(min_incidents, math.ceil(Fraction(incidents * min_percent, 100)), 1)
+    if needed > wide_incidents:
         itemsets = baskets.limit(0).selectExpr("items", "0L AS freq")
     else:
-        # FP-growth takes the ceiling of support times incidents; the half absorbs float error.
-        miner = FPGrowth(minSupport=(needed - 0.5) / incidents)
+        # FP-growth takes the ceiling of support times baskets; the half absorbs float error.
+        miner = FPGrowth(minSupport=(needed - 0.5) / wide_incidents)
         itemsets = miner.fit(baskets).freqItemsets
     return itemsets.where("size(items) >= 2").selectExpr(
         "array_join(sort_array(items), ',') AS state_set",

@@ -26,9 +26,12 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.populations:
         populations = read_parquet(warehouse.spark, options.populations, STATE_POPULATION)
     if options.landing:
-        _print_summary(run.run_landing(warehouse, options.landing, populations))
+        result = run.run_landing(warehouse, options.landing, populations)
+    elif options.json_lines:
+        result = run.run_json_lines(warehouse, options.json_lines, populations)
     else:
-        _print_summary(run.run_parquet(warehouse, options.reports, populations))
+        result = run.run_parquet(warehouse, options.reports, populations)
+    _print_summary(result)
 
 
 def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -63,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     source = parsers["run"].add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of JSON and CSV files, or one such file")
+    source.add_argument("--json-lines", help="JSON Lines file of flat reports, or a folder of them")
     source.add_argument("--reports", help="Parquet table of raw reports")
     parsers["run"].add_argument("--populations", help="Parquet table of state and pop_k")
     parsers["merge"].add_argument("feed", help="Parquet table of feed messages")

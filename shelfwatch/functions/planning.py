@@ -1,4 +1,4 @@
-"""Expressions that steer how Spark evaluates others."""
+"""Expressions that concern how Spark evaluates a plan rather than what the data means."""
 
 from __future__ import annotations
 
@@ -7,12 +7,20 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() gives each partition a range of this many numbers.
+ROWS_PER_PARTITION = 2**33
+
 
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or mapping as one literal. ``F.lit`` would build an expression for every element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def position_in_partition() -> Column:
+    """A row's position in its partition, from 0 and below ``ROWS_PER_PARTITION``."""
+    return F.monotonically_increasing_id() % ROWS_PER_PARTITION
+
+
 def computed_once(value: Column) -> Column:
     """The same value, for a new column that a filter is about to test.
 

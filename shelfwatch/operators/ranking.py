@@ -8,12 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.planning import constant
+from shelfwatch.functions.planning import constant, position_in_partition
 from shelfwatch.storage.scratch import checkpoint
 
-# monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
-
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows across the cluster, adding their ``slice`` and their ``slice_position`` from 0.
@@ -22,12 +19,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     spreads over several. Their borders come from a sample; the checkpoint fixes them, so that every
     reader and every retried task sees the same ones.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"slice": F.spark_partition_id(), "slice_position": position}
-        )
-    )
+    place = {"slice": F.spark_partition_id(), "slice_position": position_in_partition()}
+    return checkpoint(rows.orderBy(*order).withColumns(place))
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

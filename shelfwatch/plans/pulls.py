@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import null_safe_join, semi_join
+from shelfwatch.operators.ranking import with_row_number
 from shelfwatch.schemas import REPORT_COLUMNS, ddl
 from shelfwatch.sources import api, json_lines
 from shelfwatch.sources.documents import PUBLIC_FIELDS
@@ -63,3 +64,8 @@ def saved_pulls(spark: SparkSession, folder: str) -> DataFrame:
     """The saved records as raw reports, each with its pull and its position there."""
     columns = {**_POSITION, "record": f"struct<{ddl(REPORT_COLUMNS)}>"}
     return json_lines.read(spark, folder, SAVED_PULLS, columns).select(*_POSITION, "record.*")
+
+
+def pulled_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved records with an ``ingest_seq`` in pull order, ready for a run."""
+    return with_row_number(saved_pulls(spark, folder), [*_POSITION], "ingest_seq").drop(*_POSITION)

@@ -20,7 +20,7 @@ from shelfwatch.schemas import (
     SILVER_RECALL,
     STATE_YEAR,
 )
-from shelfwatch.sources import landing
+from shelfwatch.sources import json_lines, landing
 from shelfwatch.sources.tables import RECALL_REPORTS, read_parquet
 from shelfwatch.storage.scratch import checkpoint
 from shelfwatch.storage.warehouse import Snapshot, Warehouse
@@ -91,6 +91,17 @@ def run_parquet(
     return run_reports(warehouse, reports, f"parquet:{path}", populations, rules)
 
 
+def run_json_lines(
+    warehouse: Warehouse,
+    path: str,
+    populations: DataFrame | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> RunResult:
+    """Run over a JSON Lines file or a folder of them. A missing path is an error."""
+    reports = json_lines.scan_in_arrival_order(warehouse.spark, path)
+    return run_reports(warehouse, reports, f"jsonl:{path}", populations, rules)
+
+
 def run_landing(
     warehouse: Warehouse,
     path: str,

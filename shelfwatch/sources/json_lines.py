@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.schemas import ddl
+from shelfwatch.functions.planning import ROWS_PER_PARTITION, position_in_partition
+from shelfwatch.operators.ranking import with_row_number
+from shelfwatch.schemas import REPORT_COLUMNS, ddl
 from shelfwatch.sources.shaping import flatten
 from shelfwatch.sources.tables import RECALL_REPORTS
 from shelfwatch.storage import filesystem
+from shelfwatch.storage.scratch import stage
 
 RAW_REPORTS = "raw_reports"
 
@@ -32,3 +35,20 @@ def save_reports(reports: DataFrame, folder: str) -> None:
 def load_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports of a save, value for value."""
     return read(spark, folder, RAW_REPORTS, RECALL_REPORTS.columns)
+
+
+def scan_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
+    """Flat reports from JSON Lines files of any size, with an ``ingest_seq`` by path and line.
+
+    Each block of a file is parsed by its own task, and only the list of blocks is sorted.
+    """
+    lines = spark.read.json(str(path), ddl(REPORT_COLUMNS), mode="FAILFAST").selectExpr(
+        "*",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
+    )
+    parsed = stage(lines.withColumn("position", position_in_partition()), "json-lines")
+    blocks = with_row_number(parsed.select("block").distinct(), ["block"], "block_no")
+    return parsed.join(stage(blocks, "json-blocks"), "block", "left").selectExpr(
+        f"block_no * {ROWS_PER_PARTITION} + position AS ingest_seq", "landed_at", *REPORT_COLUMNS
+    )

@@ -5,7 +5,7 @@ import pytest
 
 from shelfwatch import Warehouse, build_session
 from tests import awkward
-from tests.support import spread_over_partitions
+from tests.support import SPREAD_OUT, configured
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    with spread_over_partitions(spark):
+    with configured(spark, SPREAD_OUT):
         yield
 
 

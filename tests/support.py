@@ -32,6 +32,12 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Keeps small data in many partitions and out of broadcasts, as large data would be.
+SPREAD_OUT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, table, rows):
     """A DataFrame with a table's columns, from dicts that name only the values that matter."""
@@ -84,12 +90,8 @@ def assert_same_tables(actual, expected, tables):
 
 
 @contextmanager
-def spread_over_partitions(spark):
-    """Keep small data in many partitions and out of broadcasts, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
+def configured(spark, settings):
+    """Apply session settings for the length of the block."""
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:

@@ -80,6 +80,8 @@ def test_a_run_after_other_input_and_a_stop_ends_like_a_clean_run(spark, inputs,
 def test_a_missing_input_is_an_error_and_leaves_the_warehouse_alone(built, tmp_path):
     with pytest.raises(AnalysisException):
         run_parquet(built, tmp_path / "absent")
+    with pytest.raises(AnalysisException):
+        cli.main(["run", built.location, "--json-lines", str(tmp_path / "absent")])
     with pytest.raises(FileNotFoundError):
         run_landing(built, tmp_path / "absent")
     assert built.read(BRONZE).count() == 901

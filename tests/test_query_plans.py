@@ -6,7 +6,7 @@ import pytest
 
 from shelfwatch.layers import silver
 from shelfwatch.queries.inputs import Inputs
-from tests.support import QUERIES
+from tests.support import QUERIES, configured
 
 # The JVM does not compile a longer method, and interprets it several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -21,9 +21,8 @@ def plan(spark, capsys):
         rows.explain(mode)
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield explain
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield explain
 
 
 def operators(text):

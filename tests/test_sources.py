@@ -15,7 +15,7 @@ from shelfwatch.schemas import REPORT_FIELDS
 from shelfwatch.sources import api, csv_reports, json_lines, landing, shaping
 from shelfwatch.sources.tables import API_PAGES, LANDING_FILES
 from tests import awkward
-from tests.support import assert_same_rows, dicts, frame, reports, stated, tuples
+from tests.support import assert_same_rows, configured, dicts, frame, reports, stated, tuples
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HARD_TEXTS = [
@@ -152,6 +152,8 @@ def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
         ]
     saved = tuples(pulls.saved_pulls(spark, tmp_path), "page_skip", "record_no", "recall_number")
     assert saved == [(0, 1, "A"), (0, 2, "A"), (1, 1, None)]
+    replayed = tuples(pulls.pulled_reports(spark, tmp_path), "ingest_seq", "recall_number")
+    assert replayed == [(1, "A"), (2, "A"), (3, None)]
     text = "".join(part.read_text() for part in tmp_path.glob("*/*.json"))
     assert text.count('"extra":null') == 3
 
@@ -181,6 +183,16 @@ def test_a_json_save_replaces_the_earlier_one_and_spells_out_nulls(spark, tmp_pa
     assert {tuple(json.loads(line)) for line in lines} == {tuple(raw.columns)}
 
 
+def test_json_lines_keep_their_order_when_files_are_split(spark, tmp_path):
+    lines = [json.dumps({"event_id": number}) for number in range(3000)]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines[:500]))
+    (tmp_path / "b.jsonl").write_text("\n".join(lines[500:]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        scanned = json_lines.scan_in_arrival_order(spark, tmp_path)
+    in_order = dict(tuples(scanned, "ingest_seq", "event_id"))
+    assert list(in_order.values()) == [str(number) for number in range(3000)]
+
+
 def test_csv_reports_read_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate(HARD_TEXTS)]
     columns = {"first": "string", "n": "int", "last": "string"}
