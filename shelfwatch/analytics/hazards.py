@@ -100,8 +100,10 @@ def rule_overlap(recalls: DataFrame, rules: Sequence[HazardRule] = HAZARD_RULES)
         .agg(F.expr("count(*) AS recalls"), F.expr("sum(is_class_i) AS class_i"))
     )
     pairs = (
-        combinations.selectExpr("*", "get(tags, 0) AS hazard_tag", "explode(tags) AS matched_tag")
-        .groupBy("hazard_tag", "matched_tag")
+        # For an inner explode, Spark would add a filter that tests every rule again on each recall.
+        combinations.withColumn("matched_tag", F.explode_outer("tags"))
+        .where("matched_tag IS NOT NULL")
+        .groupBy(F.get("tags", 0).alias("hazard_tag"), "matched_tag")
         .agg(F.expr("sum(recalls) AS recalls"), F.expr("sum(class_i) AS class_i"))
     )
     # The winning rule matches all of its own recalls, so its count is the greatest.

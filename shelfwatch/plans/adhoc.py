@@ -7,25 +7,40 @@ from pyspark.sql import DataFrame
 from shelfwatch.schemas import FIRM_WATCHLIST, WAREHOUSE_TABLES
 from shelfwatch.storage.warehouse import Warehouse
 
-# An example: how much of each state's exposure comes from firms under each risk flag. Exposures
-# are counted per firm and year before they meet the scorecard, so a dominant firm skews no join.
+# An example: how much of each state's exposure comes from firms under each risk flag. Recalls are
+# counted per firm before they meet the scorecard, so a dominant firm skews no join, and nationwide
+# ones are copied to the states only after that. The bridge table compresses so well that, without
+# the hint, Spark could take many millions of its rows for a table small enough to broadcast.
 FLAGGED_EXPOSURE_SQL = """
-    WITH by_firm_year AS (
-        SELECT e.state, r.firm_key, r.initiated_year,
-               count(*) AS exposures, sum(r.is_class_i) AS class_i_exposures
-        FROM silver_exposure e
-        JOIN silver_recall r ON r.recall_number = e.recall_number
-        GROUP BY e.state, r.firm_key, r.initiated_year
+    WITH reach AS (
+        SELECT /*+ MERGE(e) */ firm_key, initiated_year, is_class_i, state
+        FROM silver_exposure e JOIN silver_recall USING (recall_number)
+        WHERE exposure_basis = 'listed'
+        UNION ALL
+        SELECT firm_key, initiated_year, is_class_i, '*'
+        FROM silver_recall
+        WHERE is_nationwide = 1 AND recall_number IS NOT NULL
+    ), by_year AS (
+        SELECT firm_key, initiated_year, state, count(*) AS n, sum(is_class_i) AS n_class_i
+        FROM reach
+        GROUP BY ALL
+    ), by_flag AS (
+        SELECT firm_key, firm_flag, state, sum(n) AS n, sum(n_class_i) AS n_class_i
+        FROM by_year JOIN gold_firm_scorecard USING (firm_key, initiated_year)
+        GROUP BY ALL
+    ), by_state AS (
+        SELECT firm_key, firm_flag, n, n_class_i,
+               explode(if(state = '*', (SELECT collect_list(state) FROM dim_state), array(state)))
+                   AS state
+        FROM by_flag
     )
-    SELECT x.state, s.firm_flag,
-           sum(x.exposures) AS exposures,
-           sum(x.class_i_exposures) AS class_i_exposures,
-           count(DISTINCT x.firm_key) AS firms,
-           try_divide(1000 * sum(x.exposures), d.pop_k) AS exposures_per_million
-    FROM by_firm_year x
-    JOIN gold_firm_scorecard s ON s.firm_key = x.firm_key AND s.initiated_year = x.initiated_year
-    JOIN dim_state d ON d.state = x.state
-    GROUP BY x.state, d.pop_k, s.firm_flag
+    SELECT state, firm_flag,
+           sum(n) AS exposures,
+           sum(n_class_i) AS class_i_exposures,
+           count(DISTINCT firm_key) AS firms,
+           try_divide(1000 * sum(n), pop_k) AS exposures_per_million
+    FROM by_state JOIN dim_state USING (state)
+    GROUP BY state, pop_k, firm_flag
 """
 
 

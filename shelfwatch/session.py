@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges broadcasts by file size, and these tables compress to a tenth or less.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Long rule lists can generate a method too large for the JVM to compile; split those stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sketches have a few thousand groups at most, which is no reason to fall back to sorting.
