@@ -1,62 +1,100 @@
 """Next year's monthly recalls per hazard, from trend and season.
 
 Outbreaks make single months many times their usual size, and they do not recur on schedule. So the
-model works on square roots of the counts and uses medians, which an outbreak hardly moves.
+model works on logarithms of the counts and uses medians, which an outbreak hardly moves. Season and
+trend are each shrunk by the share that noise alone would explain: for a rare hazard almost to
+nothing, for a frequent one hardly at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The weight of a year relative to the one after it, and the share of the trend that carries on.
+# The weight of a year's level relative to that of the year after it.
 _RECENCY = 0.65
-_TREND_DAMPING = 0.5
 
-# A seasonal effect seen over this many years is taken at half its size.
-_SEASON_PRIOR_YEARS = 3
+# Coverage starts with the first year that has this share of an average year's recalls. The empty
+# years and stray dates before it would read as steep growth.
+_COVERAGE = 0.25
+
+# Added to counts before taking logarithms, so that empty months are not extreme.
+_OFFSET = 3
+
+# For normal noise, the variance of a median of n values is about this * (median deviation)^2 / n.
+_MEDIAN_VARIANCE = 3.45
 
 
 def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> DataFrame:
     """Forecast ``year`` for each hazard seen before it, beside last year's and actual counts."""
-    months = _dense_months(hazards, year - history_years, year)
+    months = _with_size(_dense_months(hazards, year - history_years, year), year)
     hazard = Window.partitionBy("hazard_tag")
-    same_year = Window.partitionBy("hazard_tag", "year")
-    same_month = Window.partitionBy("hazard_tag", "month")
-
-    is_history = F.expr(f"year BETWEEN first_year AND {year - 1}")
-    years_seen = F.count("size").over(same_month)
-    credibility = years_seen / (years_seen + _SEASON_PRIOR_YEARS)
-    decomposed = (
-        months.withColumn("size", F.when(is_history, F.sqrt("recalls")))
-        .withColumn("departure", F.col("size") - F.median("size").over(same_year))
-        .withColumn("season", F.median("departure").over(same_month) * credibility)
-        .withColumn("level", F.median(F.expr("size - season")).over(same_year))
-        .withColumn("trend", F.coalesce(F.regr_slope("level", "year").over(hazard), F.lit(0.0)))
-    )
     years_ahead = year - F.col("year")
-    weight = F.when(is_history, F.pow(_RECENCY, years_ahead))
-    carried_level = F.col("level") + _TREND_DAMPING * F.col("trend") * years_ahead
+    weight = F.when(F.isnotnull("size"), F.pow(_RECENCY, years_ahead))
+    carried_level = F.col("level") + F.col("trend") * years_ahead
     next_level = F.sum(weight * carried_level).over(hazard) / F.sum(weight).over(hazard)
-    forecast = F.pow(F.greatest(next_level + F.col("season"), F.lit(0.0)), 2)
+    forecast = F.greatest(F.exp(next_level + F.col("season")) - _OFFSET, F.lit(0.0))
     return (
-        decomposed.select(
+        _with_trend(_with_level_and_season(months))
+        .select(
             "hazard_tag",
             F.expr("make_date(year, month, 1) AS period"),
             F.round(forecast, 3).alias("forecast_recalls"),
-            F.lag("recalls").over(same_month.orderBy("year")).alias("last_year_recalls"),
+            F.lag("recalls", 12).over(hazard.orderBy("year", "month")).alias("last_year_recalls"),
             F.col("recalls").alias("actual_recalls"),
         )
         .where(F.year("period") == year)
     )
 
 
+def _with_size(months: DataFrame, year: int) -> DataFrame:
+    """Add the log count of each month of history, which runs from the start of coverage."""
+    hazard = Window.partitionBy("hazard_tag")
+    is_past = F.col("year") < year
+    total = F.sum(F.when(is_past, F.col("recalls"))).over(Window.partitionBy("hazard_tag", "year"))
+    greatest_so_far = F.max("year_total").over(hazard.orderBy("year"))
+    is_covered = greatest_so_far >= _COVERAGE * F.avg("year_total").over(hazard)
+    return months.withColumn("year_total", total).withColumn(
+        "size", F.when(is_past & is_covered, F.ln(F.col("recalls") + _OFFSET))
+    )
+
+
+def _with_level_and_season(months: DataFrame) -> DataFrame:
+    """Split each month's ``size`` into its year's ``level`` and its calendar month's ``season``."""
+    hazard = Window.partitionBy("hazard_tag")
+    same_year = Window.partitionBy("hazard_tag", "year")
+    same_month = Window.partitionBy("hazard_tag", "month")
+    deviation = F.median(F.expr("abs(size - level - season)")).over(hazard)
+    noise = _MEDIAN_VARIANCE * deviation**2 / F.col("years_seen")
+    return (
+        months.withColumn("years_seen", F.count("size").over(same_month))
+        .withColumn("level", F.median("size").over(same_year))
+        .withColumn("season", F.median(F.expr("size - level")).over(same_month))
+        .withColumn("level", F.median(F.expr("size - season")).over(same_year))
+        .withColumn("season", _shrunk(F.col("season"), noise, F.var_pop("season").over(hazard)))
+    )
+
+
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Add the yearly change of the level, which is 0 with fewer than three years to judge it by."""
+    hazard = Window.partitionBy("hazard_tag")
+    explained = F.regr_r2("level", "year").over(hazard)
+    noise = F.try_divide(1 - explained, F.expr("greatest(years_seen - 2, 0)"))
+    slope = F.regr_slope("level", "year").over(hazard)
+    return months.withColumn("trend", _shrunk(slope, noise, explained))
+
+
+def _shrunk(effect: Column, noise: Column, variance: Column) -> Column:
+    credibility = F.greatest(1 - F.try_divide(noise, variance), F.lit(0.0))
+    return F.coalesce(effect * credibility, F.lit(0.0))
+
+
 def _dense_months(hazards: DataFrame, from_year: int, to_year: int) -> DataFrame:
     """Every month of the years, zeros included, for each hazard seen before the last year."""
     calendar = (
-        hazards.groupBy("hazard_tag")
-        .agg(F.expr("min(initiated_year) AS first_year"))
-        .where(F.col("first_year") < to_year)
+        hazards.where(F.col("initiated_year") < to_year)
+        .select("hazard_tag")
+        .distinct()
         .withColumn("year", F.expr(f"explode(sequence({from_year:d}, {to_year:d}))"))
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
     )

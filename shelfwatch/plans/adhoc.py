@@ -30,8 +30,8 @@ FLAGGED_EXPOSURE_SQL = """
         GROUP BY ALL
     ), by_state AS (
         SELECT firm_key, firm_flag, n, n_class_i,
-               explode(if(state = '*', (SELECT collect_list(state) FROM dim_state), array(state)))
-                   AS state
+               explode(CASE WHEN state = '*' THEN (SELECT collect_set(state) FROM gold_state_year)
+                            ELSE array(state) END) AS state
         FROM by_flag
     )
     SELECT state, firm_flag,

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Long rule lists can generate a method too large for the JVM to compile; split those stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Sketches have a few thousand groups at most, which is no reason to fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -123,6 +123,19 @@ def test_the_forecast_beats_repeating_last_year(spark, large_tables):
     assert error < (months.last_year_recalls - months.actual_recalls).abs().sum()
 
 
+def test_the_forecast_follows_a_clear_trend_and_season_past_outbreaks(spark):
+    mart = spark.range(14 * 12).selectExpr(
+        "'mold' AS hazard_tag",
+        "int(2012 + id DIV 12) AS initiated_year",
+        "int(id % 12 + 1) AS initiated_month",
+        "if(id IN (40, 101, 150), 4, 1) AS outbreak",
+        "bigint(5000 * pow(1.08, id / 12) * (1 + 0.5 * sin(id * pi() / 6)) * outbreak) AS recalls",
+    )
+    stray = spark.sql("VALUES ('mold', 2006, 1, 1, 1)")
+    months = forecast.forecast_year(mart.union(stray), 2025, history_years=20).toPandas()
+    assert list(months.forecast_recalls) == pytest.approx(list(months.actual_recalls), rel=0.03)
+
+
 def test_the_forecast_ignores_the_future_and_reports_true_counts(recalls):
     mart = hazard_mart_of(recalls)
     result = forecast.forecast_year(mart, 2025)
