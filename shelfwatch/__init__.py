@@ -6,7 +6,7 @@ recalling, which hazards are moving and which states are exposed.
 
 from shelfwatch.plans.adhoc import query
 from shelfwatch.plans.incremental import feed_reports, merge_reports
-from shelfwatch.plans.rebuild import rebuild
+from shelfwatch.plans.rebuild import rebuild, rebuild_from_bronze
 from shelfwatch.plans.run import (
     RunResult,
     publish,
@@ -30,6 +30,7 @@ __all__ = [
     "publish",
     "query",
     "rebuild",
+    "rebuild_from_bronze",
     "run_json_lines",
     "run_landing",
     "run_parquet",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 # Stored bytes of reports that are worth a task of their own: some thousand rows.
@@ -18,8 +20,15 @@ def spread_if_small(rows: DataFrame, unique_key: str) -> DataFrame:
     cores. An input that is large, or of unknown size, is returned as it is and not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _stored_bytes(rows)
     tasks = min(cores, size // _BYTES_PER_TASK)
     if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
         return rows
     return rows.repartition(tasks, unique_key)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, without the allowance it makes for compression."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    allowance = rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")
+    return estimate // Fraction(allowance)

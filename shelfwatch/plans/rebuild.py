@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +17,18 @@ from shelfwatch.schemas import (
     DIM_STATE,
     FIRM_SCORECARD,
     FIRM_WATCHLIST,
+    GOLD_TABLES,
     HAZARD_MONTH,
     SILVER_EXPOSURE,
     SILVER_FIRM,
     SILVER_RECALL,
+    SILVER_TABLES,
     STATE_YEAR,
     WAREHOUSE_TABLES,
     Table,
 )
 from shelfwatch.sources.tables import default_populations
-from shelfwatch.storage.warehouse import Snapshot, Warehouse
+from shelfwatch.storage.warehouse import Load, Snapshot, Warehouse
 
 _UNIQUELY_KEYED = (DIM_STATE, SILVER_RECALL, SILVER_FIRM)
 
@@ -41,56 +44,39 @@ def rebuild(
     rules: Rules = DEFAULT_RULES,
     tables: Collection[Table] = WAREHOUSE_TABLES,
 ) -> None:
-    """Replace the warehouse's content with ``tables``, by default all eight.
+    """Replace the warehouse's content with the recalls and ``tables``, by default all eight.
 
     Raw text is cleaned once, into the stored recalls; every later table reads a few of their
     columns. Nothing is published until all tables are written and their keys checked. Without
     ``populations`` (``state``, ``pop_k``), the built-in ones are used.
     """
-    spark = warehouse.spark
-    with warehouse.load(replacing=(*WAREHOUSE_TABLES, FIRM_WATCHLIST)) as load:
-
-        def recalls() -> DataFrame:
-            return load.read(SILVER_RECALL, internal=True)
-
-        recipes: dict[Table, Callable[[], DataFrame]] = {
-            BRONZE: lambda: bronze.capture(reports),
-            DIM_STATE: lambda: default_populations(spark) if populations is None else populations,
-            SILVER_RECALL: lambda: silver.recalls(reports, rules=rules),
-            SILVER_FIRM: lambda: silver.firms(recalls()),
-            SILVER_EXPOSURE: lambda: silver.exposures(recalls()),
-            FIRM_SCORECARD: lambda: gold.firm_scorecard(
-                gold.firm_year_totals(recalls()), load.read(SILVER_FIRM), rules
-            ),
-            FIRM_WATCHLIST: lambda: briefing.latest_per_firm(load.read(FIRM_SCORECARD)),
-            STATE_YEAR: lambda: gold.state_year(
-                gold.state_year_totals(recalls()), load.read(DIM_STATE)
-            ),
-            HAZARD_MONTH: lambda: gold.hazard_month(gold.hazard_month_totals(recalls())),
-        }
-
-        def create(*chain: Table) -> None:
-            for table in chain:
-                if table in tables:
-                    load.create(table, recipes[table]())
-
-        def create_from_recalls() -> None:
-            run_together(spark, lambda: create(SILVER_RECALL), lambda: create(DIM_STATE))
-            run_together(
-                spark,
-                create_from_firms,
-                lambda: create(SILVER_EXPOSURE),
-                lambda: create(STATE_YEAR),
-                lambda: create(HAZARD_MONTH),
-            )
-
-        def create_from_firms() -> None:
-            create(SILVER_FIRM)
-            run_together(
-                spark, lambda: create(FIRM_SCORECARD, FIRM_WATCHLIST), lambda: check_keys(load)
-            )
-
-        run_together(spark, create_from_recalls, lambda: create(BRONZE))
+    if populations is None:
+        populations = default_populations(warehouse.spark)
+    replaced = (*WAREHOUSE_TABLES, FIRM_WATCHLIST)
+    if any(warehouse.is_source_of(rows, replaced) for rows in (reports, populations)):
+        raise ValueError("a rebuild would overwrite its own input; use rebuild_from_bronze")
+
+    with warehouse.load(replacing=replaced) as load:
+
+        def create_bronze() -> None:
+            if BRONZE in tables:
+                load.create(BRONZE, bronze.capture(reports))
+
+        def create_others() -> None:
+            if DIM_STATE in tables:
+                load.create(DIM_STATE, populations)
+            _create_silver_and_gold(load, reports, rules, tables)
+
+        run_together(warehouse.spark, create_bronze, create_others)
+
+
+def rebuild_from_bronze(
+    warehouse: Warehouse, rules: Rules = DEFAULT_RULES, tables: Collection[Table] = WAREHOUSE_TABLES
+) -> None:
+    """Derive silver and gold again from stored bronze and populations, as for new rules."""
+    reports = bronze.replay(warehouse.read(BRONZE, internal=True))
+    with warehouse.load(replacing=(*SILVER_TABLES, *GOLD_TABLES, FIRM_WATCHLIST)) as load:
+        _create_silver_and_gold(load, reports, rules, tables)
 
 
 def check_keys(snapshot: Snapshot) -> None:
@@ -100,8 +86,6 @@ def check_keys(snapshot: Snapshot) -> None:
         for table in _UNIQUELY_KEYED
         if snapshot.has(table)
     ]
-    if not keys:
-        return
     repeated = stack(*keys).groupBy("table_name", "key").count().where("count > 1")
     if first := repeated.orderBy("table_name", "key").first():
         raise DuplicateKeyError(f"{first.table_name} holds {first.key!r} more than once")
@@ -117,3 +101,29 @@ def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES)
         for table in tables
     )
     return stack(*counts)
+
+
+def _create_silver_and_gold(
+    load: Load, reports: DataFrame, rules: Rules, tables: Collection[Table]
+) -> None:
+    recalls = load.create(SILVER_RECALL, silver.recalls(reports, rules=rules))
+    recipes = {
+        SILVER_FIRM: lambda: silver.firms(recalls),
+        SILVER_EXPOSURE: lambda: silver.exposures(recalls),
+        FIRM_SCORECARD: lambda: gold.firm_scorecard(
+            gold.firm_year_totals(recalls), load.read(SILVER_FIRM), rules
+        ),
+        FIRM_WATCHLIST: lambda: briefing.latest_per_firm(load.read(FIRM_SCORECARD)),
+        STATE_YEAR: lambda: gold.state_year(gold.state_year_totals(recalls), load.read(DIM_STATE)),
+        HAZARD_MONTH: lambda: gold.hazard_month(gold.hazard_month_totals(recalls)),
+    }
+
+    def create(*chain: Table) -> None:
+        for table in chain:
+            if table in tables:
+                load.create(table, recipes[table]())
+
+    from_recalls = (SILVER_FIRM, SILVER_EXPOSURE, STATE_YEAR, HAZARD_MONTH)
+    run_together(load.spark, *(partial(create, table) for table in from_recalls))
+    from_firms = partial(create, FIRM_SCORECARD, FIRM_WATCHLIST)
+    run_together(load.spark, from_firms, partial(check_keys, load))

@@ -35,7 +35,7 @@ class RunResult:
 
     source: str
     tables: Snapshot
-    snapshot: DataFrame
+    health: DataFrame
     gates: DataFrame
     reports_folder: str
 
@@ -45,7 +45,7 @@ class RunResult:
             F.lit(self.source).alias("source"), F.expr("count(*) AS bronze_rows")
         )
         findings = briefing.headline(
-            self.snapshot, self.tables.read(FIRM_SCORECARD), self.tables.read(STATE_YEAR)
+            self.health, self.tables.read(FIRM_SCORECARD), self.tables.read(STATE_YEAR)
         )
         return side_by_side(loaded, findings, quality.verdict(self.gates))
 
@@ -70,14 +70,14 @@ def run_reports(
 def publish(warehouse: Warehouse, source: str, rules: Rules = DEFAULT_RULES) -> RunResult:
     """Judge the stored tables and export their reports, as after a rebuild or a merge."""
     tables = warehouse.snapshot()
-    snapshot = checkpoint(
+    health = checkpoint(
         quality.snapshot(tables.read(SILVER_RECALL, internal=True), tables.read(SILVER_FIRM))
     )
-    gates = quality.evaluate_gates(snapshot, rules.gates)
+    gates = quality.evaluate_gates(health, rules.gates)
     folder = warehouse.path(REPORTS_FOLDER)
     marts = map(tables.read, (FIRM_SCORECARD, STATE_YEAR, HAZARD_MONTH))
     export_reports(*marts, gates, folder)
-    return RunResult(source, tables, snapshot, gates, folder)
+    return RunResult(source, tables, health, gates, folder)
 
 
 def run_parquet(

@@ -14,6 +14,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme and host."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, resolved = _resolve(spark, path)

@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,6 +211,12 @@ class Warehouse:
         """A table's current rows, with its bookkeeping columns if ``internal``."""
         return self.snapshot().read(table, internal)
 
+    def is_source_of(self, rows: DataFrame, tables: Iterable[Table]) -> bool:
+        """Whether the rows are read from the files of any of these tables."""
+        root = filesystem.absolute(self.spark, self.location)
+        folders = tuple(filesystem.join(root, table.name, "") for table in tables)
+        return any(unquote(urlparse(file).path).startswith(folders) for file in rows.inputFiles())
+
     @contextmanager
     def load(self, replacing: Iterable[Table] = ()) -> Iterator[Load]:
         """Open a load, which commits when the block ends without an error.

@@ -41,7 +41,7 @@ def spread_out(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "warehouse")
+    return Warehouse(spark, tmp_path / "ware house")
 
 
 @pytest.fixture(scope="session")

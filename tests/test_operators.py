@@ -15,7 +15,7 @@ from shelfwatch.operators.partitioning import spread_if_small
 from shelfwatch.operators.ranking import sorted_slices, with_row_number
 from shelfwatch.operators.roots import nearest_roots
 from shelfwatch.operators.runs import consecutive_runs
-from tests.support import tuples
+from tests.support import configured, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -39,11 +39,20 @@ def test_a_dominant_key_spreads_over_slices(spark):
     assert max(count for _, count in tuples(sliced.groupBy("slice").count())) < 1000
 
 
-@pytest.mark.parametrize(("rows", "is_spread"), [(10, False), (200_000, True), (10**12, False)])
-def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, rows, is_spread):
-    table = spark.range(rows)
-    has_idle_cores = spark.sparkContext.defaultParallelism > 1
-    assert (spread_if_small(table, "id") is not table) == (is_spread and has_idle_cores)
+@pytest.mark.parametrize("compression_factor", ["1", "10"])
+def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, tmp_path, compression_factor):
+    def is_spread(rows):
+        return spread_if_small(rows, "id") is not rows
+
+    def stored(count):
+        path = str(tmp_path / str(count))
+        spark.range(count).selectExpr("xxhash64(id) AS id").write.parquet(path)
+        return spark.read.parquet(path)
+
+    with configured(spark, {"spark.sql.sources.fileCompressionFactor": compression_factor}):
+        assert not is_spread(stored(50_000))
+        assert is_spread(stored(250_000)) == (spark.sparkContext.defaultParallelism > 1)
+        assert not is_spread(spark.range(10**12))
 
 
 def test_group_totals_reach_every_row(spark):

@@ -13,10 +13,11 @@ from shelfwatch import (
     merge_reports,
     query,
     rebuild,
+    rebuild_from_bronze,
     run_landing,
     run_parquet,
 )
-from shelfwatch.layers import versions
+from shelfwatch.layers import bronze, versions
 from shelfwatch.operators.joins import stack
 from shelfwatch.plans import backfill, current_state, exports
 from shelfwatch.plans.rebuild import DuplicateKeyError
@@ -181,6 +182,14 @@ def test_a_backfill_equals_a_rebuild_under_the_new_rules(spark, inputs, warehous
     assert_same_tables(warehouse, expected, tables)
 
 
+def test_bronze_alone_is_enough_to_apply_other_rules(inputs, built, warehouse):
+    rebuild(warehouse, inputs.reports(), inputs.populations(), backfill.WIDENED_RULES)
+    with pytest.raises(ValueError, match="its own input"):
+        rebuild(warehouse, bronze.replay(warehouse.read(BRONZE, internal=True)))
+    rebuild_from_bronze(warehouse)
+    assert_same_tables(warehouse, built, WAREHOUSE_TABLES)
+
+
 def test_versions_can_be_applied_in_any_order_and_twice(inputs, warehouse):
     loaded, feed = versions.report_versions(inputs.reports()), versions.feed_versions(inputs.feed())
     current_state.build_current(warehouse, feed.where("ingest_seq > 400").distinct())
