@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.ranking import sorted_slices
+
 _SALTS = 2**12
 
 
@@ -49,30 +51,23 @@ def with_group_totals(
 
 
 def with_earlier_max(
-    rows: DataFrame,
-    key: str,
-    sequence: str,
-    value: str,
-    name: str,
-    initial: DataFrame,
-    block_bits: int = 16,
+    rows: DataFrame, key: str, sequence: str, value: str, name: str, initial: DataFrame
 ) -> DataFrame:
     """Add as ``name`` the greatest ``value`` among the key's rows with a smaller ``sequence``.
 
-    ``initial`` holds a value per key that precedes all rows. The sequence is an integer, unique
-    within a key. It is cut into blocks of ``2**block_bits`` numbers: one window runs inside each
-    block, and another over the blocks' maxima.
+    The sequence is unique within a key, and ``initial`` holds a value per key that precedes all
+    rows. One window runs inside each slice of the sorted rows, and another over the slices' maxima.
     """
-    blocked = rows.withColumn("_block", F.shiftright(sequence, block_bits))
-    maxima = blocked.groupBy(key, "_block").agg(F.max(value).alias(value))
+    sliced = sorted_slices(rows, [key, sequence])
+    maxima = sliced.groupBy(key, "slice").agg(F.max(value).alias(value))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    # The initial values have no block, and nulls sort first.
+    # The initial values have no slice, and nulls sort first.
     carried = maxima.unionByName(initial, allowMissingColumns=True).select(
-        key, "_block", F.max(value).over(before.partitionBy(key).orderBy("_block")).alias(name)
+        key, "slice", F.max(value).over(before.partitionBy(key).orderBy("slice")).alias(name)
     )
-    in_block = F.max(value).over(before.partitionBy(key, "_block").orderBy(sequence))
-    joined = blocked.join(carried, [key, "_block"])
-    return joined.withColumn(name, F.greatest(name, in_block)).drop("_block")
+    in_slice = F.max(value).over(before.partitionBy(key, "slice").orderBy(sequence))
+    joined = sliced.join(carried, [key, "slice"])
+    return joined.withColumn(name, F.greatest(name, in_slice)).select(*rows.columns, name)
 
 
 def _pick(

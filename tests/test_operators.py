@@ -63,7 +63,7 @@ def test_group_totals_reach_every_row(spark):
     ]
 
 
-def test_earlier_max_carries_across_blocks_and_from_the_initial_value(spark, rng):
+def test_earlier_max_carries_across_slices_and_from_the_initial_value(spark, rng):
     rows = [(rng.choice("aab"), sequence, rng.randrange(1000)) for sequence in range(-40, 60)]
     best, expected = {"a": 500}, []
     for key, sequence, value in rows:
@@ -73,7 +73,6 @@ def test_earlier_max_carries_across_blocks_and_from_the_initial_value(spark, rng
         spark.createDataFrame(rows, "key string, sequence long, value int"),
         "key", "sequence", "value", "before",
         spark.sql("VALUES ('a', 500), ('z', 1) AS (key, value)"),
-        block_bits=3,
     )
     assert tuples(result, "sequence", "before") == expected
 
