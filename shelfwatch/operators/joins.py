@@ -13,7 +13,7 @@ def null_safe_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str,
+    how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, keeping the left side's keys.

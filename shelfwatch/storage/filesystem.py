@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of what lies directly in a folder."""
+    file_system, resolved = _resolve(spark, folder)
+    return [join(folder, child.getPath().getName()) for child in file_system.listStatus(resolved)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, if any does."""
     file_system, resolved = _resolve(spark, pattern)
