@@ -39,8 +39,10 @@ _FURNITURE_NAMES = frozenset(
     "sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
     "trending widget".split()
 )
-_MAIN_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_MAIN_NAMES = _ARTICLE_NAMES | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_IMPOSSIBLE_REFERENCE = re.compile(r"&#\d{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Scripts that are written without spaces count a word for so many characters.
 _LONGEST_MEAN_WORD = 10
@@ -63,7 +65,7 @@ class Block(NamedTuple):
     in_furniture: float
     # 1 inside an element marked as the article, -1 outside, and 0 if the page marks none.
     in_main: float
-    # Whether it is in the element whose own paragraphs hold the most plain words.
+    # Whether it is in the part of the page whose paragraphs hold the most plain words.
     in_densest: float
 
 
@@ -74,16 +76,21 @@ FEATURES = Block._fields[1:]
 class _Element:
     tag: str
     parent: _Element | None
+    style_class: str = ""
+    is_unread: bool = False
     is_hidden: bool = False
     is_link: bool = False
     is_furniture: bool = False
     is_main: bool = False
+    is_article: bool = False
     is_densest: bool = False
     holds_title: bool = False
     words: int = 0
 
     def __post_init__(self) -> None:
         self.block = self if self.tag in _BLOCK_TAGS or not self.parent else self.parent.block
+        has_kind = self.style_class or self.tag == "section"
+        self.part = (self.parent, self.tag, self.style_class) if has_kind else self
 
 
 class _Run(NamedTuple):
@@ -99,10 +106,7 @@ _NO_RUN = _Run("", 0, 0.0, None)
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space as one space."""
     parser = _Flattener()
-    # The parser raises on marked sections that it does not know; browsers read them as comments.
-    parser.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<! ["))
-    parser.close()
-    parser.end_block()
+    parser.read(html)
     runs = parser.runs
     _inherit_marks(parser.elements, runs)
     _mark_densest(parser.elements, runs)
@@ -140,11 +144,20 @@ class _Flattener(HTMLParser):
         self._link_characters = 0
         self._after_break = False
 
+    def read(self, html: str) -> None:
+        """Parse a whole page as a browser would, also where the base class would raise."""
+        html = html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<! [")
+        self.feed(_IMPOSSIBLE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        # Closing would turn a tag or comment that is cut off into text.
+        if not self.rawdata.startswith("<"):
+            self.close()
+        self._end_block()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
-        elif tag in _BLOCK_TAGS:
-            self.end_block()
+        elif tag in _BLOCK_TAGS and not self._current.is_unread:
+            self._end_block()
             while self._current.block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close(self._current.block.tag)
         elif tag == "a":
@@ -155,8 +168,8 @@ class _Flattener(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
+        if tag in _BLOCK_TAGS and not self._current.is_unread:
+            self._end_block()
         if self._open[tag]:
             self._close(tag)
 
@@ -167,7 +180,7 @@ class _Flattener(HTMLParser):
             if self._current.is_link:
                 self._link_characters += len(data.strip())
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Turn the text gathered so far into a run."""
         if words := "".join(self._parts).split():
             text = " ".join(words)
@@ -179,15 +192,15 @@ class _Flattener(HTMLParser):
     def _line_break(self) -> None:
         """One break is white space, and two in a row end a paragraph."""
         if self._after_break:
-            self.end_block()
+            self._end_block()
         self._parts.append(" ")
         self._after_break = True
 
     def _close(self, tag: str) -> None:
         while True:
             closed = self._current
-            if closed.tag in _BLOCK_TAGS:
-                self.end_block()
+            if closed.tag in _BLOCK_TAGS and not closed.is_unread:
+                self._end_block()
             self._current = closed.parent
             self._open[closed.tag] -= 1
             if closed.tag == tag:
@@ -195,11 +208,12 @@ class _Flattener(HTMLParser):
 
 
 def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent)
+    element = _Element(tag, parent, attributes.get("class") or "")
     element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
+    element.is_unread = parent.is_unread or tag in _UNREAD_TAGS
     element.is_hidden = (
         parent.is_hidden
-        or tag in _UNREAD_TAGS
+        or element.is_unread
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
@@ -210,6 +224,7 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element)
         names = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
         element.is_furniture = not names.isdisjoint(_FURNITURE_NAMES)
         element.is_main = not names.isdisjoint(_MAIN_NAMES)
+        element.is_article = not names.isdisjoint(_ARTICLE_NAMES)
         element.holds_title = tag in ("h1", "main")
     return element
 
@@ -231,14 +246,25 @@ def _inherit_marks(elements: list[_Element], runs: list[_Run]) -> None:
 
 
 def _mark_densest(elements: list[_Element], runs: list[_Run]) -> None:
-    """Mark the element with the most plain words. They count double if it holds the title."""
-    plain_words = Counter()
+    """Mark the part with the most plain words, which count double beside the title.
+
+    A part is the element that holds a paragraph, together with siblings of the same kind and the
+    article around it, if one is marked.
+    """
+    plain_words, holders = Counter(), {}
     for run in runs:
         if not run.element.is_furniture:
-            is_leaf = run.element.words == run.words and run.element.parent
-            holder = run.element.parent if is_leaf else run.element
-            plain_words[holder] += run.words * (1 - run.link_density) * (1 + holder.holds_title)
-    for densest, _ in plain_words.most_common(1):
-        densest.is_densest = True
-    for element in elements[1:]:
-        element.is_densest |= element.parent.is_densest
+            is_paragraph = run.element.words == run.words and run.element.parent
+            holder = run.element.parent if is_paragraph else run.element
+            holders[holder.part] = holder
+            weight = (1 - run.link_density) * (1 + holder.holds_title)
+            plain_words[holder.part] += run.words * weight
+    if not plain_words:
+        return
+    [(densest, _)] = plain_words.most_common(1)
+    article = holders[densest]
+    while article and not article.is_article:
+        article = article.parent
+    for element in elements:
+        is_inside = bool(element.parent and element.parent.is_densest)
+        element.is_densest = is_inside or element is article or element.part == densest

@@ -40,7 +40,7 @@ def with_blocks(pages: DataFrame, name: str = "blocks") -> DataFrame:
     return with_computed(pages, utf8("html"), _blocks, **{name: _BLOCKS})
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 9, min_leaf: int = 5) -> Split | bool:
+def train_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf: int = 20) -> Split | bool:
     """Learn a tree from pages whose ``html`` comes with the ``main_text`` to extract.
 
     A block is content if it is one of the main text's blocks. Pages whose main text is null are
@@ -56,7 +56,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 9, min_leaf: int = 5)
     if blocks.isEmpty():
         return True
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=128, seed=0
+        maxDepth=max_depth, minInstancesPerNode=min_leaf, minInfoGain=1e-3, maxBins=128, seed=0
     )
     model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
     # MLlib shows a tree's nodes only in its saved form. There are under 2 ** (max_depth + 1).

@@ -7,6 +7,7 @@ pages of your own crawl to do better on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 from random import Random
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 240, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """Example pages as their ``html`` and the ``main_text`` that should be extracted from it."""
     layouts = (_Layout(Random(f"{seed}/{number}")) for number in range(pages))
     return spark.createDataFrame(pa.Table.from_pylist([layout.example() for layout in layouts]))
@@ -28,6 +29,7 @@ class _Layout:
         self._numbers = count()
         self._main: list[str] = []
         self._marked_share = random.choice((1.0, 1.0, 0.8, 0.0))
+        self._furniture_share = random.choice((0.0, 0.3, 0.5, 0.6, 0.7, 0.8))
 
     def example(self) -> dict[str, str]:
         top = self._some(self._notice, self._masthead, self._menu, self._trail, self._advert)
@@ -40,14 +42,18 @@ class _Layout:
 
     def _article(self) -> str:
         level = self._random.choice((1, 1, 1, 2))
-        title = f"<h{level}>{self._kept(1, 14)}</h{level}>"
-        title = self._random.choice((title, title, f"<header>{title}</header>"))
+        title = f"<h{level}>{self._kept(1, 14)}</h{level}>" if self._random.random() < 0.85 else ""
+        if level == 1 and self._random.random() < 0.4:
+            title = f"<header>{title}</header>"
         style = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
         sections = (self._section(style) for _ in range(self._random.choice((1, 1, 2, 5, 9, 14))))
-        body = "".join(sections)
+        wrapper = self._random.choice(["{}"] * 8 + ["<section>{}</section>"])
+        body = "".join(map(wrapper.format, sections))
         if self._random.random() < 0.3:
             body = f"<div>{body}</div>"
         extras = self._some(self._share, self._tags)
+        if self._marked_share == 1 and self._random.random() < 0.4:
+            extras += self._some(self._related, self._form, self._comments)
         if self._random.random() < 0.1 and not title.startswith("<header>"):
             return title + self._part("article", "post", body + extras)
         return self._part("article", "post", title + body + extras)
@@ -121,8 +127,8 @@ class _Layout:
         links = self._random.choice(("", self._link_list(1, 3)))
         return self._part("footer", "footer", links + self._prose(3, 50))
 
-    def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._random.random() < 0.55)
+    def _some(self, *parts: Callable[[], str]) -> str:
+        return "".join(part() for part in parts if self._random.random() < self._furniture_share)
 
     def _part(self, tag: str | None, name: str, content: str) -> str:
         if self._random.random() >= self._marked_share:
