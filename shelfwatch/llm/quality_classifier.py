@@ -5,7 +5,7 @@ Trenches", 2013). Shards of the examples learn side by side, and their states ar
 each epoch (McDonald et al., "Distributed Training Strategies for the Structured Perceptron", 2010).
 
 A word is a run of letters and digits or a run of other signs, in its own case. A feature's value
-is the root of its share of the text, so every text has unit length however long it is.
+is its damped count, scaled so that every text has unit length however long it is.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _SPACE_LETTER_OR_SIGN = bytes(
 )
 # Stands in for a word that repeats the one before it, so that stuttering is one feature.
 _SAME_WORD = 1
+# Plain counts let a few common words drown the rest, while their roots let a text's many rare words
+# outweigh what it has in common with others, so that examples are learned by heart.
+_COUNT_POWER = 0.75
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,8 @@ class ClassifierSettings:
 
     At most ``max_examples`` labelled documents are learned from, drawn by a hash of their ids. A
     shard holds about ``shard_examples`` of them, and goes over them ``passes`` times in each of
-    the ``epochs``. ``alpha`` and ``beta`` set the learning rates, ``l1`` and ``l2`` the penalties.
+    the ``epochs``; a smaller one goes on until it has made as many updates. ``alpha`` and ``beta``
+    set the learning rates, ``l1`` and ``l2`` the penalties.
     """
 
     ngram: int = 2
@@ -164,7 +168,8 @@ def _learned(start: np.ndarray, shard: pa.Table, settings: ClassifierSettings) -
         for first, last in pairwise(bounds):
             rows.append((np.append(features[first:last], -1), np.append(values[first:last], 1)))
     z, n = state = start.copy()
-    for (features, values), label in [*zip(rows, shard["label"].to_pylist())] * settings.passes:
+    passes = max(settings.passes * settings.shard_examples // len(rows), settings.passes)
+    for (features, values), label in [*zip(rows, shard["label"].to_pylist())] * passes:
         sums, squares = z[features], n[features]
         weights = _weights(sums, squares, settings)
         gradient = (_sigmoid(weights @ values) - label) * values
@@ -190,9 +195,9 @@ def _vectors(texts: pa.Array, settings: ClassifierSettings) -> _Vectors:
         cells.append(rows * settings.features + (ngrams % settings.features).view(np.int64))
     cells = np.sort(np.concatenate(cells))
     firsts = np.flatnonzero(changes(cells))
-    counts = np.diff(firsts, append=len(cells))
+    damped = np.diff(firsts, append=len(cells)) ** _COUNT_POWER
     rows, features = np.divmod(cells[firsts], settings.features)
-    values = np.sqrt(counts / np.bincount(rows, counts)[rows])
+    values = damped / np.sqrt(np.bincount(rows, damped**2))[rows]
     return _Vectors(features, values, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
