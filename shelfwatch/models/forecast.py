@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 # The weight of a year's level relative to that of the year after it.
 _RECENCY = 0.65
 
-# Coverage starts with the first year that has this share of an average year's recalls. The empty
-# years and stray dates before it would read as steep growth.
-_COVERAGE = 0.25
+# A year has full weight once the mart has had a year with this share of its busiest year's recalls.
+# Before that, the weight falls with the square of the share: the nearly empty years and stray dates
+# from before the source's coverage would otherwise read as steep growth.
+_FULL_COVERAGE = 0.5
+
+# Weights are whole numbers up to this, since medians take them as frequencies.
+_FULL_WEIGHT = 10**6
 
 # Added to counts before taking logarithms, so that empty months are not extreme.
 _OFFSET = 3
@@ -25,12 +29,12 @@ _OFFSET = 3
 _MEDIAN_VARIANCE = 3.45
 
 
-def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> DataFrame:
-    """Forecast ``year`` for each hazard seen before it, beside last year's and actual counts."""
-    months = _with_size(_dense_months(hazards, year - history_years, year), year)
+def forecast_year(hazards: DataFrame, year: int) -> DataFrame:
+    """Forecast ``year`` from all earlier ones, per hazard, beside last year's and actual counts."""
+    months = _with_size_and_weight(_dense_months(hazards, year), year)
     hazard = Window.partitionBy("hazard_tag")
     years_ahead = year - F.col("year")
-    weight = F.when(F.isnotnull("size"), F.pow(_RECENCY, years_ahead))
+    weight = F.col("weight") * F.pow(_RECENCY, years_ahead)
     carried_level = F.col("level") + F.col("trend") * years_ahead
     next_level = F.sum(weight * carried_level).over(hazard) / F.sum(weight).over(hazard)
     forecast = F.greatest(F.exp(next_level + F.col("season")) - _OFFSET, F.lit(0.0))
@@ -47,15 +51,18 @@ def forecast_year(hazards: DataFrame, year: int, history_years: int = 12) -> Dat
     )
 
 
-def _with_size(months: DataFrame, year: int) -> DataFrame:
-    """Add the log count of each month of history, which runs from the start of coverage."""
-    hazard = Window.partitionBy("hazard_tag")
+def _with_size_and_weight(months: DataFrame, year: int) -> DataFrame:
+    """Add the log count of each month of history, and how much it counts. The future has none."""
     is_past = F.col("year") < year
-    total = F.sum(F.when(is_past, F.col("recalls"))).over(Window.partitionBy("hazard_tag", "year"))
-    greatest_so_far = F.max("year_total").over(hazard.orderBy("year"))
-    is_covered = greatest_so_far >= _COVERAGE * F.avg("year_total").over(hazard)
-    return months.withColumn("year_total", total).withColumn(
-        "size", F.when(is_past & is_covered, F.ln(F.col("recalls") + _OFFSET))
+    total = F.sum(F.when(is_past, F.col("recalls"))).over(Window.partitionBy("year"))
+    hazard = Window.partitionBy("hazard_tag")
+    share = F.max("total").over(hazard.orderBy("year")) / F.max("total").over(hazard)
+    weight = F.ceil(_FULL_WEIGHT * F.least(share / _FULL_COVERAGE, F.lit(1.0)) ** 2)
+    return months.withColumn("total", total).withColumns(
+        {
+            "size": F.when(is_past, F.ln(F.col("recalls") + _OFFSET)),
+            "weight": F.when(is_past, weight).otherwise(0),
+        }
     )
 
 
@@ -64,24 +71,33 @@ def _with_level_and_season(months: DataFrame) -> DataFrame:
     hazard = Window.partitionBy("hazard_tag")
     same_year = Window.partitionBy("hazard_tag", "year")
     same_month = Window.partitionBy("hazard_tag", "month")
-    deviation = F.median(F.expr("abs(size - level - season)")).over(hazard)
+    deviation = _weighted_median("abs(size - level - season)").over(hazard)
     noise = _MEDIAN_VARIANCE * deviation**2 / F.col("years_seen")
     return (
-        months.withColumn("years_seen", F.count("size").over(same_month))
+        months.withColumn("years_seen", F.sum("weight").over(same_month) / _FULL_WEIGHT)
         .withColumn("level", F.median("size").over(same_year))
-        .withColumn("season", F.median(F.expr("size - level")).over(same_month))
+        .withColumn("season", _weighted_median("size - level").over(same_month))
         .withColumn("level", F.median(F.expr("size - season")).over(same_year))
         .withColumn("season", _shrunk(F.col("season"), noise, F.var_pop("season").over(hazard)))
     )
 
 
 def _with_trend(months: DataFrame) -> DataFrame:
-    """Add the yearly change of the level, which is 0 with fewer than three years to judge it by."""
+    """Add the yearly change of the level, which is 0 with two years or fewer to judge it by."""
     hazard = Window.partitionBy("hazard_tag")
-    explained = F.regr_r2("level", "year").over(hazard)
+
+    def mean(value: str) -> Column:
+        return F.sum(F.expr(f"weight * {value}")).over(hazard) / F.sum("weight").over(hazard)
+
+    centred = {"x": F.col("year") - mean("year"), "y": F.col("level") - mean("level")}
+    slope = F.try_divide(mean("x * y"), mean("x * x"))
+    explained = F.try_divide(slope * mean("x * y"), mean("y * y"))
     noise = F.try_divide(1 - explained, F.expr("greatest(years_seen - 2, 0)"))
-    slope = F.regr_slope("level", "year").over(hazard)
-    return months.withColumn("trend", _shrunk(slope, noise, explained))
+    return months.withColumns(centred).withColumn("trend", _shrunk(slope, noise, explained))
+
+
+def _weighted_median(value: str) -> Column:
+    return F.percentile(F.expr(value), 0.5, F.col("weight"))
 
 
 def _shrunk(effect: Column, noise: Column, variance: Column) -> Column:
@@ -89,13 +105,14 @@ def _shrunk(effect: Column, noise: Column, variance: Column) -> Column:
     return F.coalesce(effect * credibility, F.lit(0.0))
 
 
-def _dense_months(hazards: DataFrame, from_year: int, to_year: int) -> DataFrame:
-    """Every month of the years, zeros included, for each hazard seen before the last year."""
+def _dense_months(hazards: DataFrame, to_year: int) -> DataFrame:
+    """Every month from the mart's first year on, zeros included, for each hazard with a history."""
+    history = hazards.where(F.col("initiated_year") < to_year)
+    first_year = history.agg(F.min("initiated_year")).scalar()
     calendar = (
-        hazards.where(F.col("initiated_year") < to_year)
-        .select("hazard_tag")
+        history.select("hazard_tag", first_year.alias("first_year"))
         .distinct()
-        .withColumn("year", F.expr(f"explode(sequence({from_year:d}, {to_year:d}))"))
+        .withColumn("year", F.expr(f"explode(sequence(first_year, {to_year:d}))"))
         .withColumn("month", F.expr("explode(sequence(1, 12))"))
     )
     counts = hazards.selectExpr(

@@ -21,18 +21,18 @@ _FEATURES = (
 )
 
 
-def repeat_probabilities(recalls: DataFrame, last_year: int, training_years: int = 5) -> DataFrame:
+def repeat_probabilities(recalls: DataFrame, last_year: int) -> DataFrame:
     """For each known firm with recalls up to ``last_year``, its chance of one in the year after.
 
-    Training replays the same question at the end of each of the years before: features come from
-    up to that year, the outcome from the next. Nothing after ``last_year`` is read.
+    Training replays the same question at the end of every earlier year: features come from up to
+    that year, the outcome from the next. Nothing after ``last_year`` is read.
     """
     firm_years = (
         recalls.where(is_known_firm() & (F.col("initiated_year") <= last_year))
         .groupBy("firm_key", "initiated_year")
         .agg(F.expr("count(*) AS recalls"), F.expr("max(initiated_on) AS last_initiated_on"))
     )
-    as_of = F.explode(F.sequence(F.lit(last_year - training_years), F.lit(last_year)))
+    as_of = F.explode(F.sequence(F.col("initiated_year") - 1, F.lit(last_year)))
     histories = checkpoint(
         firm_years.withColumn("as_of", as_of)
         .withColumn("age", F.expr("as_of - initiated_year"))

@@ -1,6 +1,7 @@
 """Models are judged on held-out data, and must not learn from it."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -132,10 +133,35 @@ def test_the_forecast_follows_a_clear_trend_and_season_past_outbreaks(spark):
         "bigint(5000 * pow(1.08, id / 12) * (1 + 0.5 * sin(id * pi() / 6)) * outbreak) AS recalls",
     )
     stray = spark.sql("VALUES ('mold', 2006, 1, 1, 1)")
-    months = forecast.forecast_year(mart.union(stray), 2025, history_years=20).toPandas()
+    months = forecast.forecast_year(mart.union(stray), 2025).toPandas()
     assert list(months.forecast_recalls) == pytest.approx(list(months.actual_recalls), rel=0.03)
 
 
+def test_the_forecast_learns_from_the_oldest_years_too(spark):
+    def forecasts(first_recalls):
+        mart = spark.range(20 * 12).selectExpr(
+            "'mold' AS hazard_tag",
+            "int(2005 + id DIV 12) AS initiated_year",
+            "int(id % 12 + 1) AS initiated_month",
+            f"if(id < 12, {first_recalls}, 500 + id) AS recalls",
+        )
+        return tuples(forecast.forecast_year(mart, 2025), "forecast_recalls")
+
+    assert forecasts(500) != forecasts(100) != forecasts(50)
+
+
+def test_repeat_risk_learns_from_the_oldest_years_too(spark):
+    # All that shows busy firms to recall again happened over ten years before.
+    busy = [(f"busy {n}", year) for n in range(30) for year in range(2005, 2013) for _ in range(3)]
+    quiet = [(f"quiet {n}", 2005) for n in range(30)]
+    new = [("new", 2023)] * 3
+    rows = spark.createDataFrame(busy + quiet + new, "firm_key string, initiated_year int")
+    dated = rows.selectExpr("*", "make_date(initiated_year, 1, 1) AS initiated_on")
+    risks = repeat_risk.repeat_probabilities(dated, 2023)
+    risks = dict(tuples(risks, "firm_key", "repeat_probability"))
+    assert risks["new"] > 0.5 > risks["quiet 0"]
+
+
 def test_the_forecast_ignores_the_future_and_reports_true_counts(recalls):
     mart = hazard_mart_of(recalls)
     result = forecast.forecast_year(mart, 2025)
@@ -182,6 +208,20 @@ def test_topics_separate_planted_themes_and_spot_the_new_one(spark):
     }
 
 
+def test_a_rare_new_theme_is_named_beside_thousands_of_commoner_words(spark):
+    # Made-up words, each in more recalls than the new theme, which also shares one with a big one.
+    words = ["zz" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)][:5000]
+    rows = [(word, "other", 2023, 12) for word in words]
+    rows += [("elevated lead", "other", 2023, 9000), ("elevated cesium", "other", 2024, 10)]
+    columns = "reason_for_recall string, hazard_tag string, initiated_year int, copies int"
+    recalls = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "0 AS is_class_i", "explode(sequence(1, copies))"
+    )
+    newest = topics.untagged_topics(recalls, topics=4).where("initiated_year = 2024")
+    found = tuples(newest, "topic_terms", "recalls", "is_emerging")
+    assert found == [("cesium, elevated", 10, True)]
+
+
 def test_topics_account_for_every_untagged_recall(spark, sample_tables, recalls):
     result = predictions.untagged_reason_topics(spark, sample_tables).toPandas()
     assert result.recalls.sum() == recalls.where("hazard_tag = 'other'").count()
