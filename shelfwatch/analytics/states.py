@@ -7,7 +7,6 @@ import re
 from collections.abc import Collection
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from shelfwatch.functions.planning import constant
 from shelfwatch.functions.states import all_states, state_bits, state_codes, states_of_bits
 from shelfwatch.functions.text import WORD_END, WORD_START
 from shelfwatch.layers import gold, silver
+from shelfwatch.operators.itemsets import frequent_bit_sets
 from shelfwatch.storage.scratch import checkpoint
 
 # A population table names states and territories; far more rows mean that it is the wrong table.
@@ -104,22 +104,13 @@ def frequent_sets(recalls: DataFrame, min_percent: int = 1, min_incidents: int =
         .agg(F.bit_or(state_bits("listed_states")).alias("bits"))
         .select("bits")
     )
-    # An incident in one state counts towards the total, but cannot contain a set.
-    has_several = F.bit_count("bits") > 1
-    incidents, wide_incidents = reach.agg(F.count("*"), F.count_if(has_several)).first()
-    baskets = reach.where(has_several).select(states_of_bits("bits").alias("items"))
+    incidents = reach.count()
     needed = max(min_incidents, math.ceil(Fraction(incidents * min_percent, 100)), 1)
-    if needed > wide_incidents:
-        itemsets = baskets.limit(0).selectExpr("items", "0L AS freq")
-    else:
-        # FP-growth takes the ceiling of support times baskets; the half absorbs float error.
-        miner = FPGrowth(minSupport=(needed - 0.5) / wide_incidents)
-        itemsets = miner.fit(baskets).freqItemsets
-    return itemsets.where("size(items) >= 2").selectExpr(
-        "array_join(sort_array(items), ',') AS state_set",
-        "size(items) AS set_size",
-        "freq AS incidents",
-        f"try_divide(freq, {incidents}) AS support",
+    return frequent_bit_sets(reach, needed).where("bit_count(bits) >= 2").select(
+        F.array_join(F.sort_array(states_of_bits("bits")), ",").alias("state_set"),
+        F.bit_count("bits").alias("set_size"),
+        F.col("count").alias("incidents"),
+        F.try_divide("count", F.lit(incidents)).alias("support"),
     )
 
 

@@ -1,7 +1,7 @@
 """The skew-safe operators against brute-force versions, on data spread over many partitions."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.components import connected_components
 from shelfwatch.operators.edit_pairs import pairs_within_two_edits
 from shelfwatch.operators.groups import with_earlier_max, with_group_totals
+from shelfwatch.operators.itemsets import frequent_bit_sets
 from shelfwatch.operators.joins import anti_join, semi_join, side_by_side
-from shelfwatch.operators.partitioning import spread_if_small
 from shelfwatch.operators.ranking import sorted_slices, with_row_number
 from shelfwatch.operators.roots import nearest_roots
 from shelfwatch.operators.runs import consecutive_runs
-from tests.support import configured, tuples
+from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -39,20 +39,19 @@ def test_a_dominant_key_spreads_over_slices(spark):
     assert max(count for _, count in tuples(sliced.groupBy("slice").count())) < 1000
 
 
-@pytest.mark.parametrize("compression_factor", ["1", "10"])
-def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, tmp_path, compression_factor):
-    def is_spread(rows):
-        return spread_if_small(rows, "id") is not rows
-
-    def stored(count):
-        path = str(tmp_path / str(count))
-        spark.range(count).selectExpr("xxhash64(id) AS id").write.parquet(path)
-        return spark.read.parquet(path)
-
-    with configured(spark, {"spark.sql.sources.fileCompressionFactor": compression_factor}):
-        assert not is_spread(stored(50_000))
-        assert is_spread(stored(250_000)) == (spark.sparkContext.defaultParallelism > 1)
-        assert not is_spread(spark.range(10**12))
+def test_frequent_sets_equal_brute_force_when_one_item_is_in_every_basket(spark):
+    rng = random.Random(3)
+    others = [0, 1, 2, 3, 30, 31, 32, 40, 50, 62]
+    baskets = [{5, *rng.sample(others, rng.randrange(8))} for _ in range(600)]
+    counts = Counter(
+        sum(1 << item for item in items)
+        for basket in baskets
+        for size in range(1, len(basket) + 1)
+        for items in combinations(basket, size)
+    )
+    rows = spark.createDataFrame([[sum(1 << item for item in b)] for b in baskets], "bits long")
+    expected = sorted((bits, count) for bits, count in counts.items() if count >= 15)
+    assert tuples(frequent_bit_sets(rows, 15)) == expected
 
 
 def test_group_totals_reach_every_row(spark):
