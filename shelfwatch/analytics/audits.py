@@ -114,25 +114,27 @@ def duplicate_conflicts(reports: DataFrame) -> DataFrame:
     )
 
 
-def landing_audit(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per landing file: whether it can be read, its records, and the fields they all lack."""
-    records = landing.file_records(files.select("file_name", "content"), text_view())
-    filled = (f"record.{name} IS NOT NULL AS has_{name}" for name in REPORT_FIELDS)
-    reports = records.selectExpr("file_name", "outcome", "record_no", "record.*", *filled)
+def landing_audit(files: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """Parse landing files once, into their audit and the unreadable ones among them.
+
+    The audit says of each file whether it can be read, its records, and the fields they all lack.
+    """
+    filled = {f"has_{name}": F.col("record")[name].isNotNull() for name in REPORT_FIELDS}
+    about = (*landing.QUARANTINE.columns, "outcome", "record_no", *filled)
+    records = landing.file_records(files, text_view()).withColumns(filled)
+    cleaned = clean_reports(records.select(*about, "record.*"), rules)
+    parsed = stage(cleaned.select(*about, "recall_number", "initiated_on"), "landing-records")
     blanks = {
         name: F.expr(f"count(record_no) > 0 AND NOT bool_or(has_{name})")
         for name in sorted(REPORT_FIELDS)
     }
-    return (
-        clean_reports(reports, rules)
-        .groupBy("file_name", "outcome")
-        .agg(
-            F.expr("count(record_no) AS records"),
-            F.expr("count(record_no) - count(recall_number) AS unnumbered"),
-            F.expr("count(record_no) - count(initiated_on) AS undated"),
-            _names_that_hold(blanks).alias("blank_fields"),
-        )
+    audit = parsed.groupBy("file_name", "outcome").agg(
+        F.expr("count(record_no) AS records"),
+        F.expr("count(record_no) - count(recall_number) AS unnumbered"),
+        F.expr("count(record_no) - count(initiated_on) AS undated"),
+        _names_that_hold(blanks).alias("blank_fields"),
     )
+    return audit, parsed.where("outcome = 'unreadable'").select(*landing.QUARANTINE.columns)
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:

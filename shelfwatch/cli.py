@@ -6,12 +6,26 @@ import argparse
 import json
 from collections.abc import Sequence
 
-from shelfwatch.plans import adhoc, run
+from shelfwatch.plans import adhoc, current_state, run
 from shelfwatch.plans.incremental import feed_reports, merge_reports
-from shelfwatch.schemas import FIRM_WATCHLIST, WAREHOUSE_TABLES
+from shelfwatch.schemas import FIRM_WATCHLIST, MERGE_TABLES, WAREHOUSE_TABLES
 from shelfwatch.session import build_session
 from shelfwatch.sources.tables import REPORT_FEED, STATE_POPULATION, read_parquet
 from shelfwatch.storage.warehouse import Warehouse
+from shelfwatch.streaming import alerts, open_recalls
+
+# Every table that a job adds rows to. All others are written whole.
+GROWING_TABLES = (
+    *WAREHOUSE_TABLES,
+    *MERGE_TABLES,
+    FIRM_WATCHLIST,
+    current_state.RECALL_CURRENT,
+    current_state.APPLIED_VERSIONS,
+    current_state.UNNUMBERED_VERSIONS,
+    alerts.CLASS_I_ALERTS,
+    alerts.LAST_CLASS,
+    open_recalls.COUNTED_VERSIONS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +44,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     elif options.json_lines:
         result = run.run_json_lines(warehouse, options.json_lines, populations)
     else:
-        result = run.run_parquet(warehouse, options.reports, populations)
+        result = run.run_parquet(warehouse, options.reports, populations, arrival=options.arrival)
     _print_summary(result)
 
 
@@ -47,7 +61,7 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Fold the incremental loads of each table into one copy."""
-    for table in filter(warehouse.snapshot().has, (*WAREHOUSE_TABLES, FIRM_WATCHLIST)):
+    for table in filter(warehouse.snapshot().has, GROWING_TABLES):
         warehouse.compact(table)
 
 
@@ -66,8 +80,9 @@ def _parser() -> argparse.ArgumentParser:
 
     source = parsers["run"].add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of JSON and CSV files, or one such file")
-    source.add_argument("--json-lines", help="JSON Lines file of flat reports, or a folder of them")
-    source.add_argument("--reports", help="Parquet table of raw reports")
+    source.add_argument("--json-lines", help="raw save, saved API pulls or JSON Lines of reports")
+    source.add_argument("--reports", help="Parquet table of raw reports, flat or nested")
+    parsers["run"].add_argument("--arrival", default="ingest_seq", help="order column of --reports")
     parsers["run"].add_argument("--populations", help="Parquet table of state and pop_k")
     parsers["merge"].add_argument("feed", help="Parquet table of feed messages")
     parsers["sql"].add_argument("text", help="a query in Spark SQL")

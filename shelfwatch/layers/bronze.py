@@ -4,29 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.schemas import ARRIVAL, REPORT_FIELDS, ddl
+from shelfwatch.schemas import DELIVERY, LINEAGE, PRIVATE_PREFIX, REPORT_FIELDS, ddl
 from shelfwatch.sources.shaping import flatten, quoted, with_defaults
 
-# Columns that describe how a report arrived. They are stored beside the payload, not in it.
-_DELIVERY = (*ARRIVAL, "landed_at")
+_NOTED = {**LINEAGE, "payload_json": "string"}
 
 
 def capture(reports: DataFrame) -> DataFrame:
-    """Each report, repeats included, as its number and a JSON object of its public fields."""
+    """Each report, repeats included, as its number and a JSON object of its public fields.
+
+    A source may say in private columns where it found a report (``_file_name``, ``_record_no``,
+    ``_pull_id``), and give the ``_payload_json`` itself if it saw fields that have no column.
+    """
+    noted = {PRIVATE_PREFIX + name: sql_type for name, sql_type in _NOTED.items()}
     public = with_defaults(
-        flatten(reports),
+        flatten(reports, keep=noted),
         {
             "recall_number": "CAST(NULL AS string)",
             "from_feed": "false",
             "landed_at": "CAST(NULL AS timestamp_ntz)",
+            **{name: f"CAST(NULL AS {sql_type})" for name, sql_type in noted.items()},
         },
     )
-    fields = [quoted(name) for name in public.columns if name not in _DELIVERY]
+    fields = [quoted(name) for name in public.columns if name not in (*DELIVERY, *noted)]
     payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return public.select(*_DELIVERY, "recall_number", payload.alias("payload_json"))
+    return public.select(
+        *DELIVERY,
+        "recall_number",
+        F.coalesce("_payload_json", payload).alias("payload_json"),
+        *(F.col(PRIVATE_PREFIX + name).alias(name) for name in LINEAGE),
+    )
 
 
 def replay(bronze: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
@@ -35,4 +45,12 @@ def replay(bronze: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFram
     Fields that are not asked for are skipped by the parser.
     """
     report = F.from_json("payload_json", ddl(dict.fromkeys(fields, "string")))
-    return bronze.select(*_DELIVERY, report.alias("report")).select(*_DELIVERY, "report.*")
+    return bronze.select(*DELIVERY, report.alias("report")).select(*DELIVERY, "report.*")
+
+
+def extras() -> Column:
+    """A bronze row's filled fields that are not report fields, as sorted 'name=value' texts."""
+    fields = F.map_entries(F.from_json("payload_json", "map<string, string>"))
+    unknown = F.filter(fields, lambda field: ~field.key.isin(*REPORT_FIELDS))
+    spelled = F.transform(unknown, lambda field: F.concat(field.key, F.lit("="), field.value))
+    return F.sort_array(F.array_compact(spelled))

@@ -16,6 +16,7 @@ from shelfwatch.functions.states import all_states
 from shelfwatch.layers import silver
 from shelfwatch.operators.joins import stack
 from shelfwatch.rules import DEFAULT_RULES, UNSPECIFIED_HAZARD, Rules
+from shelfwatch.sources.shaping import lead_with
 
 # The grain of each mart, and the recall columns that its totals read.
 FIRM_YEAR_KEYS = ("firm_key", "initiated_year")
@@ -135,19 +136,16 @@ def compact_marts(
     return {name: mart.select(*COMPACT_COLUMNS[name]) for name, mart in marts.items()}
 
 
-def stack_compact_marts(marts: dict[str, DataFrame]) -> DataFrame:
-    """The narrow marts as one table, told apart by ``mart`` and keyed by ``subject``."""
+def stack_marts(marts: dict[str, DataFrame]) -> DataFrame:
+    """The ``firm``, ``state`` and ``hazard`` marts as one table, by ``mart`` and ``subject``."""
     shared_names = {"recall_exposures": "recalls", "class_i_exposures": "class_i"}
     labelled = (
         mart.withColumnsRenamed({COMPACT_COLUMNS[name][0]: "subject", **shared_names})
         .withColumn("mart", F.lit(name))
         for name, mart in marts.items()
     )
-    return stack(*labelled).select(
-        "mart", "subject", "initiated_year", "initiated_month", "recalls", "class_i",
-        "example_name", "n_name_variants", "class_i_pct", "recalls_rolling_3yr", "firm_flag",
-        "pop_k", "exposures_per_million", "class_i_cumulative",
-    )
+    shared = ("mart", "subject", "initiated_year", "initiated_month", "recalls", "class_i")
+    return lead_with(stack(*labelled), *shared)
 
 
 def _totals(recalls: DataFrame, keys: tuple[str, ...], lag: str) -> DataFrame:

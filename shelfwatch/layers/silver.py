@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.states import all_states, exposed_states
 from shelfwatch.layers.cleaning import clean_reports
 from shelfwatch.operators.groups import first_per_key
-from shelfwatch.operators.partitioning import spread_if_small
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.schemas import ARRIVAL, SILVER_RECALL
 
@@ -34,8 +33,7 @@ def recalls(
     moves those instead of the long texts they come from.
     """
     wanted = dict.fromkeys((*SILVER_RECALL.key, *columns, *ARRIVAL))
-    cleaned = clean_reports(spread_if_small(reports, "ingest_seq"), rules)
-    return first_per_key(cleaned.select(*wanted), SILVER_RECALL.key, ARRIVAL)
+    return first_per_key(clean_reports(reports, rules).select(*wanted), SILVER_RECALL.key, ARRIVAL)
 
 
 def exposures(recalls: DataFrame) -> DataFrame:
@@ -51,26 +49,31 @@ def exposures(recalls: DataFrame) -> DataFrame:
 
 
 def firms(recalls: DataFrame) -> DataFrame:
-    """Per firm key: its earliest spelling, its number of spellings and its most frequent state.
+    """Per firm key: its earliest spelling, its number of spellings and its most frequent state."""
+    return firms_of_tallies(firm_tallies(recalls))
+
+
+def firm_tallies(recalls: DataFrame) -> DataFrame:
+    """The number of recalls and their first arrival, per firm and spelling and per firm and state.
 
     Spellings and states are counted in one pass, each under its own shuffle key, so that not even
     the distinct values of a dominant firm have to fit in one task.
     """
-    tallies = recalls.groupingSets(
+    return recalls.groupingSets(
         [("firm_key", "recalling_firm_raw"), ("firm_key", "firm_state")], *FIRM_INPUTS
-    ).agg(
-        F.expr("count(*) AS recalls"),
-        # The earliest arrival, taken field by field: a minimum of structs would force a sort.
-        F.expr(
-            """struct(
-                   min(from_feed),
-                   coalesce(min(ingest_seq) FILTER (WHERE NOT from_feed), min(ingest_seq))
-               ) AS first_arrival"""
-        ),
-    )
+    ).agg(F.expr("count(*) AS recalls"), *_first_arrival())
+
+
+def combined_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of all recalls together, from those of several sets of them."""
+    return tallies.groupBy(*FIRM_INPUTS).agg(F.expr("sum(recalls) AS recalls"), *_first_arrival())
+
+
+def firms_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The rows of :func:`firms`, from the tallies of each firm's recalls."""
     return tallies.groupBy("firm_key").agg(
         F.expr(
-            """min_by(recalling_firm_raw, first_arrival)
+            """min_by(recalling_firm_raw, struct(from_feed, ingest_seq))
                FILTER (WHERE recalling_firm_raw IS NOT NULL) AS example_name"""
         ),
         F.expr("count(recalling_firm_raw) AS n_name_variants"),
@@ -99,3 +102,10 @@ def spread_nationwide(rows: DataFrame) -> DataFrame:
     """Replace each row whose ``state`` is ``EVERY_STATE`` with a copy for each of the 52 codes."""
     states = F.when(F.col("state") == EVERY_STATE, all_states()).otherwise(F.array("state"))
     return rows.withColumn("state", F.explode(states))
+
+
+def _first_arrival() -> tuple[Column, Column]:
+    """The earliest arrival, taken field by field: a minimum of structs would force a sort."""
+    earliest_loaded = F.expr("min(ingest_seq) FILTER (WHERE NOT from_feed)")
+    sequence = F.coalesce(earliest_loaded, F.min("ingest_seq"))
+    return F.min("from_feed").alias("from_feed"), sequence.alias("ingest_seq")

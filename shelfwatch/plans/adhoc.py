@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from shelfwatch.schemas import FIRM_WATCHLIST, WAREHOUSE_TABLES
 from shelfwatch.storage.warehouse import Warehouse
 
+# White space and comments. One that may nest or be continued is left for Spark to judge.
+_GAP = r"(?:\s|--[^\\\r\n]*[\r\n]|/\*(?:(?!/\*|\*/).)*\*/)*+"
+_EXPLAIN = re.compile(rf"(?is){_GAP}EXPLAIN\b{_GAP}(?:(?:EXTENDED|CODEGEN|COST|FORMATTED)\b)?")
+_CATALOG_QUESTION = re.compile(rf"(?is){_GAP}(?:DESC|DESCRIBE|SHOW)\b")
+
 # An example: how much of each state's exposure comes from firms under each risk flag. Recalls are
 # counted per firm before they meet the scorecard, so a dominant firm skews no join, and nationwide
 # ones are copied to the states only after that. The bridge table compresses so well that, without
@@ -55,7 +62,14 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def query(warehouse: Warehouse, sql: str) -> DataFrame:
-    """Run a query in Spark's dialect. A statement that could write anything does not parse."""
+    """Run a read-only statement in Spark's dialect: a query, EXPLAIN, DESCRIBE or SHOW.
+
+    A statement that could write anything does not parse.
+    """
     register_views(warehouse)
-    # Only a query may stand in parentheses; the line breaks keep a trailing comment harmless.
-    return warehouse.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
+    explained = _EXPLAIN.match(sql)
+    statement = sql[explained.end() :] if explained else sql
+    if not _CATALOG_QUESTION.match(statement):
+        # Spark's grammar takes nothing but a query here, and describing one does not run it.
+        warehouse.spark.sql(f"DESCRIBE QUERY {statement}")
+    return warehouse.spark.sql(sql)

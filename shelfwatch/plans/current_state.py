@@ -9,7 +9,7 @@ from shelfwatch.concurrency import run_together
 from shelfwatch.layers.cleaning import clean_reports
 from shelfwatch.layers.versions import VERSION_ORDER, status_periods, with_origin
 from shelfwatch.operators.groups import first_per_key, last_per_key
-from shelfwatch.operators.joins import anti_join, semi_join
+from shelfwatch.operators.joins import anti_join
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.schemas import ARRIVAL, REPORT_COLUMNS, SILVER_RECALL, Table
 from shelfwatch.storage.scratch import stage
@@ -31,9 +31,10 @@ RECALL_CURRENT = Table(
         **{name: SILVER_RECALL.columns[name] for name in _TRACKED},
     },
     key=("recall_number",),
+    is_sorted=True,
 )
 # Every version applied so far. It is what keeps a redelivered version from counting twice.
-APPLIED_VERSIONS = Table("applied_versions", _VERSION_ID)
+APPLIED_VERSIONS = Table("applied_versions", _VERSION_ID, key=ARRIVAL, is_sorted=True)
 # Side output: versions that belong to no recall.
 UNNUMBERED_VERSIONS = Table(
     "unnumbered_versions", {"version_at": "timestamp_ntz", **_VERSION_ID, **REPORT_COLUMNS}
@@ -71,11 +72,11 @@ def apply_versions(warehouse: Warehouse, versions: DataFrame, rules: Rules = DEF
     """
     with warehouse.load() as load:
         distinct = first_per_key(versions, ARRIVAL, ARRIVAL)
-        seen = semi_join(load.read(APPLIED_VERSIONS), versions.select(*ARRIVAL).distinct(), ARRIVAL)
+        seen = load.lookup(APPLIED_VERSIONS, versions.select(*ARRIVAL))
         unseen = stage(anti_join(distinct, seen, ARRIVAL), "unseen-versions")
 
         touched = unseen.select("recall_number").dropna().distinct()
-        held = load.read(RECALL_CURRENT).join(touched, "recall_number", "left_semi")
+        held = load.lookup(RECALL_CURRENT, touched)
         newest = _newest(held.unionByName(_as_current(unseen, rules)))
         run_together(
             warehouse.spark,

@@ -1,8 +1,10 @@
 """Merge later reports into a stored warehouse without rebuilding it.
 
 A merge is one load: the recalls and every built table that derives from them change together or
-not at all. It writes only what the new reports affect, and reads the history in a few narrow
-columns. Merging the same reports again changes nothing, so a stopped merge is simply repeated.
+not at all. It writes only what the new reports affect, and of the history it looks up only their
+recall numbers and firms, in narrow tables that are sorted for it. The stored recalls themselves
+are read only when a report displaces one. Merging the same reports again changes nothing, so a
+stopped merge is simply repeated.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from shelfwatch.schemas import (
     BRONZE,
     DIM_STATE,
     FIRM_SCORECARD,
+    FIRM_TALLIES,
     FIRM_WATCHLIST,
     HAZARD_MONTH,
+    RECALL_ARRIVALS,
     SILVER_EXPOSURE,
     SILVER_FIRM,
     SILVER_RECALL,
@@ -78,6 +82,7 @@ def merge_reports(warehouse: Warehouse, reports: DataFrame, rules: Rules = DEFAU
     arrived before the one that is stored.
     """
     followers = {
+        RECALL_ARRIVALS: _refresh_arrivals,
         SILVER_FIRM: partial(_refresh_firms, rules=rules),
         SILVER_EXPOSURE: _refresh_exposures,
         STATE_YEAR: refresh_state_year,
@@ -106,10 +111,7 @@ def refresh_hazard_month(load: Load, change: RecallChange) -> None:
 
 def _merge_recalls(load: Load, reports: DataFrame, rules: Rules) -> RecallChange:
     key = SILVER_RECALL.key
-    stored = load.read(SILVER_RECALL, internal=True)
-    # Looking the batch up in the history, not the reverse, lets Spark broadcast a small batch and
-    # leave the history unshuffled.
-    contested = semi_join(stored, conform(reports).select(*key).distinct(), key)
+    contested = load.lookup(RECALL_ARRIVALS, conform(reports).select(*key))
     held = stage(contested.select(*key, F.struct(*ARRIVAL).alias("held_arrival")), "held-recalls")
     came_later = F.struct(*ARRIVAL) >= F.col("held_arrival")
     winners = anti_join(silver.recalls(reports, rules=rules), held, key, came_later)
@@ -118,19 +120,34 @@ def _merge_recalls(load: Load, reports: DataFrame, rules: Rules) -> RecallChange
     replaced = semi_join(added.select(*key), held, key)
     if replaced.isEmpty():
         return RecallChange(added)
-    withdrawn = stage(semi_join(stored, replaced, key).select(*key, *gold.MART_INPUTS), "withdrawn")
+    displaced = anti_join(load.lookup(SILVER_RECALL, replaced), added, (*key, *ARRIVAL))
+    withdrawn = stage(displaced.select(*key, *gold.MART_INPUTS), "withdrawn")
     load.retire(SILVER_RECALL, withdrawn)
     return RecallChange(added, withdrawn)
 
 
+def _refresh_arrivals(load: Load, change: RecallChange) -> None:
+    load.upsert(RECALL_ARRIVALS, change.added, change.withdrawn)
+
+
+def _new_tallies(load: Load, change: RecallChange, touched: DataFrame) -> DataFrame:
+    held = load.lookup(FIRM_TALLIES, touched)
+    tallies = silver.combined_tallies(held.unionByName(silver.firm_tallies(change.added)))
+    if change.withdrawn is None:
+        return tallies
+    # A first arrival cannot be subtracted, so a firm that loses a recall is counted anew.
+    losers = change.withdrawn.select(*SILVER_FIRM.key).distinct()
+    their_recalls = semi_join(load.read(SILVER_RECALL, internal=True), losers, SILVER_FIRM.key)
+    return stack(anti_join(tallies, losers, SILVER_FIRM.key), silver.firm_tallies(their_recalls))
+
+
 def _refresh_firms(load: Load, change: RecallChange, rules: Rules) -> None:
     touched = load.retire(SILVER_FIRM, change.firm_keys())
-    # Distinct spellings and the usual state are not additive, so touched firms are recounted.
-    their_recalls = semi_join(load.read(SILVER_RECALL, internal=True), touched, SILVER_FIRM.key)
-    firms = load.append(SILVER_FIRM, silver.firms(their_recalls))
+    tallies = load.upsert(FIRM_TALLIES, _new_tallies(load, change, touched), touched)
+    firms = load.append(SILVER_FIRM, silver.firms_of_tallies(tallies))
     if not load.has(FIRM_SCORECARD):
         return
-    their_years = semi_join(load.read(FIRM_SCORECARD, internal=True), touched, SILVER_FIRM.key)
+    their_years = load.lookup(FIRM_SCORECARD, touched)
     totals = change.restate(their_years, gold.firm_year_totals, gold.FIRM_YEAR_KEYS)
     scorecard = load.upsert(FIRM_SCORECARD, gold.firm_scorecard(totals, firms, rules), touched)
     if load.has(FIRM_WATCHLIST):
@@ -143,6 +160,5 @@ def _refresh_exposures(load: Load, change: RecallChange) -> None:
 
 def _capture_unseen(load: Load, reports: DataFrame) -> None:
     captured = bronze.capture(reports)
-    stored = load.read(BRONZE, internal=True).select(*ARRIVAL)
-    seen = semi_join(stored, captured.select(*ARRIVAL).distinct(), ARRIVAL)
+    seen = load.lookup(BRONZE, captured.select(*ARRIVAL)).select(*ARRIVAL)
     load.append(BRONZE, anti_join(first_per_key(captured, ARRIVAL, ARRIVAL), seen, ARRIVAL))

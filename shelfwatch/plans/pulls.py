@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import null_safe_join, semi_join
-from shelfwatch.operators.ranking import with_row_number
 from shelfwatch.schemas import REPORT_COLUMNS, ddl
 from shelfwatch.sources import api, json_lines
 from shelfwatch.sources.documents import PUBLIC_FIELDS
+from shelfwatch.sources.json_lines import PULL_POSITION
 from shelfwatch.storage.scratch import stage
 
 SAVED_PULLS = "api_pulls"
 
-# Saved beside each record; sorting by these restores the order of a pull.
-_POSITION = {"pull_id": "bigint", "page_skip": "int", "page_id": "bigint", "record_no": "bigint"}
-
 
 def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFrame:
     """Judge every pull, save the accepted ones below ``folder`` and return one row per pull.
@@ -53,7 +50,7 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
     accepted = semi_join(
         up_to_stop.where("record_no IS NOT NULL"), pulls.where("outcome = 'accepted'"), ["pull_id"]
     )
-    json_lines.write(accepted.select(*_POSITION, "record"), folder, SAVED_PULLS)
+    json_lines.write(accepted.select(*PULL_POSITION, "record"), folder, SAVED_PULLS)
     saved = saved_pulls(pages.sparkSession, folder).groupBy("pull_id").count()
     return pulls.join(saved, "pull_id", "left").selectExpr(
         *pulls.columns, "coalesce(count, 0) AS saved_records"
@@ -62,10 +59,5 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
 
 def saved_pulls(spark: SparkSession, folder: str) -> DataFrame:
     """The saved records as raw reports, each with its pull and its position there."""
-    columns = {**_POSITION, "record": f"struct<{ddl(REPORT_COLUMNS)}>"}
-    return json_lines.read(spark, folder, SAVED_PULLS, columns).select(*_POSITION, "record.*")
-
-
-def pulled_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved records with an ``ingest_seq`` in pull order, ready for a run."""
-    return with_row_number(saved_pulls(spark, folder), [*_POSITION], "ingest_seq").drop(*_POSITION)
+    columns = {**PULL_POSITION, "record": f"struct<{ddl(REPORT_COLUMNS)}>"}
+    return json_lines.read(spark, folder, SAVED_PULLS, columns).select(*PULL_POSITION, "record.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,12 @@ from shelfwatch.schemas import (
     BRONZE,
     DIM_STATE,
     FIRM_SCORECARD,
+    FIRM_TALLIES,
     FIRM_WATCHLIST,
     GOLD_TABLES,
     HAZARD_MONTH,
+    MERGE_TABLES,
+    RECALL_ARRIVALS,
     SILVER_EXPOSURE,
     SILVER_FIRM,
     SILVER_RECALL,
@@ -49,23 +52,30 @@ def rebuild(
     Raw text is cleaned once, into the stored recalls; every later table reads a few of their
     columns. Nothing is published until all tables are written and their keys checked. Without
     ``populations`` (``state``, ``pop_k``), the built-in ones are used.
+
+    Input that cannot work is refused while the old tables still stand. After that they are
+    overwritten, and read as not built until a rebuild has finished.
     """
     if populations is None:
         populations = default_populations(warehouse.spark)
-    replaced = (*WAREHOUSE_TABLES, FIRM_WATCHLIST)
+    replaced = (*WAREHOUSE_TABLES, *MERGE_TABLES, FIRM_WATCHLIST)
     if any(warehouse.is_source_of(rows, replaced) for rows in (reports, populations)):
         raise ValueError("a rebuild would overwrite its own input; use rebuild_from_bronze")
+    if "ingest_seq" not in reports.columns:
+        raise ValueError("reports need an ingest_seq that gives their order of arrival")
+    _require_unique({DIM_STATE: populations})
+    captured, recalls = bronze.capture(reports), silver.recalls(reports, rules=rules)
 
     with warehouse.load(replacing=replaced) as load:
 
         def create_bronze() -> None:
             if BRONZE in tables:
-                load.create(BRONZE, bronze.capture(reports))
+                load.create(BRONZE, captured)
 
         def create_others() -> None:
             if DIM_STATE in tables:
                 load.create(DIM_STATE, populations)
-            _create_silver_and_gold(load, reports, rules, tables)
+            _create_silver_and_gold(load, recalls, rules, tables)
 
         run_together(warehouse.spark, create_bronze, create_others)
 
@@ -74,21 +84,16 @@ def rebuild_from_bronze(
     warehouse: Warehouse, rules: Rules = DEFAULT_RULES, tables: Collection[Table] = WAREHOUSE_TABLES
 ) -> None:
     """Derive silver and gold again from stored bronze and populations, as for new rules."""
-    reports = bronze.replay(warehouse.read(BRONZE, internal=True))
-    with warehouse.load(replacing=(*SILVER_TABLES, *GOLD_TABLES, FIRM_WATCHLIST)) as load:
-        _create_silver_and_gold(load, reports, rules, tables)
+    recalls = silver.recalls(bronze.replay(warehouse.read(BRONZE, internal=True)), rules=rules)
+    replaced = (*SILVER_TABLES, *GOLD_TABLES, *MERGE_TABLES, FIRM_WATCHLIST)
+    with warehouse.load(replacing=replaced) as load:
+        _create_silver_and_gold(load, recalls, rules, tables)
 
 
 def check_keys(snapshot: Snapshot) -> None:
     """Raise unless recall numbers, firm keys and states are each unique in their own table."""
-    keys = [
-        snapshot.read(table).selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS key")
-        for table in _UNIQUELY_KEYED
-        if snapshot.has(table)
-    ]
-    repeated = stack(*keys).groupBy("table_name", "key").count().where("count > 1")
-    if first := repeated.orderBy("table_name", "key").first():
-        raise DuplicateKeyError(f"{first.table_name} holds {first.key!r} more than once")
+    built = filter(snapshot.has, _UNIQUELY_KEYED)
+    _require_unique({table: snapshot.read(table) for table in built})
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
@@ -104,10 +109,13 @@ def row_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES)
 
 
 def _create_silver_and_gold(
-    load: Load, reports: DataFrame, rules: Rules, tables: Collection[Table]
+    load: Load, cleaned: DataFrame, rules: Rules, tables: Collection[Table]
 ) -> None:
-    recalls = load.create(SILVER_RECALL, silver.recalls(reports, rules=rules))
+    recalls = load.create(SILVER_RECALL, cleaned)
+    tables = {*tables, RECALL_ARRIVALS, *([FIRM_TALLIES] if SILVER_FIRM in tables else ())}
     recipes = {
+        RECALL_ARRIVALS: lambda: recalls,
+        FIRM_TALLIES: lambda: silver.firm_tallies(recalls),
         SILVER_FIRM: lambda: silver.firms(recalls),
         SILVER_EXPOSURE: lambda: silver.exposures(recalls),
         FIRM_SCORECARD: lambda: gold.firm_scorecard(
@@ -126,4 +134,15 @@ def _create_silver_and_gold(
     from_recalls = (SILVER_FIRM, SILVER_EXPOSURE, STATE_YEAR, HAZARD_MONTH)
     run_together(load.spark, *(partial(create, table) for table in from_recalls))
     from_firms = partial(create, FIRM_SCORECARD, FIRM_WATCHLIST)
-    run_together(load.spark, from_firms, partial(check_keys, load))
+    for_merges = (partial(create, table) for table in MERGE_TABLES)
+    run_together(load.spark, from_firms, partial(check_keys, load), *for_merges)
+
+
+def _require_unique(tables: Mapping[Table, DataFrame]) -> None:
+    keys = [
+        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS key")
+        for table, rows in tables.items()
+    ]
+    repeated = stack(*keys).groupBy("table_name", "key").count().where("count > 1")
+    if first := repeated.orderBy("table_name", "key").first():
+        raise DuplicateKeyError(f"{first.table_name} holds {first.key!r} more than once")

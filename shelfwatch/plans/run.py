@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.layers import briefing, quality
-from shelfwatch.operators.joins import side_by_side
+from shelfwatch.layers import briefing, bronze, quality
+from shelfwatch.operators.joins import null_safe_join, side_by_side
 from shelfwatch.plans.exports import export_reports
 from shelfwatch.plans.rebuild import rebuild
 from shelfwatch.rules import DEFAULT_RULES, Rules
 from shelfwatch.schemas import (
+    ARRIVAL,
     BRONZE,
     FIRM_SCORECARD,
     HAZARD_MONTH,
@@ -20,8 +21,8 @@ from shelfwatch.schemas import (
     SILVER_RECALL,
     STATE_YEAR,
 )
-from shelfwatch.sources import json_lines, landing
-from shelfwatch.sources.tables import RECALL_REPORTS, read_parquet
+from shelfwatch.sources import folders, json_lines, landing
+from shelfwatch.sources.shaping import as_reports
 from shelfwatch.storage.scratch import checkpoint
 from shelfwatch.storage.warehouse import Snapshot, Warehouse
 
@@ -51,8 +52,35 @@ class RunResult:
 
     def watchlist(self) -> DataFrame:
         """The ranked watchlist, with the quality verdict on every row."""
-        ranked = briefing.watchlist(self.tables.read(FIRM_SCORECARD))
-        return ranked.withColumn("quality_passed", quality.verdict(self.gates).scalar())
+        return self._with_verdict(briefing.watchlist(self.tables.read(FIRM_SCORECARD)))
+
+    def kept_reports(self) -> DataFrame:
+        """Each stored recall with its report's bronze row, its ``reports`` and the verdict."""
+        raw = self.tables.read(BRONZE, internal=True)
+        counts = raw.groupBy(*SILVER_RECALL.key).agg(F.expr("count(*) AS reports"))
+        recalls = self.tables.read(SILVER_RECALL, internal=True)
+        kept = recalls.join(raw.drop(*SILVER_RECALL.key), list(ARRIVAL))
+        return self._with_verdict(null_safe_join(kept, counts, SILVER_RECALL.key))
+
+    def lineage(self) -> DataFrame:
+        """Each landed record with the record kept for its recall, and its unknown fields."""
+        raw = self.tables.read(BRONZE, internal=True).withColumn("extra_fields", bronze.extras())
+        places = raw.selectExpr(
+            *ARRIVAL, "file_name AS kept_file_name", "record_no AS kept_record_no"
+        )
+        kept = (
+            self.tables.read(SILVER_RECALL, internal=True)
+            .join(places, list(ARRIVAL))
+            .select(*SILVER_RECALL.key, "kept_file_name", "kept_record_no", "firm_key")
+        )
+        return null_safe_join(raw, kept, SILVER_RECALL.key).select(
+            *("file_name", "record_no", "recall_number"),
+            F.expr("(file_name, record_no) = (kept_file_name, kept_record_no) AS is_kept"),
+            *("kept_file_name", "kept_record_no", "firm_key", "extra_fields"),
+        )
+
+    def _with_verdict(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("quality_passed", quality.verdict(self.gates).scalar())
 
 
 def run_reports(
@@ -85,9 +113,13 @@ def run_parquet(
     path: str,
     populations: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
+    arrival: str = "ingest_seq",
 ) -> RunResult:
-    """Run over a Parquet table of raw reports. A missing path is an error."""
-    reports = read_parquet(warehouse.spark, path, RECALL_REPORTS)
+    """Run over a Parquet table of flat, nested or dotted fields, in the order of ``arrival``.
+
+    A missing path, a missing order or two leaves with one name is an error, and changes nothing.
+    """
+    reports = as_reports(warehouse.spark.read.parquet(str(path), mergeSchema=True), arrival)
     return run_reports(warehouse, reports, f"parquet:{path}", populations, rules)
 
 
@@ -97,7 +129,7 @@ def run_json_lines(
     populations: DataFrame | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> RunResult:
-    """Run over a JSON Lines file or a folder of them. A missing path is an error."""
+    """Run over a raw save, saved API pulls or plain JSON Lines. A missing path is an error."""
     reports = json_lines.scan_in_arrival_order(warehouse.spark, path)
     return run_reports(warehouse, reports, f"jsonl:{path}", populations, rules)
 
@@ -109,7 +141,7 @@ def run_landing(
     rules: Rules = DEFAULT_RULES,
 ) -> RunResult:
     """Run over a landing folder, or one JSON or CSV file. A missing path is an error."""
-    files = landing.read_folder(warehouse.spark, path)
+    files = folders.read_folder(warehouse.spark, path)
     return run_files(warehouse, files, f"landing:{path}", populations, rules)
 
 

@@ -16,9 +16,9 @@ from shelfwatch.sources.tables import API_PAGES, HAZARD_REVIEWS, LANDING_FILES
 
 def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each landing file's outcome, records and blank fields; unreadable files are quarantined."""
-    files = Inputs(spark, folder).read(LANDING_FILES)
-    scratch_warehouse(spark).replace(landing.QUARANTINE, landing.unreadable(files))
-    return audits.landing_audit(files)
+    audit, unreadable = audits.landing_audit(Inputs(spark, folder).read(LANDING_FILES))
+    scratch_warehouse(spark).replace(landing.QUARANTINE, unreadable)
+    return audit
 
 
 def api_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

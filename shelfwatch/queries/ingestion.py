@@ -15,16 +15,16 @@ from shelfwatch.storage.scratch import scratch_path
 
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports in the JSON and CSV landing files, with their source and position."""
-    files = Inputs(spark, folder).read(LANDING_FILES)
-    scratch_warehouse(spark).replace(landing.UNREADABLE_FILES, landing.unreadable(files))
-    return landing.scan(files)
+    reports, unreadable = landing.scan(Inputs(spark, folder).read(LANDING_FILES))
+    scratch_warehouse(spark).replace(landing.UNREADABLE_FILES, unreadable)
+    return reports
 
 
 def api_results_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of saved API responses as flat raw reports."""
-    pages = Inputs(spark, folder).read(API_PAGES)
-    scratch_warehouse(spark).replace(api.BROKEN_PAGES, api.broken(pages))
-    return api.scan(pages)
+    reports, broken = api.scan(Inputs(spark, folder).read(API_PAGES))
+    scratch_warehouse(spark).replace(api.BROKEN_PAGES, broken)
+    return reports
 
 
 def api_pull_load(spark: SparkSession, folder: str) -> DataFrame:

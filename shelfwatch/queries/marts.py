@@ -38,7 +38,7 @@ def compact_marts(spark: SparkSession, folder: str) -> DataFrame:
     marts = gold.compact_marts(
         scorecard_of(recalls), state_mart_of(recalls, inputs.populations()), hazard_mart_of(recalls)
     )
-    return gold.stack_compact_marts(marts)
+    return gold.stack_marts(marts)
 
 
 def firm_watchlist(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfwatch.analytics import firms
 from shelfwatch.concurrency import run_together
 from shelfwatch.layers import briefing, gold, quality, silver, versions
 from shelfwatch.operators.joins import stack
-from shelfwatch.plans import adhoc, backfill, current_state, exports, run
+from shelfwatch.plans import adhoc, backfill, corrections, current_state, exports, pulls, run
 from shelfwatch.plans.incremental import feed_reports, merge_reports
 from shelfwatch.plans.rebuild import row_counts
 from shelfwatch.plans.reconcile import reconcile
@@ -22,7 +22,14 @@ from shelfwatch.schemas import (
     SILVER_RECALL,
     SILVER_TABLES,
 )
-from shelfwatch.sources.tables import LANDING_FILES, RECALL_REPORTS, input_path
+from shelfwatch.sources import json_lines
+from shelfwatch.sources.tables import (
+    API_PAGES,
+    LANDING_FILES,
+    NESTED_REPORTS,
+    RECALL_REPORTS,
+    input_path,
+)
 from shelfwatch.storage.scratch import scratch_path, stage
 
 
@@ -34,9 +41,41 @@ def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run over the landing files, ending in the watchlist and the quality verdict."""
+    return _run_landing_files(Inputs(spark, folder)).watchlist()
+
+
+def landing_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of a landing run, traced from its file to the stored recall."""
+    return _run_landing_files(Inputs(spark, folder)).lineage()
+
+
+def nested_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The recalls of a whole run over nested records, each with its report as bronze keeps it."""
+    records, populations = input_path(folder, NESTED_REPORTS), Inputs(spark, folder).populations()
+    result = run.run_parquet(scratch_warehouse(spark), records, populations, arrival="record_id")
+    return result.kept_reports().selectExpr(
+        *SILVER_RECALL.columns,
+        *("ingest_seq AS record_id", "payload_json", "reports", "quality_passed"),
+    )
+
+
+def replay_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The recalls of two whole runs from saved JSON alone: a raw save, and the accepted pulls."""
     inputs = Inputs(spark, folder)
-    files, source = inputs.read(LANDING_FILES), f"landing:{input_path(folder, LANDING_FILES)}"
-    return run.run_files(scratch_warehouse(spark), files, source, inputs.populations()).watchlist()
+    raw, pulled = scratch_path(spark, "raw"), scratch_path(spark, "pulls")
+    json_lines.save_reports(inputs.reports(), raw)
+    pulls.load_pulls(inputs.read(API_PAGES), pulled)
+
+    def replay(kind: str, save: str, source_id: str) -> DataFrame:
+        result = run.run_json_lines(scratch_warehouse(spark), save, inputs.populations())
+        return result.kept_reports().selectExpr(
+            f"'{kind}' AS save_kind",
+            *SILVER_RECALL.columns,
+            *(f"{source_id} AS source_id", "reports", "quality_passed"),
+        )
+
+    runs = (lambda: replay("raw", raw, "ingest_seq"), lambda: replay("pulls", pulled, "pull_id"))
+    return stack(*run_together(spark, *runs))
 
 
 def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +163,16 @@ def recall_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods during which each recall had one status and class."""
     inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
     return current_state.store_status_history(warehouse, inputs.reports(), inputs.feed())
+
+
+def current_state_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The three marts over each recall's newest version, beside those over its first."""
+    inputs = Inputs(spark, folder)
+    both = stack(versions.report_versions(inputs.reports()), versions.feed_versions(inputs.feed()))
+    return corrections.store_current_marts(scratch_warehouse(spark), both, inputs.populations())
+
+
+def _run_landing_files(inputs: Inputs) -> run.RunResult:
+    files, warehouse = inputs.read(LANDING_FILES), scratch_warehouse(inputs.spark)
+    source = f"landing:{input_path(inputs.folder, LANDING_FILES)}"
+    return run.run_files(warehouse, files, source, inputs.populations())

@@ -43,6 +43,9 @@ DATE_FIELDS = {
 # Columns that order reports by arrival: bulk loads come before the feed, each in sequence.
 ARRIVAL = ("from_feed", "ingest_seq")
 
+# Columns that describe how a report arrived. They are stored beside the payload, not in it.
+DELIVERY = (*ARRIVAL, "landed_at")
+
 # Columns whose name starts with this are a loader's own notes and are never stored.
 PRIVATE_PREFIX = "_"
 
@@ -57,13 +60,15 @@ class Table:
     """A stored table.
 
     ``key`` names the columns by which incremental loads replace rows. ``internal`` columns are
-    bookkeeping that jobs store beside the published ``columns``; readers do not see them.
+    bookkeeping that jobs store beside the published ``columns``; readers do not see them. A table
+    that ``is_sorted`` is stored in key order, so that looking up some keys reads little of it.
     """
 
     name: str
     columns: Mapping[str, str] = field(repr=False)
     key: tuple[str, ...] = ()
     internal: Mapping[str, str] = field(default_factory=dict, repr=False)
+    is_sorted: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -71,10 +76,13 @@ class Table:
         return {**self.columns, **self.internal}
 
 
+# Where a report was found, as far as its source can tell.
+LINEAGE = {"file_name": "string", "record_no": "bigint", "pull_id": "bigint"}
+
 BRONZE = Table(
     "bronze_enforcement",
     {"ingest_seq": "bigint", "recall_number": "string", "payload_json": "string"},
-    internal={"from_feed": "boolean", "landed_at": "timestamp_ntz"},
+    internal={"from_feed": "boolean", "landed_at": "timestamp_ntz", **LINEAGE},
 )
 
 DIM_STATE = Table("dim_state", {"state": "string", "pop_k": "int"}, key=("state",))
@@ -146,6 +154,7 @@ FIRM_SCORECARD = Table(
     },
     key=("firm_key",),
     internal=_LAG_TOTALS,
+    is_sorted=True,
 )
 
 STATE_YEAR = Table(
@@ -178,6 +187,29 @@ HAZARD_MONTH = Table(
 # Each firm's latest scorecard row. Optional: worth storing where a stream keeps it current.
 FIRM_WATCHLIST = Table("gold_firm_watchlist", FIRM_SCORECARD.columns, key=("firm_key",))
 
+# What a merge needs to know of the history: when each stored recall arrived, and how many recalls
+# each firm has under each spelling and each state.
+RECALL_ARRIVALS = Table(
+    "recall_arrivals",
+    {"recall_number": "string", "from_feed": "boolean", "ingest_seq": "bigint"},
+    key=("recall_number",),
+    is_sorted=True,
+)
+FIRM_TALLIES = Table(
+    "firm_tallies",
+    {
+        "firm_key": "string",
+        "recalling_firm_raw": "string",
+        "firm_state": "string",
+        "recalls": "bigint",
+        "from_feed": "boolean",
+        "ingest_seq": "bigint",
+    },
+    key=("firm_key",),
+    is_sorted=True,
+)
+
+MERGE_TABLES = (RECALL_ARRIVALS, FIRM_TALLIES)
 SILVER_TABLES = (SILVER_RECALL, SILVER_FIRM, SILVER_EXPOSURE)
 GOLD_TABLES = (FIRM_SCORECARD, STATE_YEAR, HAZARD_MONTH)
 WAREHOUSE_TABLES = (BRONZE, DIM_STATE, *SILVER_TABLES, *GOLD_TABLES)

@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import Table
-from shelfwatch.sources.documents import (
-    RecordView,
-    explode_documents,
-    text_view,
-    unreadable_documents,
-)
+from shelfwatch.sources.documents import RecordView, explode_documents, text_view
+from shelfwatch.storage.scratch import stage
 
 # Side output: the pages whose body is not one complete JSON object.
 BROKEN_PAGES = Table("broken_pages", {"page_id": "bigint"})
@@ -26,22 +22,21 @@ def page_records(pages: DataFrame, view: RecordView) -> DataFrame:
 
     ``is_readable`` is false for a body that is null, cut off or not a JSON object.
     """
-    return explode_documents(_as_documents(pages), view).drop("format")
+    return explode_documents(_as_documents(pages), view).drop("format", "rejected")
 
 
-def scan(pages: DataFrame) -> DataFrame:
-    """The reports on all pages, flattened to text fields, with their page and position."""
+def scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the pages once, into their reports and the ids of those that cannot be read.
+
+    Reports are flattened to text fields, and have their page and position.
+    """
+    records = page_records(pages.select("page_id", "body"), text_view())
+    parsed = stage(records.select("page_id", "record_no", "is_readable", "record.*"), "pages")
     return (
-        page_records(pages.select("page_id", "body"), text_view())
-        .where("record_no IS NOT NULL")
-        .select("page_id", "record_no", "record.*")
+        parsed.where("record_no IS NOT NULL").drop("is_readable"),
+        parsed.where("NOT is_readable").select("page_id"),
     )
 
 
-def broken(pages: DataFrame) -> DataFrame:
-    """The ids of the pages that cannot be read."""
-    return unreadable_documents(_as_documents(pages.select("page_id", "body"))).select("page_id")
-
-
 def _as_documents(pages: DataFrame) -> DataFrame:
     return pages.withColumnRenamed("body", "text").withColumn("format", F.lit("envelope"))

@@ -1,6 +1,6 @@
 """Split a table of whole JSON or CSV documents into a table of their records.
 
-This is the library's only Python step. Spark's own parsers accept text after the end of a JSON
+This is the warehouse's only Python step. Spark's own parsers accept text after the end of a JSON
 document, cannot flatten objects of unknown depth and apply one header to all CSV files of a scan,
 so documents go through the standard library's parsers instead, in Arrow batches.
 """
@@ -63,22 +63,19 @@ def explode_documents(documents: DataFrame, view: RecordView) -> DataFrame:
 
     ``documents`` has a ``text`` and a ``format`` ('envelope', 'json' or 'csv'). All its columns but
     the text are kept. A document without records stays as one row with a null ``record_no``, and
-    ``is_readable`` tells whether that is because it could not be parsed.
+    ``is_readable`` tells whether that is because it could not be parsed. If it could not, the row
+    keeps the text as ``rejected``.
     """
     schema = (
         StructType([field for field in documents.schema if field.name != "text"])
         .add("is_readable", "boolean")
+        .add("rejected", "string")
         .add("record_no", "long")
         .add("record", from_arrow_type(view.arrow_type))
     )
     return documents.mapInArrow(partial(_explode_batches, view), schema)
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``text`` cannot be read in their ``format``, unchanged."""
-    return documents.mapInArrow(_keep_unreadable, documents.schema)
-
-
 def _parse(batch: pa.RecordBatch) -> Iterator[list[formats.Record] | None]:
     for kind, text in zip(batch["format"].to_pylist(), batch["text"]):
         try:
@@ -87,11 +84,6 @@ def _parse(batch: pa.RecordBatch) -> Iterator[list[formats.Record] | None]:
             yield None
 
 
-def _keep_unreadable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array([records is None for records in _parse(batch)], pa.bool_()))
-
-
 def _explode_batches(
     view: RecordView, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -100,9 +92,11 @@ def _explode_batches(
         rows = _record_rows(batch, view)
         while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
             positions, readable, numbers, records = zip(*chunk)
+            unread = pa.array(positions, pa.int64(), mask=pa.array(readable))
             yield (
                 kept.take(pa.array(positions))
                 .append_column("is_readable", pa.array(readable, pa.bool_()))
+                .append_column("rejected", batch["text"].take(unread))
                 .append_column("record_no", pa.array(numbers, pa.int64()))
                 .append_column("record", _to_arrow(records, view.arrow_type))
             )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.functions.planning import ROWS_PER_PARTITION, position_in_partition
 from shelfwatch.operators.ranking import with_row_number
-from shelfwatch.schemas import REPORT_COLUMNS, ddl
+from shelfwatch.schemas import DELIVERY, PRIVATE_PREFIX, REPORT_COLUMNS, ddl
 from shelfwatch.sources.shaping import flatten
 from shelfwatch.sources.tables import RECALL_REPORTS
 from shelfwatch.storage import filesystem
@@ -16,6 +17,9 @@ from shelfwatch.storage.scratch import stage
 
 RAW_REPORTS = "raw_reports"
 
+# Saved beside each ``record`` of an API pull; sorting by these restores the order of the pulls.
+PULL_POSITION = {"pull_id": "long", "page_skip": "int", "page_id": "long", "record_no": "long"}
+
 
 def write(rows: DataFrame, folder: str, name: str) -> None:
     """Write rows to ``<folder>/<name>``, replacing an earlier save and spelling out nulls."""
@@ -38,17 +42,63 @@ def load_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
-    """Flat reports from JSON Lines files of any size, with an ``ingest_seq`` by path and line.
+    """The reports in the JSON Lines files at or below a path, with an ``ingest_seq``.
 
-    Each block of a file is parsed by its own task, and only the list of blocks is sorted.
+    A raw save keeps the order and times that it states, and saved pulls go by their positions.
+    Plain flat reports go by path and line. Lines of more than one of these kinds have no common
+    order and are refused. Fields without a column go along for bronze.
     """
-    lines = spark.read.json(str(path), ddl(REPORT_COLUMNS), mode="FAILFAST").selectExpr(
-        "*",
-        "struct(_metadata.file_path, _metadata.file_block_start) AS block",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
+    parsed = stage(_parsed_lines(spark, path), "json-lines")
+    kinds = {row.kind for row in parsed.select("kind").distinct().collect()}
+    if len(kinds) > 1:
+        raise ValueError(f"{path} mixes {' and '.join(sorted(kinds))} lines")
+    if kinds == {"pull"}:
+        parsed = _numbered(parsed, "page", "record_no")
+    elif kinds == {"plain"}:
+        parsed = _numbered(parsed, "block", "position")
+    return parsed.selectExpr(
+        *("ingest_seq", "landed_at", *REPORT_COLUMNS, "_payload_json"),
+        "coalesce(from_feed, false) AS from_feed",
+        "page.pull_id AS _pull_id",
+        "record_no AS _record_no",
+    )
+
+
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's fields and kind. Every block of a file is parsed by its own task."""
+    stated = {
+        **RECALL_REPORTS.columns,
+        "from_feed": "boolean",
+        **PULL_POSITION,
+        "record": "map<string, string>",
+    }
+    public = F.map_filter(
+        F.from_json("value", "map<string, variant>"),
+        lambda name, _: ~(name.startswith(PRIVATE_PREFIX) | name.isin(*DELIVERY)),
     )
-    parsed = stage(lines.withColumn("position", position_in_partition()), "json-lines")
-    blocks = with_row_number(parsed.select("block").distinct(), ["block"], "block_no")
-    return parsed.join(stage(blocks, "json-blocks"), "block", "left").selectExpr(
-        f"block_no * {ROWS_PER_PARTITION} + position AS ingest_seq", "landed_at", *REPORT_COLUMNS
+    return (
+        spark.read.text(filesystem.escaped(path), recursiveFileLookup=True)
+        .where(F.col("value").rlike(r"\S"))
+        .select(
+            "value",
+            F.inline(F.array(F.from_json("value", ddl(stated), {"mode": "FAILFAST"}))),
+            F.expr("struct(_metadata.file_path, _metadata.file_block_start) AS block"),
+            F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS modified_at"),
+        )
+        .select(
+            F.expr("nvl2(record, 'pull', nvl2(ingest_seq, 'raw', 'plain')) AS kind"),
+            *("ingest_seq", "from_feed", "block", "record_no"),
+            position_in_partition().alias("position"),
+            F.struct("pull_id", "page_skip", "page_id").alias("page"),
+            F.coalesce("landed_at", "modified_at").alias("landed_at"),
+            F.coalesce(F.to_json("record"), F.to_json(public)).alias("_payload_json"),
+            *(F.coalesce(F.col("record")[name], name).alias(name) for name in REPORT_COLUMNS),
+        )
     )
+
+
+def _numbered(lines: DataFrame, group: str, position: str) -> DataFrame:
+    """Number lines by their group and their position in it. Only the list of groups is sorted."""
+    groups = with_row_number(lines.select(group).distinct(), [group], "group_no")
+    sequence = F.col("group_no") * ROWS_PER_PARTITION + F.col(position)
+    return lines.join(stage(groups, "json-order"), group, "left").withColumn("ingest_seq", sequence)

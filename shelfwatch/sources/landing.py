@@ -1,126 +1,96 @@
-"""A landing folder of JSON and CSV files, read into raw reports.
+"""Landing files of JSON and CSV, read into raw reports.
 
 The functions take *files*: a DataFrame of ``file_name``, ``landed_at`` and ``content``, which comes
-from :func:`read_folder`, :func:`stream_folder` or a table. These formats cannot be split, so the
-work spreads by file. For bulk data, prefer JSON Lines (:mod:`shelfwatch.sources.json_lines`).
+from :mod:`shelfwatch.sources.folders` or a table. These formats cannot be split, so the work
+spreads by file. For bulk data, prefer JSON Lines (:mod:`shelfwatch.sources.json_lines`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.ranking import with_row_number
-from shelfwatch.schemas import Table
-from shelfwatch.sources.documents import (
-    RecordView,
-    explode_documents,
-    text_view,
-    unreadable_documents,
-)
+from shelfwatch.schemas import REPORT_FIELDS, Table
+from shelfwatch.sources.documents import PUBLIC_FIELDS, RecordView, explode_documents, text_view
 from shelfwatch.sources.tables import LANDING_FILES
-from shelfwatch.storage import filesystem
 from shelfwatch.storage.scratch import stage
 
 # Side outputs: the names of files that could not be read, and those files in full.
 UNREADABLE_FILES = Table("unreadable_files", {"file_name": "string"})
 QUARANTINE = Table("landing_quarantine", LANDING_FILES.columns)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark would otherwise skip a file that was last modified a week before the newest one.
-_ANY_FILE_AGE = "36500d"
-
 # More records than fit in one file, whose size Spark limits to 2 GB.
 _RECORDS_PER_FILE = 2**31
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a landing folder, or the one file at ``path``. A missing path is an error.
-
-    As always in Spark, files of zero bytes and names that start with "." or "_" are not listed.
-    """
-    _require(spark, path)
-    return _as_files(spark.read.format("binaryFile").load(str(path)))
-
-
-def stream_folder(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a landing folder as a stream that takes up each file once."""
-    _require(spark, path)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_files(reader.option("maxFileAge", _ANY_FILE_AGE).load(str(path)))
-
-
 def file_records(files: DataFrame, view: RecordView) -> DataFrame:
     """One row per ``record`` of each file, and a row with a null ``record_no`` per other file.
 
-    Rows keep their file's columns but the content, and gain its ``format`` and ``outcome``. That
-    is ``ignored`` unless the name ends in ``.json`` or ``.csv``, ``empty`` for a file without
-    characters, ``unreadable`` for JSON that is not one complete array or object, or ``read``.
+    Rows keep their file's columns, and gain its ``format`` and ``outcome``. That is ``ignored``
+    unless the name ends in ``.json`` or ``.csv``, ``empty`` for a file without characters,
+    ``unreadable`` for JSON that is not one complete array or object, or ``read``. The ``content``
+    is null unless the file is unreadable.
     """
-    documents = _as_documents(files).withColumn("is_empty", F.expr("text = ''"))
+    extension = F.regexp_substr("file_name", F.lit(r"(?<=\.)(?:json|csv)\z"))
+    documents = files.withColumns(
+        {
+            "format": extension,
+            "text": F.when(extension.isNotNull(), F.col("content")),
+            "is_empty": F.col("content") == "",
+        }
+    )
     outcome = F.expr(
         """CASE WHEN format IS NULL THEN 'ignored'
                 WHEN is_empty THEN 'empty'
                 WHEN NOT is_readable THEN 'unreadable'
                 ELSE 'read' END"""
     )
-    records = explode_documents(documents, view)
-    return records.withColumn("outcome", outcome).drop("is_empty", "is_readable")
-
-
-def scan(files: DataFrame) -> DataFrame:
-    """The raw reports in the files, as untrimmed text, with their file, position and source."""
     return (
-        file_records(files.select("file_name", "content"), text_view())
-        .where("record_no IS NOT NULL")
-        .selectExpr("file_name", "record_no", "format || ':' || file_name AS source", "record.*")
+        explode_documents(documents.drop("content"), view)
+        .withColumns({"outcome": outcome, "content": F.nullif("rejected", F.lit(""))})
+        .drop("is_empty", "is_readable", "rejected")
     )
 
 
-def unreadable(files: DataFrame) -> DataFrame:
-    """The files whose outcome is ``unreadable``, unchanged."""
-    candidates = _as_documents(files).where("format = 'json' AND text != ''")
-    return unreadable_documents(candidates).withColumnRenamed("text", "content").drop("format")
+def scan(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the files once, into their reports and the names of those that are unreadable.
+
+    The reports are untrimmed text, with their file, position and source.
+    """
+    records = file_records(files.select("file_name", "content"), text_view()).selectExpr(
+        "file_name", "record_no", "format || ':' || file_name AS source", "outcome", "record.*"
+    )
+    return _split(stage(records, "landing-records"))
 
 
 def scan_in_arrival_order(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse the files once, into their reports and the names of those that are unreadable.
+    """Like :func:`scan`, with reports that are ready for a run.
 
-    The reports get an ``ingest_seq`` that puts JSON before CSV, then orders by file name and by
-    position in the file. Only the names are sorted to obtain it.
+    They get an ``ingest_seq`` that puts JSON before CSV, then orders by file name and by position
+    in the file; only the names are sorted to obtain it. Their file, position and unknown fields go
+    along for bronze.
     """
+    records = file_records(files, PUBLIC_FIELDS).selectExpr(
+        *("file_name", "record_no", "outcome", "landed_at"),
+        "to_json(record) AS _payload_json",
+        *(f"record['{name}'] AS {name}" for name in REPORT_FIELDS),
+    )
+    reports, unreadable = _split(stage(records, "landing-records"))
+    names = reports.where("record_no = 1").select("file_name").distinct()
     order = [~F.col("file_name").endswith(".json"), "file_name"]
-    numbers = stage(with_row_number(files.select("file_name"), order, "file_no"), "landing-order")
-    records = file_records(files.join(numbers, "file_name", "left"), text_view()).selectExpr(
-        "file_name",
-        "outcome",
+    numbers = stage(with_row_number(names, order, "file_no"), "landing-order")
+    ordered = reports.join(numbers, "file_name", "left").selectExpr(
         f"file_no * {_RECORDS_PER_FILE} + record_no AS ingest_seq",
-        "landed_at",
-        "record.*",
-    )
-    staged = stage(records, "landing-records")
-    return (
-        staged.where("ingest_seq IS NOT NULL").drop("file_name", "outcome"),
-        staged.where("outcome = 'unreadable'").select("file_name"),
+        *("landed_at", *REPORT_FIELDS, "_payload_json"),
+        "file_name AS _file_name",
+        "record_no AS _record_no",
     )
+    return ordered, unreadable
 
 
-def _require(spark: SparkSession, path: str) -> None:
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"landing path does not exist: {path}")
-
-
-def _as_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "convert_timezone('UTC', modificationTime) AS landed_at",
-        "make_valid_utf8(CAST(content AS string)) AS content",
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        parsed.where("record_no IS NOT NULL").drop("outcome"),
+        parsed.where("outcome = 'unreadable'").select("file_name"),
     )
-
-
-def _as_documents(files: DataFrame) -> DataFrame:
-    extension = F.regexp_substr("file_name", F.lit(r"(?<=\.)(?:json|csv)\z"))
-    return files.withColumnRenamed("content", "text").withColumn("format", extension)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from shelfwatch.operators.joins import stack
-from shelfwatch.schemas import EXPECTED_FIELDS, PRIVATE_PREFIX
+from shelfwatch.schemas import EXPECTED_FIELDS, PRIVATE_PREFIX, REPORT_COLUMNS
 
 # Raw fields that silver renames, since it has a resolved firm and exposed states of its own.
 _SILVER_NAMES = {"recalling_firm": "recalling_firm_raw", "state": "firm_state"}
 
 
-def flatten(records: DataFrame) -> DataFrame:
+def flatten(records: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Make every public leaf of any nesting a column under the last segment of its name.
 
     Lists are leaves, and a null group gives null leaves. Private columns, groups and leaves are
-    dropped. Two leaves with one name are an error, since either choice would lose data.
+    dropped, but for the columns in ``keep``. Two leaves with one name are an error, since either
+    choice would lose data.
     """
     paths: dict[str, tuple[str, ...]] = {}
     for path in _public_leaves(records.schema):
@@ -28,6 +29,7 @@ def flatten(records: DataFrame) -> DataFrame:
             first, second = ".".join(paths[name]), ".".join(path)
             raise ValueError(f"'{first}' and '{second}' would both become column '{name}'")
         paths[name] = path
+    paths |= {name: (name,) for name in keep if name in records.columns}
     if all(path == (name,) for name, path in paths.items()) and list(paths) == records.columns:
         return records
     return records.selectExpr(
@@ -35,6 +37,26 @@ def flatten(records: DataFrame) -> DataFrame:
     )
 
 
+def as_reports(records: DataFrame, arrival: str = "ingest_seq") -> DataFrame:
+    """A table of any nesting as raw reports, with its integer column ``arrival`` as their order.
+
+    Report fields become text, whatever type they were stored in. Other public leaves stay as they
+    are. A table without that column is refused, since it could not say which report came first.
+    """
+    flat = flatten(records)
+    if arrival not in flat.columns or not isinstance(flat.schema[arrival].dataType, IntegralType):
+        raise ValueError(f"reports need an integer column '{arrival}' as their order of arrival")
+    if arrival != "ingest_seq" and "ingest_seq" in flat.columns:
+        raise ValueError(f"'{arrival}' and 'ingest_seq' would both give the order of arrival")
+    types = {arrival: "bigint", "landed_at": "timestamp_ntz", **REPORT_COLUMNS}
+    casts = {
+        name: F.col(quoted(name)).cast(types[name])
+        for name, stored in flat.dtypes
+        if types.get(name, stored) != stored
+    }
+    return flat.withColumns(casts).withColumnRenamed(arrival, "ingest_seq")
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Add those of the columns that the rows lack, each given as a SQL expression."""
     present = set(rows.columns)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,6 +22,34 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(resolved).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, as Spark's file sources spell it."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def from_uri(uri: str) -> str:
+    """One of a DataFrame's ``inputFiles`` as a :func:`qualified` path."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
+def escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path that exists is a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, resolved = _resolve(spark, path)
@@ -32,6 +62,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [join(folder, child.getPath().getName()) for child in file_system.listStatus(resolved)]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files, but not the folders, that match a glob pattern."""
+    file_system, resolved = _resolve(spark, pattern)
+    matches = file_system.globStatus(resolved) or ()
+    return [match.getPath().toString() for match in matches if match.isFile()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, if any does."""
     file_system, resolved = _resolve(spark, pattern)
@@ -67,6 +104,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file with its modification time, so that it appears whole or not at all."""
+    draft = f"{target}.{uuid.uuid4().hex}.draft"
+    source_system, resolved_source = _resolve(spark, source)
+    target_system, resolved_draft = _resolve(spark, draft)
+    with (
+        closing(source_system.open(resolved_source)) as original,
+        closing(target_system.create(resolved_draft, False)) as copy,
+    ):
+        original.transferTo(copy)
+    modified = source_system.getFileStatus(resolved_source).getModificationTime()
+    target_system.setTimes(resolved_draft, modified, -1)
+    move(spark, draft, target)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.delete(resolved, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

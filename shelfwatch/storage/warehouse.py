@@ -1,53 +1,69 @@
-"""A folder of Parquet tables whose loads are all-or-nothing.
+"""A folder of Parquet tables whose incremental loads are all-or-nothing.
 
 A freshly built table is plain Parquet in ``<location>/<table>``. Incremental loads never touch the
-files that readers use. They write beside them, and then record one small commit file that says
-which folders make up each table::
+files that readers use. Each attempt writes folders of its own beside them, and then records one
+small commit file that says which folders make up each table::
 
-    <table>/                       rows of the last full build
-    <table>/_added/load=7/         rows that load 7 added
-    <table>/_retired/load=7/       keys whose earlier rows load 7 replaced or removed
-    <table>/_rewritten/<0 or 1>/   a whole new copy, with _added and _retired of its own
+    <table>/                              rows of the last full build
+    <table>/_loads/7-<attempt>-added/     rows that load 7 added
+    <table>/_loads/7-<attempt>-retired/   keys whose earlier rows load 7 replaced or removed
+    <table>/_loads/9-<attempt>-all/       a whole new copy
     _commits/000000000007.json
 
-A load that stops early has no commit file, so nobody sees it and its retry overwrites it. A
-warehouse takes one writer at a time.
+A load that stops early or is refused has no commit file, so nobody sees it. A warehouse takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.concurrency import run_together
-from shelfwatch.operators.joins import anti_join
+from shelfwatch.operators.joins import anti_join, semi_join
 from shelfwatch.schemas import Table, ddl
 from shelfwatch.storage import filesystem
+from shelfwatch.storage.pruning import SMALL_PAGES, key_filter
 
-_ADDED = "_added"
-_RETIRED = "_retired"
-_REWRITTEN = "_rewritten"
+# So many changes of one size are folded into one. A table then has a number of folders, and a row
+# a number of rewrites, that grow only with the logarithm of the number of loads.
+_FOLD = 4
 
 
 class TableNotBuiltError(LookupError):
     """A table was never built, or its last rebuild did not finish."""
 
 
+class StaleSnapshotError(LookupError):
+    """A table was rebuilt after the snapshot was taken."""
+
+
+@dataclass
+class _Change:
+    """The folders written by one load, or by several ``loads`` folded together."""
+
+    load: int
+    loads: int = 1
+    added: str | None = None
+    retired: str | None = None
+
+
 @dataclass
 class _Folders:
-    """Where a table's rows are: a base folder, and the loads that created and changed it."""
+    """A table's base folder, the attempt and load that last built it, and later changes."""
 
     base: str
+    attempt: str
     created: int
-    added: list[int] = field(default_factory=list)
-    retired: list[int] = field(default_factory=list)
+    changes: list[_Change] = field(default_factory=list)
 
 
 class Snapshot:
@@ -59,7 +75,10 @@ class Snapshot:
         latest = filesystem.last_match(spark, self._path("_commits", "*.json"))
         commit = json.loads(filesystem.read_text(spark, latest)) if latest else {}
         self._number: int = commit.get("load", 0)
-        self._tables = {name: _Folders(**where) for name, where in commit.get("tables", {}).items()}
+        self._tables = {
+            name: _Folders(**where | {"changes": [_Change(**one) for one in where["changes"]]})
+            for name, where in commit.get("folders", {}).items()
+        }
 
     def has(self, table: Table) -> bool:
         """Whether the table is built."""
@@ -71,43 +90,71 @@ class Snapshot:
 
     def is_compact(self, table: Table) -> bool:
         """Whether all rows of the table lie in one folder."""
-        folders = self._folders(table)
-        return not (folders.added or folders.retired)
+        return not self._folders(table).changes
+
+    def paths(self) -> set[str]:
+        """The folders that hold the tables."""
+        tables = self._tables.values()
+        changes = [change for folders in tables for change in folders.changes]
+        names = [folders.base for folders in tables]
+        names += [name for change in changes for name in (change.added, change.retired) if name]
+        return set(map(self._path, names))
 
     def read(self, table: Table, internal: bool = False) -> DataFrame:
         """The table's rows, with its bookkeeping columns if ``internal``."""
+        return self._rows(table, F.lit(True)).drop(*(() if internal else table.internal))
+
+    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows, bookkeeping included, that equal a row of ``keys`` in all its columns.
+
+        Where the table is sorted by those columns, only the pages that can hold them are read.
+        """
+        distinct = keys.distinct()
+        return semi_join(self._rows(table, key_filter(distinct)), distinct, keys.columns)
+
+    def _rows(self, table: Table, wanted: Column) -> DataFrame:
         folders = self._folders(table)
-        rows = self._scan(table.stored_columns, self._path(folders.base))
-        if not self.is_compact(table):
-            rows = rows.withColumn("load", F.lit(0))
-        if folders.added:
-            added = self._scan_loads(table.stored_columns, folders.base, _ADDED, folders.added)
-            rows = rows.unionByName(added)
-        if folders.retired:
-            retired = self._scan_loads(_key_columns(table), folders.base, _RETIRED, folders.retired)
-            retired = retired.withColumnRenamed("load", "retired_by")
-            rows = anti_join(rows, retired, table.key, F.expr("load < retired_by"))
-        return rows.drop("load", *(() if internal else table.internal))
+        self._require_own_files(table.name)
+        rows = self._scan(table.stored_columns, folders.base)
+        if not folders.changes:
+            return rows.where(wanted)
+        rows = rows.withColumn("load", F.lit(0)).unionByName(self._added(table, folders.changes))
+        return self._unretired(table, rows, folders.changes, wanted).drop("load")
+
+    def _added(self, table: Table, changes: Sequence[_Change]) -> DataFrame:
+        folders = (change.added for change in changes if change.added)
+        return self._scan(_added_columns(table), *folders)
+
+    def _retired(self, table: Table, changes: Sequence[_Change]) -> DataFrame:
+        folders = (change.retired for change in changes if change.retired)
+        return self._scan(_retired_columns(table), *folders)
+
+    def _unretired(
+        self, table: Table, rows: DataFrame, changes: Sequence[_Change], wanted: Column
+    ) -> DataFrame:
+        if not any(change.retired for change in changes):
+            return rows.where(wanted)
+        retired = self._retired(table, changes).where(wanted)
+        return anti_join(rows.where(wanted), retired, table.key, F.expr("load < retired_by"))
 
     def _folders(self, table: Table) -> _Folders:
         if not self.has(table):
             raise TableNotBuiltError(f"{table.name} is not built in {self._location}")
         return self._tables[table.name]
 
+    def _require_own_files(self, name: str) -> None:
+        """Builds of a table share its folder, so each leaves a mark that the next overwrites."""
+        if not filesystem.exists(self.spark, self._mark(name)):
+            raise StaleSnapshotError(f"{name} has been rebuilt in {self._location} meanwhile")
+
+    def _mark(self, name: str) -> str:
+        return self._path(name, f"_built-{self._tables[name].attempt}")
+
     def _path(self, *names: str) -> str:
         return filesystem.join(self._location, *names)
 
-    def _scan(self, columns: Mapping[str, str], path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(path)
-
-    def _scan_loads(
-        self, columns: Mapping[str, str], base: str, kind: str, loads: Sequence[int]
-    ) -> DataFrame:
-        return (
-            self.spark.read.schema(ddl({**columns, "load": "int"}))
-            .option("basePath", self._path(base, kind))
-            .parquet(*(self._path(base, kind, f"load={load}") for load in loads))
-        )
+    def _scan(self, columns: Mapping[str, str], *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(*map(self._path, folders))
 
 
 class Load(Snapshot):
@@ -120,41 +167,52 @@ class Load(Snapshot):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self._number += 1
-        self._written: set[str] = set()
+        self._attempt = f"{self._number}-{uuid.uuid4().hex}"
+        self._changed: set[Table] = set()
+        # The folders that this attempt has made for itself.
+        self.made: set[str] = set()
 
     def create(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
         """Build a table that is not built, over whatever its folder held; empty without rows."""
         if self.has(table):
             raise ValueError(f"{table.name} is already built; start the load with replacing=...")
+        if filesystem.exists(self.spark, self._commit_path()):
+            raise FileExistsError(f"another load has committed {self._commit_path()}")
         if rows is None:
-            nulls = (f"NULL AS `{name}`" for name in table.stored_columns)
-            rows = self.spark.range(0).selectExpr(*nulls)
-        return self._start_over(table, rows, _Folders(table.name, self._number))
+            rows = self._scan(table.stored_columns)
+        stored = self._write(table, rows, table.stored_columns, table.name, "overwrite")
+        self._tables[table.name] = _Folders(table.name, self._attempt, self._number)
+        filesystem.create_text(self.spark, self._mark(table.name), "")
+        return stored
 
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of a table. They may be computed from the table itself."""
-        in_use = self._folders(table)
-        spare = next(copy for copy in _copies(table) if copy != in_use.base)
-        return self._start_over(table, rows, _Folders(spare, in_use.created))
+        folders, copy = self._folders(table), self._new_folder(table, "all")
+        stored = self._write(table, rows, table.stored_columns, copy)
+        folders.base, folders.changes = copy, []
+        return stored
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        folders = self._folders(table)
-        stored = self._write(rows, table.stored_columns, self._own_folder(folders, _ADDED))
-        folders.added.append(self._number)
-        return stored
+        change, folder = self._own_change(table), self._new_folder(table, "added")
+        numbered = rows.withColumn("load", F.lit(self._number))
+        stored = self._write(table, numbered, _added_columns(table), folder)
+        change.added = folder
+        return stored.drop("load")
 
     def retire(self, table: Table, keys: DataFrame) -> DataFrame:
         """Remove the rows that earlier loads stored under these keys."""
-        folders = self._folders(table)
-        stored = self._write(keys, _key_columns(table), self._own_folder(folders, _RETIRED))
-        folders.retired.append(self._number)
-        return stored
+        change, folder = self._own_change(table), self._new_folder(table, "retired")
+        numbered = keys.withColumn("retired_by", F.lit(self._number))
+        stored = self._write(table, numbered, _retired_columns(table), folder)
+        change.retired = folder
+        return stored.drop("retired_by")
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         """Add ``rows`` in the place of everything stored under ``keys``, if there are any."""
         if keys is None:
             return self.append(table, rows)
+        self._own_change(table)
         stored, _ = run_together(
             self.spark, lambda: self.append(table, rows), lambda: self.retire(table, keys)
         )
@@ -166,38 +224,79 @@ class Load(Snapshot):
 
     def commit(self) -> None:
         """Publish the writes. Fails if another load has committed since this one began."""
+        run_together(self.spark, *(partial(self._fold, table) for table in self._changed))
+        for name, folders in self._tables.items():
+            if folders.attempt == self._attempt:
+                self._require_own_files(name)
         tables = {name: asdict(folders) for name, folders in self._tables.items()}
-        filesystem.create_text(
-            self.spark,
-            self._path("_commits", f"{self._number:012d}.json"),
-            json.dumps({"load": self._number, "tables": tables}, sort_keys=True),
-        )
-
-    def _own_folder(self, folders: _Folders, kind: str) -> str:
-        return filesystem.join(folders.base, kind, f"load={self._number}")
-
-    def _start_over(self, table: Table, rows: DataFrame, folders: _Folders) -> DataFrame:
-        stored = self._write(rows, table.stored_columns, folders.base)
-        # A second rewrite in this load would overwrite the copy that readers still use.
-        self._written.update(_copies(table))
-        self._tables[table.name] = folders
-        return stored
-
-    def _write(self, rows: DataFrame, columns: Mapping[str, str], folder: str) -> DataFrame:
-        if folder in self._written:
+        commit = json.dumps({"load": self._number, "folders": tables}, sort_keys=True)
+        filesystem.create_text(self.spark, self._commit_path(), commit)
+
+    def _fold(self, table: Table) -> None:
+        """Merge a table's newest changes, as a carry ripples through the digits of a counter."""
+        changes = self._folders(table).changes
+        sizes = [change.loads for change in changes]
+        while sizes and sizes[-_FOLD:] == [sizes[-1]] * _FOLD:
+            sizes[-_FOLD:] = [sizes[-1] * _FOLD]
+        if len(sizes) == len(changes):
+            return
+        newest, folded = changes[len(sizes) - 1 :], _Change(self._number, sizes[-1])
+        folded.added = self._new_folder(table, "folded-added")
+        rows = self._unretired(table, self._added(table, newest), newest, F.lit(True))
+        self._write(table, rows.hint("rebalance"), _added_columns(table), folded.added)
+        if any(change.retired for change in newest):
+            folded.retired = self._new_folder(table, "folded-retired")
+            latest = F.max("retired_by").alias("retired_by")
+            keys = self._retired(table, newest).groupBy(*table.key).agg(latest)
+            self._write(table, keys, _retired_columns(table), folded.retired)
+        changes[len(sizes) - 1 :] = [folded]
+
+    def _commit_path(self) -> str:
+        return self._path("_commits", f"{self._number:012d}.json")
+
+    def _own_change(self, table: Table) -> _Change:
+        changes = self._folders(table).changes
+        if not changes or changes[-1].load != self._number:
+            changes.append(_Change(self._number))
+        self._changed.add(table)
+        return changes[-1]
+
+    def _new_folder(self, table: Table, kind: str) -> str:
+        folder = filesystem.join(table.name, "_loads", f"{self._attempt}-{kind}")
+        if self._path(folder) in self.made:
             raise ValueError(f"this load has already written {folder}")
-        self._written.add(folder)
-        typed = (f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-        rows.selectExpr(*typed).write.parquet(self._path(folder), mode="overwrite")
-        return self._scan(columns, self._path(folder))
+        self.made.add(self._path(folder))
+        return folder
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        columns: Mapping[str, str],
+        folder: str,
+        mode: str = "error",
+    ) -> DataFrame:
+        casts = (f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+        typed = rows.selectExpr(*casts)
+        writer = typed.write
+        if table.is_sorted:
+            writer = typed.orderBy(*table.key).write.options(**SMALL_PAGES)
+        writer.parquet(self._path(folder), mode=mode)
+        return self._scan(columns, folder)
 
 
 class Warehouse:
     """The tables stored at one location, which is any path or URI that Spark can write."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, kept_loads: int = 8) -> None:
+        """Folders that this object wrote are removed ``kept_loads`` loads after their last use.
+
+        A reader that is older than that fails. What other runs wrote stays until a rebuild.
+        """
         self.spark = spark
         self.location = str(location)
+        self._kept_loads = kept_loads
+        self._idle_loads: dict[str, int] = {}
 
     def path(self, *names: str) -> str:
         """A path inside the warehouse, for exports and stream checkpoints."""
@@ -233,6 +332,7 @@ class Warehouse:
             load = Load(self.spark, self.location)
         yield load
         load.commit()
+        self._remove_idle_folders(load)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Overwrite a table with rows that do not come from it, and return them as stored."""
@@ -253,12 +353,20 @@ class Warehouse:
             with self.load() as load:
                 load.rewrite(table, load.read(table, internal=True))
 
+    def _remove_idle_folders(self, load: Load) -> None:
+        in_use = load.paths()
+        for path in (*self._idle_loads, *load.made):
+            self._idle_loads[path] = 0 if path in in_use else self._idle_loads.get(path, 0) + 1
+            if self._idle_loads[path] > self._kept_loads:
+                filesystem.remove(self.spark, path)
+                del self._idle_loads[path]
+
 
-def _copies(table: Table) -> list[str]:
-    return [filesystem.join(table.name, _REWRITTEN, copy) for copy in ("0", "1")]
+def _added_columns(table: Table) -> dict[str, str]:
+    return {**table.stored_columns, "load": "int"}
 
 
-def _key_columns(table: Table) -> dict[str, str]:
+def _retired_columns(table: Table) -> dict[str, str]:
     if not table.key:
         raise ValueError(f"{table.name} has no key to replace rows by")
-    return {name: table.stored_columns[name] for name in table.key}
+    return {**{name: table.stored_columns[name] for name in table.key}, "retired_by": "int"}

@@ -38,6 +38,7 @@ LAST_CLASS = Table(
         "classification": "string",
     },
     key=("recall_number",),
+    is_sorted=True,
 )
 
 
@@ -71,11 +72,8 @@ def raise_alerts(warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_R
         .withColumn("version", version)
     )
     with warehouse.load() as load:
-        held = (
-            load.read(LAST_CLASS)
-            .join(numbered.select("recall_number").distinct(), "recall_number", "left_semi")
-            .select("recall_number", version.alias("version"))
-        )
+        held = load.lookup(LAST_CLASS, numbered.select("recall_number"))
+        held = held.select("recall_number", version.alias("version"))
         compared = with_earlier_max(
             messages, "recall_number", "feed_seq", "version", "previous", held
         )

@@ -38,6 +38,7 @@ COUNTED_VERSIONS = Table(
         "listed_states": "array<string>",
     },
     key=("recall_number",),
+    is_sorted=True,
 )
 
 
@@ -78,11 +79,8 @@ def count_versions(
     )
     newest = last_per_key(versions, COUNTED_VERSIONS.key, ["version_at", "ingest_seq"])
     with warehouse.load() as load:
-        held = (
-            load.read(COUNTED_VERSIONS)
-            .join(numbered.select("recall_number").distinct(), "recall_number", "left_semi")
-            .selectExpr("recall_number", "struct(*) AS held")
-        )
+        held = load.lookup(COUNTED_VERSIONS, numbered.select("recall_number"))
+        held = held.selectExpr("recall_number", "struct(*) AS held")
         winners = checkpoint(
             newest.join(held, "recall_number", "left").where(
                 "held IS NULL OR (version_at, ingest_seq) > (held.version_at, held.ingest_seq)"

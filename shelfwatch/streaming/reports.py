@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.plans.incremental import merge_reports
 from shelfwatch.rules import DEFAULT_RULES, Rules
-from shelfwatch.schemas import SILVER_RECALL, Table
+from shelfwatch.schemas import FIRM_TALLIES, RECALL_ARRIVALS, SILVER_FIRM, SILVER_RECALL, Table
 from shelfwatch.storage.warehouse import TableNotBuiltError, Warehouse
 from shelfwatch.streaming.sinks import start_merging
 
@@ -31,7 +31,8 @@ def start_report_merge(
     """
     held = warehouse.snapshot()
     if not held.has(SILVER_RECALL):
-        warehouse.create_missing(SILVER_RECALL, *tables)
+        tallies = [FIRM_TALLIES] if SILVER_FIRM in tables else []
+        warehouse.create_missing(SILVER_RECALL, RECALL_ARRIVALS, *tallies, *tables)
     elif missing := [table.name for table in tables if not held.has(table)]:
         raise TableNotBuiltError(f"rebuild with {', '.join(missing)} to include the stored recalls")
     # A rebuild discards what was merged, so a stream then starts over under a new checkpoint.

@@ -39,6 +39,12 @@ BAD_DATES = [
 QUANTITIES = [None, "", "1,200.5 lbs", "24/12 oz, 500 cases", "about 007", "unknown", "3,,4,"]
 PRODUCTS = [None, "", "--", "Oat Bar, 2 oz", "OAT-BAR 2 OZ", 'say "hi"\n\\n\t', '{"state": "XX"}']
 
+# Landing files that share a base name, lie in subfolders or have names that Spark hides.
+UNTIDY_NAMES = (
+    "day=1/a.json", "day=2/a.json", "2025/c.json", "_b.json", ".d.json", "_late/~/e.json",
+    "_day=3/a.json",
+)
+
 
 def tables(seed=7):
     rng = random.Random(seed)

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -44,6 +45,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "ware house")
 
 
+@pytest.fixture
+def untidy_folder(tmp_path):
+    """Made-up landing files that name themselves, beside strays of which one is too big to read."""
+    folder = tmp_path / "landing [new] 100%"
+    for name in awkward.UNTIDY_NAMES:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(json.dumps([{"city": name}]))
+    for name in ("old.bak", "_SUCCESS", "2025/none.csv"):
+        (folder / name).touch()
+    os.truncate(folder / "old.bak", 2**31 + 1)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

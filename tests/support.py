@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -131,6 +132,29 @@ def stopped_at(write, table):
         yield
 
 
+@contextmanager
+def stages_run(spark):
+    """Collect the status of each stage that the block runs into the list that this yields."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
+def most_rows_shuffled_to_a_task(spark, stages):
+    """The greatest number of shuffled rows that any task of these stages read."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    lists = [store.taskList(stage.stageId(), stage.attemptId(), 10_000) for stage in stages]
+    tasks = (tasks.apply(number) for tasks in lists for number in range(tasks.size()))
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
+
+
 def _sort_key(values):
     return [
         (value is not None, round(value, 6) if isinstance(value, (int, float)) else str(value))

@@ -14,12 +14,13 @@ from shelfwatch import (
     query,
     rebuild,
     rebuild_from_bronze,
+    run_json_lines,
     run_landing,
     run_parquet,
 )
 from shelfwatch.layers import bronze, versions
 from shelfwatch.operators.joins import stack
-from shelfwatch.plans import backfill, current_state, exports
+from shelfwatch.plans import backfill, current_state, exports, pulls
 from shelfwatch.plans.rebuild import DuplicateKeyError
 from shelfwatch.plans.reconcile import reconcile
 from shelfwatch.queries.inputs import Inputs
@@ -30,15 +31,25 @@ from shelfwatch.schemas import (
     FIRM_WATCHLIST,
     GOLD_TABLES,
     HAZARD_MONTH,
+    RECALL_ARRIVALS,
     SILVER_RECALL,
     SILVER_TABLES,
     WAREHOUSE_TABLES,
 )
-from shelfwatch.sources import csv_reports
+from shelfwatch.sources import csv_reports, json_lines
 from shelfwatch.sources.landing import UNREADABLE_FILES
-from tests.support import assert_same_rows, assert_same_tables, dicts, stated, stopped_at, tuples
+from shelfwatch.sources.tables import API_PAGES
+from tests.support import (
+    assert_same_rows,
+    assert_same_tables,
+    dicts,
+    stages_run,
+    stated,
+    stopped_at,
+    tuples,
+)
 
-ALL_TABLES = (*WAREHOUSE_TABLES, FIRM_WATCHLIST)
+ALL_TABLES = (*WAREHOUSE_TABLES, FIRM_WATCHLIST, RECALL_ARRIVALS)
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +148,10 @@ def test_sql_sees_exactly_the_published_columns_and_keeps_its_order(built):
         "INSERT INTO dim_state VALUES ('ZZ', 1)",
         "WITH s AS (SELECT 'ZZ', 1) INSERT OVERWRITE dim_state SELECT * FROM s",
         "FROM dim_state INSERT INTO dim_state SELECT *",
+        "/* /* */ DESCRIBE */ DROP VIEW dim_state",
+        "-- continued \\\nSHOW\nDROP VIEW dim_state",
+        "SELECT 1; DROP VIEW dim_state",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW dim_state'",
     ],
 )
 def test_sql_cannot_write(built, statement):
@@ -144,6 +159,62 @@ def test_sql_cannot_write(built, statement):
         query(built, statement)
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT count(*) FROM silver_recall; -- done",
+        "DESCRIBE silver_recall",
+        "/* why so slow? */ explain formatted SELECT * FROM silver_recall",
+        "SHOW COLUMNS FROM dim_state",
+        "TABLE dim_state",
+    ],
+)
+def test_sql_takes_any_read_only_statement(built, statement):
+    assert query(built, statement).collect()
+
+
+def test_input_that_cannot_work_leaves_the_old_warehouse_readable(spark, inputs, built, tmp_path):
+    with pytest.raises(DuplicateKeyError):
+        rebuild(built, inputs.reports(), inputs.populations().union(inputs.populations()))
+    with pytest.raises(ValueError, match="order of arrival"):
+        run_parquet(built, f"{inputs.folder}/nested_reports.parquet")
+    clashing = spark.sql("SELECT 1 AS ingest_seq, struct('a' AS city) AS firm, 'b' AS city")
+    clashing.write.parquet(str(tmp_path / "clashing"))
+    with pytest.raises(ValueError, match="would both become"):
+        run_parquet(built, tmp_path / "clashing")
+    assert not any(built.read(table).isEmpty() for table in WAREHOUSE_TABLES)
+
+
+def test_a_run_over_a_raw_save_gives_the_same_tables(inputs, built, warehouse, tmp_path):
+    json_lines.save_reports(inputs.reports().repartition(3), tmp_path / "save")
+    run_json_lines(warehouse, tmp_path / "save", inputs.populations())
+    assert_same_tables(warehouse, built, WAREHOUSE_TABLES)
+
+
+def test_the_command_line_runs_saved_pulls(spark, sample_tables, warehouse, tmp_path, capsys):
+    saved = pulls.load_pulls(Inputs(spark, sample_tables).read(API_PAGES), tmp_path / "save")
+    cli.main(["run", warehouse.location, "--json-lines", str(tmp_path / "save")])
+    summary = json.loads(capsys.readouterr().out)
+    numbers = pulls.saved_pulls(spark, tmp_path / "save").select("recall_number")
+    assert summary["bronze_rows"] == sum(row.saved_records for row in saved.collect())
+    assert summary["silver_recalls"] == numbers.distinct().count() > 100
+
+
+def test_a_small_merge_reads_a_small_share_of_the_history(spark, warehouse, tmp_path):
+    made_up = spark.range(400_010).selectExpr(
+        "id AS ingest_seq",
+        "concat('F-', id * 7919 % 400005) AS recall_number",
+        "concat('Firm ', id % 40000 * 7919 % 40000) AS recalling_firm",
+        "concat(2012 + id % 13, '0101') AS recall_initiation_date",
+    )
+    made_up.where("ingest_seq >= 400000").write.parquet(str(tmp_path / "batch"))
+    rebuild(warehouse, made_up.where("ingest_seq < 400000"))
+    with stages_run(spark) as stages:
+        merge_reports(warehouse, spark.read.parquet(str(tmp_path / "batch")))
+    assert sum(stage.inputRecords() for stage in stages) < 0.05 * 400_000
+    assert warehouse.read(SILVER_RECALL).count() == 400_005
+
+
 def test_reconciliation_reports_an_imbalance(inputs, built):
     checks = reconcile(built, inputs.reports().where("ingest_seq < 4611686018427387904"))
     assert tuples(checks.where("NOT balanced")) == [("raw_to_bronze", 900, 901, False)]

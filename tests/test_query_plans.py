@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from shelfwatch.analytics import audits, incidents
 from shelfwatch.layers import silver
+from shelfwatch.plans import pulls
 from shelfwatch.queries.inputs import Inputs
-from tests.support import QUERIES, configured
+from shelfwatch.schemas import REPORT_FIELDS
+from shelfwatch.sources import api, landing
+from tests.support import QUERIES, configured, most_rows_shuffled_to_a_task, stages_run
 
 # The JVM does not compile a longer method, and interprets it several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -51,8 +55,9 @@ def test_the_state_mart_reads_six_fields_and_joins_only_populations(spark, sampl
     assert [name for name in operators(text) if "Join" in name] == ["BroadcastHashJoin"]
 
 
-def test_repeats_are_reduced_before_the_shuffle(spark, sample_tables, plan):
-    found = operators(plan(Inputs(spark, sample_tables).recalls("firm_key")))
+@pytest.mark.parametrize("tables", ["sample_tables", "large_tables"])
+def test_repeats_are_reduced_before_the_shuffle(spark, request, plan, tables):
+    found = operators(plan(Inputs(spark, request.getfixturevalue(tables)).recalls("firm_key")))
     assert found.count("Exchange") == 1
     assert found[found.index("Exchange") - 1] == "SortAggregate"
 
@@ -69,3 +74,73 @@ def test_queries_with_several_branches_clean_the_reports_once(spark, sample_tabl
     text = plan(QUERIES[name](spark, sample_tables))
     assert len(re.findall(r"Location: .*recall_reports", text)) == 1
     assert not re.search("Cartesian|NestedLoop|Python", text)
+
+
+def compute(*results):
+    for rows in results:
+        rows.write.format("noop").mode("overwrite").save()
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(
+    "scan", [landing.scan, landing.scan_in_arrival_order, audits.landing_audit, api.scan]
+)
+def test_documents_are_parsed_once_and_never_shuffled(spark, scan):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    # Made-up documents of 64 kB each, of which only a few bytes are records. Half are cut off.
+    padding = "array_join(transform(sequence(1, 2000), n -> md5(concat(id, '/', n))), '')"
+    body = f"""concat('{{"results": [{{}}], "meta": "', {padding}, if(id % 2 = 0, '"}}', ''))"""
+    documents = spark.range(20).selectExpr(
+        "id AS page_id",
+        "concat(id, '.json') AS file_name",
+        "localtimestamp() AS landed_at",
+        f"{body} AS {'body' if scan is api.scan else 'content'}",
+    )
+    with stages_run(spark) as stages:
+        compute(*scan(documents.mapInArrow(counted, documents.schema)))
+    assert reads.value == 20
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 32_000
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("job", ["defects", "conflicts", "refiled", "citations", "pulls"])
+def test_joins_split_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, job):
+    rows = spark.range(60_000, numPartitions=12).selectExpr(
+        "id AS ingest_seq",
+        "if(id % 3 = 0, 0, id) AS key",
+        "concat('F-', 10000 + key, '-20') AS hot_number",
+        "concat('F-', 10000 + id, '-20') AS own_number",
+    )
+    fields = (f"hot_number AS {name}" for name in REPORT_FIELDS)
+    reports = rows.selectExpr("ingest_seq", *fields)
+    recalls = rows.selectExpr(
+        *("ingest_seq", "false AS from_feed", "own_number AS recall_number", "'elm' AS firm_key"),
+        *("DATE '2020-01-01' AS initiated_on", "hot_number AS product_description"),
+        "hot_number AS reason_for_recall",
+    )
+    pages = rows.selectExpr(
+        "key AS pull_id", "0 AS page_skip", "ingest_seq AS page_id", "'{}' AS body"
+    )
+    jobs = {
+        "defects": lambda: audits.defective_reports(reports),
+        "conflicts": lambda: audits.duplicate_conflicts(reports),
+        "refiled": lambda: incidents.refiled(recalls),
+        "citations": lambda: incidents.citations(recalls),
+        "pulls": lambda: pulls.load_pulls(pages, tmp_path),
+    }
+    # Spark's sizes for telling skew, scaled down as the data is.
+    small = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, small), stages_run(spark) as stages:
+        compute(jobs[job]())
+    assert most_rows_shuffled_to_a_task(spark, stages) < 12_000

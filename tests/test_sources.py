@@ -12,7 +12,7 @@ from shelfwatch.layers import bronze
 from shelfwatch.plans import pulls
 from shelfwatch.queries.ingestion import bronze_capture
 from shelfwatch.schemas import REPORT_FIELDS
-from shelfwatch.sources import api, csv_reports, json_lines, landing, shaping
+from shelfwatch.sources import api, csv_reports, folders, json_lines, landing, shaping
 from shelfwatch.sources.tables import API_PAGES, LANDING_FILES
 from tests import awkward
 from tests.support import assert_same_rows, configured, dicts, frame, reports, stated, tuples
@@ -54,12 +54,12 @@ def test_reports_survive_every_landing_layout(spark):
         for name in contents
         for number, r in enumerate(records, start=1)
     ]
-    assert_same_rows(landing.scan(files(spark, contents)), expected)
+    assert_same_rows(landing.scan(files(spark, contents))[0], expected)
 
 
 def test_csv_with_blank_lines_short_rows_and_its_own_header(spark):
     content = '\nclerk,firm.address.state,recall_number\n\nx,N/A,007\n,,\nx,""\nx'
-    scanned = landing.scan(files(spark, {"a.csv": content, "b.csv": "recall_number\r\n"}))
+    scanned, _ = landing.scan(files(spark, {"a.csv": content, "b.csv": "recall_number\r\n"}))
     assert tuples(scanned, "record_no", "state", "recall_number") == [
         (1, "N/A", "007"), (2, None, None), (3, None, None), (4, None, None),
     ]
@@ -70,10 +70,10 @@ def test_each_landing_file_gets_an_outcome(spark):
     damaged = [whole[:-1], whole + "]", whole + whole, "null", " ", "[NaN]", "[" * 100_000]
     contents = {f"bad{number}.json": content for number, content in enumerate(damaged)}
     others = {"a.JSON": whole, "b.tmp": "", "c.csv": "", "d.json": '{"meta": {}}', "e.json": whole}
-    table = files(spark, contents | others)
+    audit, unreadable = landing_audit(files(spark, contents | others))
 
     blank = sorted(set(REPORT_FIELDS) - {"recall_number", "recall_initiation_date", "city"})
-    assert tuples(landing_audit(table)) == [
+    assert tuples(audit) == [
         ("a.JSON", "ignored", 0, 0, 0, []),
         ("b.tmp", "ignored", 0, 0, 0, []),
         *((name, "unreadable", 0, 0, 0, []) for name in contents),
@@ -81,7 +81,7 @@ def test_each_landing_file_gets_an_outcome(spark):
         ("d.json", "read", 0, 0, 0, []),
         ("e.json", "read", 2, 1, 1, blank),
     ]
-    assert dict(tuples(landing.unreadable(table), "file_name", "content")) == contents
+    assert dict(tuples(unreadable, "file_name", "content")) == contents
 
 
 def test_arrival_order_is_json_first_then_name_then_position(spark):
@@ -99,12 +99,25 @@ def test_arrival_order_is_json_first_then_name_then_position(spark):
 def test_a_folder_or_one_file_can_be_read(spark, tmp_path):
     (tmp_path / "a b%20é.json").write_text('[{"city": "Montréal"}]', encoding="utf-8")
     (tmp_path / "b.csv").write_bytes(b"city\nbad \xff byte\n")
-    assert tuples(landing.scan(landing.read_folder(spark, tmp_path)), "file_name", "city") == [
+    scanned, _ = landing.scan(folders.read_folder(spark, tmp_path))
+    assert tuples(scanned, "file_name", "city") == [
         ("a b%20é.json", "Montréal"), ("b.csv", "bad \N{REPLACEMENT CHARACTER} byte"),
     ]
-    assert landing.scan(landing.read_folder(spark, tmp_path / "b.csv")).count() == 1
+    assert landing.scan(folders.read_folder(spark, tmp_path / "b.csv"))[0].count() == 1
     with pytest.raises(FileNotFoundError):
-        landing.read_folder(spark, tmp_path / "absent")
+        folders.read_folder(spark, tmp_path / "absent")
+
+
+def test_every_file_of_an_untidy_folder_is_read_or_listed_once(spark, untidy_folder):
+    ordered, unreadable = landing.scan_in_arrival_order(folders.read_folder(spark, untidy_folder))
+    places = dict(tuples(ordered, "ingest_seq", "city"))
+    assert list(places.values()) == sorted(awkward.UNTIDY_NAMES) and unreadable.isEmpty()
+    audit, _ = landing_audit(folders.inventory(spark, untidy_folder))
+    outcomes = [(name, "read") for name in awkward.UNTIDY_NAMES]
+    outcomes += [("old.bak", "ignored"), ("_SUCCESS", "ignored"), ("2025/none.csv", "empty")]
+    assert tuples(audit, "file_name", "outcome") == sorted(outcomes)
+    explicit = folders.read_folder(spark, untidy_folder / "_b.json")
+    assert tuples(explicit, "file_name") == [("_b.json",)]
 
 
 def test_broken_pages_are_named_and_the_rest_are_read(spark):
@@ -116,14 +129,15 @@ def test_broken_pages_are_named_and_the_rest_are_read(spark):
         None,
     ]
     pages = frame(spark, API_PAGES, [{"page_id": n, "body": body} for n, body in enumerate(bodies)])
-    assert tuples(api.scan(pages), "city", "event_id") == [("half ?", "1234567890" * 3)]
-    assert tuples(api.broken(pages)) == [(2,), (3,), (4,)]
+    scanned, broken = api.scan(pages)
+    assert tuples(scanned, "city", "event_id") == [("half ?", "1234567890" * 3)]
+    assert tuples(broken) == [(2,), (3,), (4,)]
 
 
 def test_records_are_flattened_however_deep_they_nest(spark):
     body = '{"results": [' + '{"a": ' * 600 + '{"city": "deep"}' + "}" * 600 + "]}"
     pages = frame(spark, API_PAGES, [{"page_id": 1, "body": body}])
-    assert tuples(api.scan(pages), "city") == [("deep",)]
+    assert tuples(api.scan(pages)[0], "city") == [("deep",)]
 
 
 def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
@@ -152,8 +166,9 @@ def test_only_accepted_pulls_are_saved_and_only_once(spark, tmp_path):
         ]
     saved = tuples(pulls.saved_pulls(spark, tmp_path), "page_skip", "record_no", "recall_number")
     assert saved == [(0, 1, "A"), (0, 2, "A"), (1, 1, None)]
-    replayed = tuples(pulls.pulled_reports(spark, tmp_path), "ingest_seq", "recall_number")
-    assert replayed == [(1, "A"), (2, "A"), (3, None)]
+    replayed = json_lines.scan_in_arrival_order(spark, tmp_path)
+    in_order = dict(tuples(replayed, "ingest_seq", "recall_number"))
+    assert list(in_order.values()) == ["A", "A", None]
     text = "".join(part.read_text() for part in tmp_path.glob("*/*.json"))
     assert text.count('"extra":null') == 3
 
@@ -193,6 +208,13 @@ def test_json_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     assert list(in_order.values()) == [str(number) for number in range(3000)]
 
 
+@pytest.mark.parametrize("second_line", ['{"city": "no order"}', '{"ingest_seq": 2, "city": "cut'])
+def test_json_lines_without_a_common_order_or_with_damage_are_refused(spark, tmp_path, second_line):
+    (tmp_path / "a.jsonl").write_text('{"ingest_seq": 1}\n' + second_line)
+    with pytest.raises(Exception, match="mixes plain and raw|MALFORMED_RECORD"):
+        json_lines.scan_in_arrival_order(spark, tmp_path)
+
+
 def test_csv_reports_read_back_exactly_in_spark_and_elsewhere(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate(HARD_TEXTS)]
     columns = {"first": "string", "n": "int", "last": "string"}

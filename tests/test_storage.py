@@ -1,13 +1,14 @@
 """Loads are all-or-nothing, and intermediate results go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shelfwatch.schemas import Table
 from shelfwatch.storage import scratch
-from shelfwatch.storage.warehouse import TableNotBuiltError
-from tests.support import tuples
+from shelfwatch.storage.warehouse import StaleSnapshotError, TableNotBuiltError, Warehouse
+from tests.support import stages_run, tuples
 
 NOTES = Table("notes", {"k": "string", "v": "int"}, key=("k",), internal={"seen": "boolean"})
 OTHER = Table("other", NOTES.columns)
@@ -74,6 +75,68 @@ def test_the_second_of_two_overlapping_loads_fails(filled, rows):
         filled.replace(OTHER, rows("('x', 1)"))
 
 
+@pytest.mark.parametrize("write", ["append", "rewrite"])
+def test_a_refused_load_cannot_alter_committed_rows(filled, rows, write):
+    with pytest.raises(FileExistsError), filled.load() as refused:
+        with filled.load() as committed:
+            getattr(committed, write)(NOTES, rows("('committed', 5)"))
+        getattr(refused, write)(NOTES, rows("('refused', 6)"))
+    assert tuples(filled.read(NOTES).where("v > 4")) == [("committed", 5)]
+
+
+def test_a_refused_build_cannot_alter_committed_rows(filled, rows):
+    with pytest.raises(FileExistsError), filled.load() as refused:
+        filled.replace(OTHER, rows("('committed', 5)"))
+        refused.create(OTHER, rows("('refused', 6)"))
+    assert tuples(filled.read(OTHER)) == [("committed", 5)]
+
+
+def test_an_old_snapshot_returns_its_own_rows_or_raises(filled, rows):
+    snapshots = []
+    for value in range(3):
+        with filled.load() as load:
+            load.rewrite(NOTES, rows(f"('a', {value})"))
+        snapshots.append(filled.snapshot())
+    assert [snapshot.read(NOTES).first().v for snapshot in snapshots] == [0, 1, 2]
+    for value in range(2):
+        snapshot = filled.snapshot()
+        filled.replace(NOTES, rows(f"('b', {value})"))
+        with pytest.raises(StaleSnapshotError):
+            snapshot.read(NOTES)
+
+
+def test_many_loads_leave_few_folders_and_remove_only_their_own(spark, filled, rows):
+    with filled.load() as load:
+        load.append(NOTES, rows("('earlier run', 0)"))
+    loads = Path(filled.path(NOTES.name, "_loads"))
+    [earlier] = loads.iterdir()
+    expected = {"earlier run": 0}
+    warehouse = Warehouse(spark, filled.location, kept_loads=1)
+    for value in range(20):
+        key = ("a", "b", None, f"new {value}")[value % 4]
+        expected[key] = value
+        with warehouse.load() as load:
+            row = rows(f"({key!r}, {value})" if key else f"(NULL, {value})")
+            load.upsert(NOTES, row, row)
+        assert len(warehouse.snapshot().paths()) <= 13
+    assert dict(tuples(warehouse.read(NOTES))) == expected
+    assert warehouse.read(NOTES).count() == len(expected)
+    assert earlier.exists() and len(list(loads.iterdir())) <= 8
+
+
+@pytest.mark.parametrize("count, most_read", [(0, 0), (12, 10_000), (3000, 10_000)])
+def test_a_lookup_in_a_sorted_table_reads_little_of_it(spark, warehouse, count, most_read):
+    table = Table("sorted", NOTES.columns, key=("k",), is_sorted=True)
+    stored = spark.range(100_000).selectExpr("'it\\'s ' || nullif(id + 100000, 100000) k", "id v")
+    warehouse.replace(table, stored.repartition(8))
+    wanted = range(0, 96_000, 8000) if count == 12 else range(count)
+    keys = [(f"it's {number + 100_000}" if number else None,) for number in wanted]
+    with stages_run(spark) as stages:
+        found = tuples(warehouse.snapshot().lookup(table, spark.createDataFrame(keys, "k string")))
+    assert [value for _, value in found] == list(wanted)
+    assert sum(stage.inputRecords() for stage in stages) <= most_read
+
+
 def test_a_load_cannot_overwrite_its_own_rows(filled, rows):
     with pytest.raises(ValueError, match="already written"), filled.load() as load:
         load.append(NOTES, rows("('c', 5)"))

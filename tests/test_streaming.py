@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -16,11 +17,12 @@ from shelfwatch.schemas import (
     SILVER_FIRM,
     SILVER_RECALL,
 )
-from shelfwatch.sources.landing import stream_folder
+from shelfwatch.sources.folders import stream_folder
 from shelfwatch.storage.warehouse import Load, TableNotBuiltError
 from shelfwatch.streaming import alerts, landing, monitors, open_recalls
 from shelfwatch.streaming.replay import replay
 from shelfwatch.streaming.reports import start_report_merge
+from tests import awkward
 from tests.support import assert_same_rows, reports, stated, tuples
 
 
@@ -82,6 +84,19 @@ def test_alerts_are_raised_exactly_once(inputs, warehouse):
     assert_same_rows(warehouse.read(alerts.CLASS_I_ALERTS), expected)
 
 
+def test_alerts_over_twenty_batches_read_few_folders(inputs, warehouse):
+    folders = []
+
+    def start(stream):
+        folders.append(len(warehouse.snapshot().paths()))
+        return alerts.start_class_i_alerts(stream, warehouse)
+
+    replay(inputs.feed(), "feed_seq", start, batches=20)
+    assert max(folders) <= 20
+    expected = stated(inputs.folder, "stream_class_i_alerts")
+    assert_same_rows(warehouse.read(alerts.CLASS_I_ALERTS), expected)
+
+
 def test_open_recalls_do_not_depend_on_the_order_of_messages(inputs, warehouse):
     populations = inputs.populations()
     start = with_stops(
@@ -115,12 +130,13 @@ def test_each_file_in_a_landing_folder_is_taken_up_once(spark, warehouse, tmp_pa
     folder.mkdir()
     (folder / "a.json").write_text('[{"recall_number": 7, "x": {"extra": null, "_score": 1}}]')
     (folder / "cut.json").write_text("[{")
-    landing.start_landing_bronze(stream_folder(spark, folder, 1), warehouse).awaitTermination()
+    files = partial(stream_folder, spark, folder, tmp_path / "copies")
+    landing.start_landing_bronze(files(files_per_batch=1), warehouse).awaitTermination()
 
     (folder / "stray.tmp").write_text("recall_number\n8\n")
     (folder / "old.csv").write_text("clerk,recall_number\nx,7\n")
     os.utime(folder / "old.csv", (1e9, 1e9))
-    running = landing.start_landing_bronze(stream_folder(spark, folder), warehouse, "1 second")
+    running = landing.start_landing_bronze(files(), warehouse, "1 second")
     running.processAllAvailable()
     running.stop()
 
@@ -130,3 +146,12 @@ def test_each_file_in_a_landing_folder_is_taken_up_once(spark, warehouse, tmp_pa
         ("old.csv", 1, "7", {"clerk": "x", "recall_number": "7"}),
     ]
     assert tuples(landing.unreadable_files(warehouse)) == [("cut.json",)]
+
+
+def test_every_record_of_an_untidy_folder_is_taken_up_once(spark, warehouse, untidy_folder):
+    for name in ("_first.json", "2025/_second.json"):
+        (untidy_folder / name).write_text("[{}]")
+        files = stream_folder(spark, untidy_folder, warehouse.path("hidden_files"))
+        landing.start_landing_bronze(files, warehouse).awaitTermination()
+    names = [name for (name,) in tuples(landing.landed_records(warehouse), "file_name")]
+    assert names == sorted((*awkward.UNTIDY_NAMES, "_first.json", "2025/_second.json"))
