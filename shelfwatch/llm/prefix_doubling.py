@@ -7,7 +7,8 @@ become unique is discarded, and the passes end when none is left or the prefix i
 Dementiev et al., "Better External Memory Suffix Array Construction" (2008).
 
 Ranks are stored in strips of about a million positions. A strip sends each of its distinct pairs
-to the sort once, so even the commonest string takes one row per strip there.
+to the sort once, so even the commonest string takes one row per strip there. It keeps back the
+pairs of windows whose anchor no other strip has, since the sort could not change their ranks.
 """
 
 from __future__ import annotations
@@ -22,22 +23,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwatch.llm.arrays import changes, merge_ranges, pair_codes, ranges, window_hashes
+from shelfwatch.llm.arrays import (
+    bounds_of,
+    changes,
+    merge_ranges,
+    pair_codes,
+    ranges,
+    window_hashes,
+)
 from shelfwatch.llm.batches import bounded_groups, byte_strings
+from shelfwatch.llm.repeat_regions import anchor_runs
 from shelfwatch.storage.scratch import stage
 
-# A position is a region's number times this, plus an offset in the region.
-MAX_REGION_BYTES = 2**20
-
 _STRIP_BYTES = 2**20
 _DISCARDED = -1
 # A new strip holds its regions' ``text``. From the first pass on it holds how far each position is
 # from its rank instead, in runs: that distance stays the same all along a copied passage.
+# The ``shared`` ranges are the windows that other strips may hold too.
 _STRIP = pa.schema(
     {
         "strip": pa.int64(),
-        "regions": pa.list_(pa.int64()),
+        "origins": pa.list_(pa.int64()),
         "sizes": pa.list_(pa.int64()),
+        "shared_starts": pa.list_(pa.int64()),
+        "shared_ends": pa.list_(pa.int64()),
         "text": pa.binary(),
         "distances": pa.list_(pa.int64()),
         "run_lengths": pa.list_(pa.int64()),
@@ -46,10 +55,11 @@ _STRIP = pa.schema(
 
 
 class _Pass(NamedTuple):
-    """Ranks of ``known`` bytes become ranks of ``known + offset`` bytes."""
+    """Ranks of ``known`` bytes become ranks of ``known + offset``, on the way to ``length``."""
 
     known: int
     offset: int
+    length: int
 
 
 class _Pairs(NamedTuple):
@@ -62,38 +72,64 @@ class _Pairs(NamedTuple):
 
 
 def repeated_ranges(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
-    """The ranges (``region``, ``start``, ``end``) covered by strings that also start earlier.
+    """The ranges of positions (``start``, ``end``) covered by strings that also start earlier.
 
-    ``regions`` has unique ``region`` numbers that give the order, ``bytes`` shorter than
-    ``MAX_REGION_BYTES`` and a ``route``; regions of one route are stored together. Strings have
-    ``length`` bytes. The first ranks are 64-bit hashes of ``seed_bytes`` bytes, which take no sort.
+    ``regions`` has ``bytes``, the ``position`` of the first, and a ``route``; regions of one route
+    are stored together. Strings have ``length`` bytes, and regions overlap by less than that. The
+    first ranks are 64-bit hashes of ``seed_bytes`` bytes, which take no sort.
     """
-    strips = stage(
-        regions.repartitionByRange("route", "region")
-        .sortWithinPartitions("route", "region")
-        .mapInArrow(_new_strips, from_arrow_schema(_STRIP)),
-        "strips",
-    )
+    strips = regions.orderBy("route", "position").mapInArrow(_new_strips, from_arrow_schema(_STRIP))
+    strips = stage(_with_shared_windows(stage(strips, "strips"), length), "strips")
     for step in _passes(min(seed_bytes, length), length):
         if strips.select("strip").isEmpty():
             break
         strips = stage(_doubled(strips, step), "ranks")
-    return strips.mapInArrow(partial(_later_strings, length), "region long, start long, end long")
+    return strips.mapInArrow(partial(_later_strings, length), "start long, end long")
 
 
 def _passes(known: int, length: int) -> Iterator[_Pass]:
     while 2 * known < length:
-        yield _Pass(known, known)
+        yield _Pass(known, known, length)
         known *= 2
-    yield _Pass(known, length - known)
+    yield _Pass(known, length - known, length)
+
+
+def _with_shared_windows(strips: DataFrame, length: int) -> DataFrame:
+    def runs(strip: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        data = np.frombuffer(strip["text"].as_buffer(), np.uint8)
+        bounds = bounds_of(_numbers(strip, "sizes"))
+        return anchor_runs(data, bounds[:-1], bounds[1:], length)
+
+    def distinct_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in _rows(batches):
+            anchors = np.unique(runs(strip)[0]).view(np.int64)
+            owner = pa.repeat(strip["strip"], len(anchors))
+            yield pa.record_batch({"anchor": anchors, "strip": owner})
+
+    def mark(stored: pa.Table, shared: pa.Table) -> pa.Table:
+        [strip] = _rows(stored.to_batches())
+        anchors, starts, ends = runs(strip)
+        is_shared = np.isin(anchors.view(np.int64), shared["anchor"].to_numpy())
+        starts, ends = merge_ranges(starts[is_shared], ends[is_shared])
+        marked = strip.as_py() | {"shared_starts": starts, "shared_ends": ends}
+        return pa.Table.from_pylist([marked], _STRIP)
+
+    shared = (
+        strips.mapInArrow(distinct_anchors, "anchor long, strip long")
+        .withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+        .where("n > 1")
+    )
+    both = strips.groupBy("strip").cogroup(shared.groupBy("strip"))
+    return both.applyInArrow(mark, strips.schema)
 
 
 def _doubled(strips: DataFrame, step: _Pass) -> DataFrame:
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pairs(strip, step).distinct for strip in _rows(batches))
+        return (_pairs_to_sort(strip, step) for strip in _rows(batches))
 
-    def rerank(strip: pa.Table, shared: pa.Table) -> pa.Table:
-        return _reranked(next(_rows(strip.to_batches())), step, shared)
+    def rerank(stored: pa.Table, shared: pa.Table) -> pa.Table:
+        [strip] = _rows(stored.to_batches())
+        return _reranked(strip, step, shared)
 
     same_pair = Window.partitionBy("left", "right")
     shared = (
@@ -110,12 +146,12 @@ def _new_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     regions = (
         region
         for batch in batches
-        for region in zip(batch["region"].to_pylist(), byte_strings(batch["bytes"]))
+        for region in zip(batch["position"].to_pylist(), byte_strings(batch["bytes"]))
     )
     for group in bounded_groups(regions, lambda region: len(region[1]), _STRIP_BYTES):
-        numbers, texts = zip(*sorted(group))
+        origins, texts = zip(*sorted(group))
         sizes = list(map(len, texts))
-        strip = {"strip": numbers[0], "regions": numbers, "sizes": sizes, "text": b"".join(texts)}
+        strip = {"strip": origins[0], "origins": origins, "sizes": sizes, "text": b"".join(texts)}
         yield pa.RecordBatch.from_pylist([strip], _STRIP)
 
 
@@ -128,7 +164,7 @@ def _numbers(strip: pa.StructScalar, name: str) -> np.ndarray:
 
 
 def _positions(strip: pa.StructScalar) -> np.ndarray:
-    return ranges(_numbers(strip, "regions") * MAX_REGION_BYTES, _numbers(strip, "sizes"))
+    return ranges(_numbers(strip, "origins"), _numbers(strip, "sizes"))
 
 
 def _distances(strip: pa.StructScalar) -> np.ndarray:
@@ -156,6 +192,16 @@ def _pairs(strip: pa.StructScalar, step: _Pass) -> _Pairs:
     return _Pairs(is_paired, positions[paired], codes, pa.record_batch(distinct))
 
 
+def _pairs_to_sort(strip: pa.StructScalar, step: _Pass) -> pa.RecordBatch:
+    """The strip's distinct pairs that occur in any of its shared windows."""
+    pairs = _pairs(strip, step)
+    slack = step.length - step.known - step.offset
+    starts, ends = _numbers(strip, "shared_starts"), _numbers(strip, "shared_ends") + slack
+    is_shared = np.zeros(len(pairs.is_paired), bool)
+    is_shared[ranges(starts, ends - starts)] = True
+    return pairs.distinct.filter(np.bincount(pairs.codes, is_shared[pairs.is_paired]) > 0)
+
+
 def _reranked(strip: pa.StructScalar, step: _Pass, shared: pa.Table) -> pa.Table:
     """The strip after a pass, given the ranks of the pairs that other strips have too."""
     pairs = _pairs(strip, step)
@@ -172,9 +218,8 @@ def _reranked(strip: pa.StructScalar, step: _Pass, shared: pa.Table) -> pa.Table
     )
     starts = np.flatnonzero(changes(distances))
     reranked = {
-        "strip": strip["strip"].as_py(),
-        "regions": _numbers(strip, "regions"),
-        "sizes": _numbers(strip, "sizes"),
+        **strip.as_py(),
+        "text": None,
         "distances": distances[starts],
         "run_lengths": np.diff(starts, append=len(distances)),
     }
@@ -185,5 +230,4 @@ def _later_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for strip in _rows(batches):
         later = _positions(strip)[_distances(strip) > 0]
         starts, ends = merge_ranges(later, later + length)
-        regions, offsets = np.divmod(starts, MAX_REGION_BYTES)
-        yield pa.record_batch({"region": regions, "start": offsets, "end": offsets + ends - starts})
+        yield pa.record_batch({"start": starts, "end": ends})

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.arrays import bounds_of, changes, merge_ranges, mix, window_hashes
+from shelfwatch.llm.arrays import bounds_of, changes, mix, window_hashes
 from shelfwatch.llm.batches import bounded_groups, byte_view
 
 # Long texts are handled in overlapping sections of this many windows.
 SECTION_WINDOWS = 2**16
 
+_ANCHORS_PER_REGION = 8
 _INDEX_MASK = np.uint64(2**24 - 1)
 
 
@@ -31,11 +32,11 @@ class _Section(NamedTuple):
     data: np.ndarray
 
 
-def candidate_regions(texts: DataFrame, length: int) -> DataFrame:
-    """Byte ranges that between them hold every repeated window of ``length`` bytes, each once.
+def candidate_sections(texts: DataFrame, length: int) -> DataFrame:
+    """The ranges of windows of ``length`` bytes that may repeat, by section of a text.
 
     ``texts`` has ``bytes`` and their hash, ``text_key``; copies of a text count as one. The result
-    has ``text_key``, ``start``, ``size`` and a ``route`` that similar regions tend to share.
+    has ``text_key``, a section's ``origin`` in the text, and the ``starts`` and ``ends`` in it.
     """
     anchors = texts.select("text_key", "bytes").mapInArrow(
         partial(_anchor_batches, length),
@@ -48,24 +49,67 @@ def candidate_regions(texts: DataFrame, length: int) -> DataFrame:
         anchors.withColumn("repeats", F.col("repeats") | is_shared)
         .where("repeats")
         .distinct()
-        .withColumn("section", F.floor(F.col("start") / SECTION_WINDOWS))
-        .withColumn("end", F.col("start") + F.col("windows") + (length - 1))
+        .withColumn("origin", F.col("start") - F.col("start") % SECTION_WINDOWS)
+        .withColumn("start", F.col("start") - F.col("origin"))
+        .withColumn("end", F.col("start") + F.col("windows"))
     )
-    in_order = Window.partitionBy("text_key", "section").orderBy("start")
+    in_order = Window.partitionBy("text_key", "origin").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("follows_gap", F.col("start") >= reached)
+        runs.withColumn("follows_gap", F.col("start") > reached)
         .withColumn("number", F.count_if("follows_gap").over(in_order))
-        .groupBy("text_key", "section", "number")
-        .agg(
-            F.min("start").alias("start"),
-            (F.max("end") - F.min("start")).alias("size"),
-            F.min("anchor").alias("route"),
-        )
-        .drop("section", "number")
+        .groupBy("text_key", "origin", "number")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range"))
+        .groupBy("text_key", "origin")
+        .agg(F.collect_list("range").alias("ranges"))
+        .selectExpr("text_key", "origin", "ranges.start AS starts", "ranges.end AS ends")
     )
 
 
+def cut_regions(sections: DataFrame, length: int) -> DataFrame:
+    """The candidates' bytes in short regions, such that each window lies whole in exactly one.
+
+    ``sections`` has ``starts`` and ``ends``, and the ``position`` and ``bytes`` of each section.
+    Regions begin at chosen anchors, so copies of a passage are cut alike. Each has its own
+    ``position`` and ``bytes``, and as ``route`` its least anchor, which similar regions share.
+    """
+
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = byte_view(batch["bytes"])
+            origins = bounds[batch["starts"].value_parent_indices().to_numpy()]
+            begins = origins + batch["starts"].flatten().to_numpy()
+            stops = origins + batch["ends"].flatten().to_numpy()
+            anchors, starts, ends = anchor_runs(data, begins, stops + length - 1, length)
+            opens = np.flatnonzero((anchors % _ANCHORS_PER_REGION == 0) | np.isin(starts, begins))
+            starts, ends = starts[opens], np.maximum.reduceat(ends, opens) + length - 1
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            yield pa.record_batch(
+                {
+                    "position": batch["position"].to_numpy()[rows] + starts - bounds[rows],
+                    "route": np.minimum.reduceat(anchors, opens).view(np.int64),
+                    "bytes": [data[start:end].tobytes() for start, end in zip(starts, ends)],
+                }
+            )
+
+    return sections.mapInArrow(regions, "position long, route long, bytes binary")
+
+
+def anchor_runs(
+    data: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """The hashes of the anchors of some texts in ``data``, and the range of windows of each."""
+    sections = (
+        _Section(start, data[start : min(start + SECTION_WINDOWS + length - 1, end)])
+        for begin, end in zip(begins.tolist(), ends.tolist())
+        for start in range(begin, end - length + 1, SECTION_WINDOWS)
+    )
+    groups = bounded_groups(sections, lambda section: len(section.data), SECTION_WINDOWS)
+    nothing = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    runs = (_section_runs(group, length) for group in groups)
+    return tuple(map(np.concatenate, zip(nothing, *runs)))
+
+
 def _anchor_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one anchor. A batch sends each anchor once, however common it is.
 
@@ -75,43 +119,30 @@ def _anchor_batches(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         keys = batch["text_key"].to_numpy()
         data, bounds = byte_view(batch["bytes"])
-        sections = _sections(data, bounds, np.unique(keys, return_index=True)[1], length)
-        groups = bounded_groups(sections, lambda section: len(section.data), SECTION_WINDOWS)
-        runs = [_anchor_runs(group, length) for group in groups]
-        if not runs:
-            continue
-        anchors, starts, ends = map(np.concatenate, zip(*runs))
+        _, rows = np.unique(keys, return_index=True)
+        anchors, starts, ends = anchor_runs(data, bounds[rows], bounds[rows + 1], length)
         distinct, first, codes, counts = np.unique(
             anchors, return_index=True, return_inverse=True, return_counts=True
         )
-        repeats = counts[codes] > 1
-        known_starts, known_ends = merge_ranges(starts[repeats], ends[repeats])
-        starts = np.concatenate((starts[first], known_starts))
-        windows = np.concatenate((ends[first], known_ends)) - starts
         rows = np.searchsorted(bounds, starts, "right") - 1
-        starts -= bounds[rows]
-        scattered = mix((keys[rows] ^ starts)[len(distinct) :].view(np.uint64)) >> 1
+        starts, ends = starts - bounds[rows], ends - bounds[rows]
+        repeats = counts[codes] > 1
+        opens = np.flatnonzero(changes(repeats) | (starts % SECTION_WINDOWS == 0))
+        known, known_ends = opens[repeats[opens]], np.maximum.reduceat(ends, opens)[repeats[opens]]
+        scattered = mix((keys[rows[known]] ^ starts[known]).view(np.uint64))
+        sent = np.concatenate((first, known))
         yield pa.record_batch(
             {
                 "anchor": np.concatenate((distinct, scattered)).view(np.int64),
-                "text_key": keys[rows],
-                "start": starts.astype(np.int32),
-                "windows": windows.astype(np.int32),
-                "repeats": np.arange(len(starts)) >= len(distinct),
+                "text_key": keys[rows[sent]],
+                "start": starts[sent].astype(np.int32),
+                "windows": (np.append(ends[first], known_ends) - starts[sent]).astype(np.int32),
+                "repeats": np.arange(len(sent)) >= len(distinct),
             }
         )
 
 
-def _sections(
-    data: np.ndarray, bounds: np.ndarray, rows: np.ndarray, length: int
-) -> Iterator[_Section]:
-    for begin, end in zip(bounds[rows].tolist(), bounds[rows + 1].tolist()):
-        for start in range(begin, end - length + 1, SECTION_WINDOWS):
-            yield _Section(start, data[start : min(start + SECTION_WINDOWS + length - 1, end)])
-
-
-def _anchor_runs(sections: list[_Section], length: int) -> tuple[np.ndarray, ...]:
-    """The hash of each anchor, and the range of windows in the batch that have it."""
+def _section_runs(sections: list[_Section], length: int) -> tuple[np.ndarray, ...]:
     width = max(length // 3 - 1, 1)
     bounds = bounds_of([len(section.data) for section in sections])
     hashes = window_hashes(b"".join(section.data for section in sections), width)

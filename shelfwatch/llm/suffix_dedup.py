@@ -1,9 +1,9 @@
 """Remove repeated passages from a corpus, keeping the first occurrence of each.
 
 This is the exact-substring deduplication of Lee et al., "Deduplicating Training Data Makes
-Language Models Better" (2022). Suffixes are ranked by ``prefix_doubling``. Two kinds of them need
-no sort, and leaving them out changes no result: those of a whole text's later copies, and those
-that ``repeat_regions`` proves to be unique.
+Language Models Better" (2022). Suffixes are ranked by ``prefix_doubling``. Two reductions come
+first, and neither changes a result: ``repeat_regions`` discards suffixes that are provably unique,
+and texts or regions that are equal byte for byte enter the sort only once.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfwatch.llm.arrays import merge_ranges
 from shelfwatch.llm.batches import bounded_slices, byte_strings, unused_name, utf8
-from shelfwatch.llm.prefix_doubling import MAX_REGION_BYTES, repeated_ranges
-from shelfwatch.llm.repeat_regions import SECTION_WINDOWS, candidate_regions
+from shelfwatch.llm.prefix_doubling import repeated_ranges
+from shelfwatch.llm.repeat_regions import SECTION_WINDOWS, candidate_sections, cut_regions
 from shelfwatch.llm.tables import lookup_table, ordered_id, releasing_shuffles
 from shelfwatch.operators.joins import null_safe_join
 from shelfwatch.operators.ranking import with_row_number
 from shelfwatch.storage.scratch import stage
 
+# A position is a section's number in corpus order times this, plus an offset in the section.
+_SECTION_POSITIONS = 2**20
+
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"removed_spans": _SPANS, "kept_bytes": pa.binary(), "kept_text": pa.string()})
 
@@ -42,15 +45,15 @@ def remove_repeats(documents: DataFrame, length: int = 100, seed_bytes: int = 25
     A null text is empty, and texts of any length are searched whole. A null ``doc_id`` comes last,
     and different texts with one ``doc_id`` are ordered by their hashes. Rows equal in both are one
     document and get the same result. Other columns are kept unless they have one of the three
-    names. An empty table stays empty.
+    names. An empty table stays empty. The documents are read four times, so pass a stored table.
     """
-    if seed_bytes < 1 or not 0 < length <= MAX_REGION_BYTES - SECTION_WINDOWS:
+    if seed_bytes < 1 or not 0 < length <= _SECTION_POSITIONS - SECTION_WINDOWS:
         raise ValueError(f"cannot find repeats of {length} bytes from seeds of {seed_bytes}")
     with releasing_shuffles(documents.sparkSession):
         spans = (
             _repeated_spans(documents, length, seed_bytes)
             .groupBy("document")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         )
         spans = lookup_table(spans, "repeated-spans", F.size("spans"))
     key, result = unused_name(documents, "document"), unused_name(documents, "cut")
@@ -87,25 +90,37 @@ def _repeated_spans(documents: DataFrame, length: int, seed_bytes: int) -> DataF
         .distinct()
     )
 
-    candidates = candidate_regions(texts.select("document.text_key", "bytes"), length)
+    candidates = candidate_sections(texts.select("document.text_key", "bytes"), length)
     located = candidates.join(firsts, "text_key").selectExpr(
-        "struct(first_id AS doc_id, text_key, text_check) AS document", "start", "size", "route"
+        "struct(first_id AS doc_id, text_key, text_check) AS document", "origin", "starts", "ends"
     )
-    numbered = with_row_number(stage(located, "candidates"), ["document", "start"], "region")
-    regions = lookup_table(numbered.withColumnRenamed("start", "origin"), "regions")
-    contents = (
-        texts.join(regions, "document")
-        .selectExpr("region", "route", "substring(bytes, origin + 1, size) AS bytes")
-        .distinct()
+    sections = with_row_number(stage(located, "candidates"), ["document", "origin"], "section")
+    sections = lookup_table(sections, "sections", 1 + F.size("starts") / 8)
+    contents = texts.join(sections, "document").select(
+        (F.col("section") * _SECTION_POSITIONS).alias("position"),
+        F.substring("bytes", F.col("origin") + 1, SECTION_WINDOWS + length - 1).alias("bytes"),
+        *("starts", "ends"),
     )
+    shift = F.col("origin") - F.col("section") * _SECTION_POSITIONS
     return (
-        repeated_ranges(contents, length, seed_bytes)
-        .join(regions, "region")
-        .selectExpr("document", "origin + start AS start", "origin + end AS end")
+        _repeated_positions(stage(cut_regions(contents, length), "regions"), length, seed_bytes)
+        .withColumn("section", F.expr(f"start DIV {_SECTION_POSITIONS}"))
+        .join(sections, "section")
+        .select("document", *((F.col(side) + shift).alias(side) for side in ("start", "end")))
         .union(later_copies)
     )
 
 
+def _repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
+    """Sort the suffixes of equal regions once, at their first. The others repeat it throughout."""
+    firsts = regions.groupBy("route", "bytes").agg(F.min("position").alias("position"))
+    firsts = stage(firsts, "distinct-regions")
+    copies = regions.selectExpr("position AS start", "position + length(bytes) AS end").join(
+        firsts.selectExpr("position AS start"), "start", "left_anti"
+    )
+    return repeated_ranges(firsts, length, seed_bytes).union(copies)
+
+
 def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, spans in batches:
         spans = iter(spans)

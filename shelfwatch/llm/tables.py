@@ -13,7 +13,7 @@ from shelfwatch.storage import filesystem
 from shelfwatch.storage.scratch import stage
 
 # Rows of a few numbers each, so a broadcast stays under about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
