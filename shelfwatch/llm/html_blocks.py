@@ -160,7 +160,7 @@ class _Flattener(HTMLParser):
             self._end_block()
             while self._current.block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close(self._current.block.tag)
-        elif tag == "a":
+        elif tag == "a" and self._current.is_link:
             self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
             self._current = _new_element(tag, dict(attrs), self._current)

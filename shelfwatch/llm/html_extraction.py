@@ -56,7 +56,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf: int = 20
     if blocks.isEmpty():
         return True
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf, minInfoGain=1e-3, maxBins=128, seed=0
+        maxDepth=max_depth, minInstancesPerNode=min_leaf, minInfoGain=1e-3, maxBins=256, seed=0
     )
     model = learner.fit(blocks.withColumn("features", array_to_vector("features")))
     # MLlib shows a tree's nodes only in its saved form. There are under 2 ** (max_depth + 1).

@@ -33,8 +33,10 @@ class _Layout:
 
     def example(self) -> dict[str, str]:
         top = self._some(self._notice, self._masthead, self._menu, self._trail, self._advert)
-        middle = self._article() + self._some(self._related, self._comments, self._form)
-        middle += self._some(self._sidebar)
+        middle = self._article()
+        if self._random.random() < 0.2:
+            middle = f"<table><tr><td>{self._link_list(1, 3)}<td>{middle}</table>"
+        middle += self._some(self._related, self._comments, self._form, self._sidebar)
         if self._random.random() < 0.3:
             middle = self._part("main", "main", middle)
         bottom = self._some(self._advert, self._footer, self._notice)
@@ -83,7 +85,7 @@ class _Layout:
         return self._part("dialog", "cookie-notice", self._prose(10, 45) + self._link(1, 3))
 
     def _masthead(self) -> str:
-        name = self._random.choice((self._link(1, 3), self._words(1, 3)))
+        name = self._random.choice((self._link(1, 5), self._words(1, 8)))
         tag = self._random.choice(("h1", "div", "div"))
         return self._part("header", "masthead", f"<{tag}>{name}</{tag}>{self._prose(0, 9)}")
 
