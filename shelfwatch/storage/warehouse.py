@@ -74,6 +74,8 @@ class Snapshot:
         self._location = location
         latest = filesystem.last_match(spark, self._path("_commits", "*.json"))
         commit = json.loads(filesystem.read_text(spark, latest)) if latest else {}
+        if commit and "folders" not in commit:
+            raise ValueError(f"{location} has an older layout; build the warehouse in a new place")
         self._number: int = commit.get("load", 0)
         self._tables = {
             name: _Folders(**where | {"changes": [_Change(**one) for one in where["changes"]]})
