@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from shelfwatch.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
@@ -35,7 +38,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the files of results of :func:`stage` that nothing will read again."""
+    for rows in staged:
+        if rows not in _staged_paths:
+            raise ValueError("only a table that this run has staged can be discarded")
+        filesystem.remove(rows.sparkSession, _staged_paths.pop(rows))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfwatch.schemas import Table
-from shelfwatch.storage import scratch
+from shelfwatch.storage import filesystem, scratch
 from shelfwatch.storage.warehouse import StaleSnapshotError, TableNotBuiltError, Warehouse
 from tests.support import stages_run, tuples
 
@@ -149,6 +149,15 @@ def test_scratch_paths_lie_in_the_configured_folder():
     assert scratch.scratch_path(session, "step").startswith("hdfs://shared/step-")
 
 
+def test_only_staged_tables_can_be_discarded(spark, filled):
+    staged = scratch.stage(filled.read(NOTES), "notes")
+    files = staged.inputFiles()
+    scratch.discard(staged)
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    with pytest.raises(ValueError, match="this run has staged"):
+        scratch.discard(filled.read(NOTES))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
