@@ -35,6 +35,7 @@ from shelfwatch.storage.scratch import stage
 
 # A set counts as at least this many n-grams, which bounds the number of sets in a block.
 _LEAST_WEIGHT = 1024
+_EDGES_PER_GROUP = 100_000
 
 
 @dataclass(frozen=True)
@@ -71,19 +72,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row with the smallest ``doc_id`` of each class, with all its columns."""
     members, sets = _distinct_sets(documents, settings)
-    linked = _classified(documents, sets, settings).where("n_links > 0")
-    linked = stage(linked, "linked-sets")
-    grouped = members.join(linked, "digest", "left_semi").select("key").distinct()
-    grouped = lookup_table(grouped, "grouped-rows")
-    leaders = lookup_table(linked.where("digest = leader.digest").select("key"), "leading-rows")
+    linked = stage(_classified(documents, sets, settings).where("n_links > 0"), "classes")
+    grouped = members.join(linked, "digest", "left_semi").select("doc_id", "key").distinct()
+    leaders = linked.where("digest = leader.digest").select("leader.first_id", "key")
+
+    def joined_to(rows: DataFrame, how: str) -> DataFrame:
+        rows = lookup_table(rows.toDF("id", "key"), "listed-rows")
+        return documents.join(rows, (ordered_id() == rows.id) & (_row_key() == rows.key), how)
+
     # A leading row may itself be repeated.
     kept = (
-        documents.join(leaders, _row_key() == leaders["key"], "left_semi")
-        .groupBy(_row_key())
+        joined_to(leaders, "left_semi")
+        .groupBy("doc_id", _row_key())
         .agg(F.first(F.struct("*")).alias("row"))
         .select("row.*")
     )
-    return documents.join(grouped, _row_key() == grouped["key"], "left_anti").union(kept)
+    return joined_to(grouped, "left_anti").union(kept)
 
 
 def similar_pairs(
@@ -253,24 +257,52 @@ def _tile_forest(tile: pa.Table, threshold: float) -> pa.Table:
         links[others] += copies[row]
         joined = roots[np.append(others, row)]
         roots[np.isin(roots, joined)] = joined.min()
-    nodes = tile.select(["first_id", "digest"]).to_struct_array()
-    return pa.table({"node": nodes, "root": nodes.take(roots), "links": links}).filter(links > 0)
+    firsts = tile.select(["first_id", "digest"]).take(roots).to_struct_array()
+    return pa.table({"digest": tile["digest"], "root": firsts, "links": links}).filter(links > 0)
 
 
 def _classified(documents: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each set's ``digest`` and ``key``, the ``leader`` of its class and its ``n_links``."""
-    node_type = "struct<first_id: long, digest: binary>"
-    schema = f"node {node_type}, root {node_type}, links long"
-    forest = stage(_over_tiles(documents, sets, settings, _tile_forest, schema), "forest")
-    linked = (
-        connected_components(forest.select("node", "root").distinct(), "node", "root")
-        .unionByName(forest.drop("root"), allowMissingColumns=True)
-        .groupBy(F.col("node.digest").alias("digest"))
-        .agg(F.min("component").alias("component"), F.sum("links").alias("links"))
+    schema = "digest binary, root struct<first_id: long, digest: binary>, links long"
+    linked = stage(
+        _over_tiles(documents, sets, settings, _tile_forest, schema)
+        .groupBy("digest")
+        .agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
+        .withColumn("node", F.array_min("roots")),
+        "linked-sets",
     )
-    return sets.join(linked, "digest", "left").select(
+    # Trees of different tiles are one class if they share a set.
+    bridges = linked.select("node", F.explode("roots").alias("root")).where("node != root")
+    merged = connected_components(_contracted(stage(bridges.distinct(), "bridges")), "node", "root")
+    classed = null_safe_join(linked.drop("roots"), merged, ["node"], "left")
+    return sets.join(classed, "digest", "left").select(
         "digest",
         "key",
-        F.coalesce("component", F.struct("first_id", "digest")).alias("leader"),
+        F.coalesce("component", "node", F.struct("first_id", "digest")).alias("leader"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, made into stars by union-find in groups of bounded size.
+
+    That leaves the distributed search for components few passes to make.
+    """
+
+    def stars(group: pa.Table) -> pa.Table:
+        group, parents = group.drop_columns("group"), {}
+
+        def root_of(node: tuple) -> tuple:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for edge in group.to_pylist():
+            low, high = sorted(root_of(tuple(end.values())) for end in edge.values())
+            parents[high] = low
+        rows = [{"node": node, "root": root_of(node)} for node in list(parents)]
+        return pa.Table.from_pylist(rows, group.schema)
+
+    groups = edges.count() // _EDGES_PER_GROUP + 1
+    dealt = edges.withColumn("group", F.pmod(F.xxhash64("node", "root"), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(stars, edges.schema)
