@@ -2,9 +2,9 @@
 
 Suffixes have the same rank when they agree on the prefix known so far. Each pass pairs the rank at
 every position with the rank an offset further on, has Spark sort the pairs, and gives equal pairs
-their first position as the new rank. The known prefix doubles with each pass. A suffix that has
-become unique is discarded, and the passes end when none is left or the prefix is long enough. See
-Dementiev et al., "Better External Memory Suffix Array Construction" (2008).
+one of their positions as the new rank: in the last pass, the first. The known prefix doubles with
+each pass. A suffix that has become unique is discarded, and the passes end when none is left or the
+prefix is long enough. See Dementiev et al., "Better External Memory Suffix Array Construction".
 
 Ranks are stored in strips of about a million positions. A strip sends each of its distinct pairs
 to the sort once, so even the commonest string takes one row per strip there. It keeps back the
@@ -13,9 +13,8 @@ pairs of windows whose anchor no other strip has, since the sort could not chang
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +32,10 @@ from shelfwatch.llm.arrays import (
 )
 from shelfwatch.llm.batches import bounded_groups, byte_strings
 from shelfwatch.llm.repeat_regions import anchor_runs
-from shelfwatch.storage.scratch import stage
+from shelfwatch.storage.scratch import discard, stage
 
 _STRIP_BYTES = 2**20
-_DISCARDED = -1
+_DISCARDED = -(2**63)
 # A new strip holds its regions' ``text``. From the first pass on it holds how far each position is
 # from its rank instead, in runs: that distance stays the same all along a copied passage.
 # The ``shared`` ranges are the windows that other strips may hold too.
@@ -63,12 +62,13 @@ class _Pass(NamedTuple):
 
 
 class _Pairs(NamedTuple):
-    """The positions of a strip that have a pair, and each one's code among the distinct pairs."""
+    """The positions of a strip that have a pair, with its two ranks and if it may be elsewhere."""
 
-    is_paired: np.ndarray
+    indices: np.ndarray
     positions: np.ndarray
-    codes: np.ndarray
-    distinct: pa.RecordBatch
+    left: np.ndarray
+    right: np.ndarray
+    is_shared: np.ndarray
 
 
 def repeated_ranges(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
@@ -79,12 +79,19 @@ def repeated_ranges(regions: DataFrame, length: int, seed_bytes: int) -> DataFra
     first ranks are 64-bit hashes of ``seed_bytes`` bytes, which take no sort.
     """
     strips = regions.orderBy("route", "position").mapInArrow(_new_strips, from_arrow_schema(_STRIP))
-    strips = stage(_with_shared_windows(stage(strips, "strips"), length), "strips")
+    strips = _replaced(stage(strips, "strips"), _with_shared_windows, length)
     for step in _passes(min(seed_bytes, length), length):
         if strips.select("strip").isEmpty():
             break
-        strips = stage(_doubled(strips, step), "ranks")
-    return strips.mapInArrow(partial(_later_strings, length), "start long, end long")
+        strips = _replaced(strips, _doubled, step)
+    return _replaced(strips, _later_strings, length)
+
+
+def _replaced(strips: DataFrame, transform: Callable[..., DataFrame], setting: Any) -> DataFrame:
+    """Store what becomes of the strips, and give back the space that they took."""
+    result = stage(transform(strips, setting), "strips")
+    discard(strips)
+    return result
 
 
 def _passes(known: int, length: int) -> Iterator[_Pass]:
@@ -180,42 +187,47 @@ def _pairs(strip: pa.StructScalar, step: _Pass) -> _Pairs:
         distances = _distances(strip)
         ranks, is_left = positions - distances, distances != _DISCARDED
         is_paired &= is_left & np.roll(is_left, -step.offset)
-    paired = np.flatnonzero(is_paired)
-    codes = pair_codes(ranks[paired], ranks[paired + step.offset])
-    firsts = paired[changes(np.maximum.accumulate(codes))]
-    distinct = {
-        "left": ranks[firsts],
-        "right": ranks[firsts + step.offset],
-        "position": positions[firsts],
-        "strip": np.full(len(firsts), strip["strip"].as_py()),
-    }
-    return _Pairs(is_paired, positions[paired], codes, pa.record_batch(distinct))
+    slack = step.length - step.known - step.offset
+    starts, ends = _numbers(strip, "shared_starts"), _numbers(strip, "shared_ends") + slack
+    is_shared = np.zeros(len(positions), bool)
+    is_shared[ranges(starts, ends - starts)] = True
+    at = np.flatnonzero(is_paired)
+    return _Pairs(at, positions[at], ranks[at], ranks[at + step.offset], is_shared[at])
+
+
+def _is_first(codes: np.ndarray) -> np.ndarray:
+    return changes(np.maximum.accumulate(codes))
 
 
 def _pairs_to_sort(strip: pa.StructScalar, step: _Pass) -> pa.RecordBatch:
-    """The strip's distinct pairs that occur in any of its shared windows."""
+    """The distinct pairs in the strip's shared windows, each at its first position there."""
     pairs = _pairs(strip, step)
-    slack = step.length - step.known - step.offset
-    starts, ends = _numbers(strip, "shared_starts"), _numbers(strip, "shared_ends") + slack
-    is_shared = np.zeros(len(pairs.is_paired), bool)
-    is_shared[ranges(starts, ends - starts)] = True
-    return pairs.distinct.filter(np.bincount(pairs.codes, is_shared[pairs.is_paired]) > 0)
+    shared = np.flatnonzero(pairs.is_shared)
+    sent = shared[_is_first(pair_codes(pairs.left[shared], pairs.right[shared]))]
+    return pa.record_batch(
+        {
+            "left": pairs.left[sent],
+            "right": pairs.right[sent],
+            "position": pairs.positions[sent],
+            "strip": pa.repeat(strip["strip"], len(sent)),
+        }
+    )
 
 
-def _reranked(strip: pa.StructScalar, step: _Pass, shared: pa.Table) -> pa.Table:
+def _reranked(strip: pa.StructScalar, step: _Pass, sorted_ranks: pa.Table) -> pa.Table:
     """The strip after a pass, given the ranks of the pairs that other strips have too."""
     pairs = _pairs(strip, step)
-    ranks = pairs.distinct["position"].to_numpy().copy()
-    repeats = np.bincount(pairs.codes) > 1
-    elsewhere = np.searchsorted(ranks, shared["position"].to_numpy())
-    ranks[elsewhere] = shared["rank"].to_numpy()
-    repeats[elsewhere] = True
+    codes = pair_codes(pairs.left, pairs.right)
+    ranks, repeats = pairs.positions[_is_first(codes)], np.bincount(codes) > 1
+    answers = sorted_ranks.sort_by("position")
+    order = np.argsort(pairs.positions, kind="stable")
+    sent = order[np.searchsorted(pairs.positions, answers["position"].to_numpy(), sorter=order)]
+    ranks[codes[sent]] = answers["rank"].to_numpy()
+    repeats[codes[sent]] = True
     if not repeats.any():
         return _STRIP.empty_table()
-    distances = np.full(len(pairs.is_paired), _DISCARDED)
-    distances[pairs.is_paired] = np.where(
-        repeats[pairs.codes], pairs.positions - ranks[pairs.codes], _DISCARDED
-    )
+    distances = np.full(_numbers(strip, "sizes").sum(), _DISCARDED)
+    distances[pairs.indices] = np.where(repeats[codes], pairs.positions - ranks[codes], _DISCARDED)
     starts = np.flatnonzero(changes(distances))
     reranked = {
         **strip.as_py(),
@@ -226,8 +238,12 @@ def _reranked(strip: pa.StructScalar, step: _Pass, shared: pa.Table) -> pa.Table
     return pa.Table.from_pylist([reranked], _STRIP)
 
 
-def _later_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for strip in _rows(batches):
-        later = _positions(strip)[_distances(strip) > 0]
-        starts, ends = merge_ranges(later, later + length)
-        yield pa.record_batch({"start": starts, "end": ends})
+def _later_strings(strips: DataFrame, length: int) -> DataFrame:
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strip in _rows(batches):
+            later = _positions(strip)[_distances(strip) > 0]
+            opens = changes(later - np.arange(len(later)))
+            starts, ends = later[opens], later[np.roll(opens, -1)] + length
+            yield pa.record_batch({"start": starts, "end": ends})
+
+    return strips.mapInArrow(covered, "start long, end long")

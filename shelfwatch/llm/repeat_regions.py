@@ -53,16 +53,21 @@ def candidate_sections(texts: DataFrame, length: int) -> DataFrame:
         .withColumn("start", F.col("start") - F.col("origin"))
         .withColumn("end", F.col("start") + F.col("windows"))
     )
-    in_order = Window.partitionBy("text_key", "origin").orderBy("start")
+    return merged_ranges(runs, "text_key", "origin")
+
+
+def merged_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``starts`` and ``ends`` in order of the maximal ranges that its rows cover."""
+    in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("follows_gap", F.col("start") > reached)
+        rows.withColumn("follows_gap", F.col("start") > reached)
         .withColumn("number", F.count_if("follows_gap").over(in_order))
-        .groupBy("text_key", "origin", "number")
+        .groupBy(*keys, "number")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("range"))
-        .groupBy("text_key", "origin")
-        .agg(F.collect_list("range").alias("ranges"))
-        .selectExpr("text_key", "origin", "ranges.start AS starts", "ranges.end AS ends")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
+        .selectExpr(*keys, "ranges.start AS starts", "ranges.end AS ends")
     )
 
 

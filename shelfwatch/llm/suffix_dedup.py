@@ -8,29 +8,25 @@ and texts or regions that are equal byte for byte enter the sort only once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfwatch.llm.arrays import merge_ranges
-from shelfwatch.llm.batches import bounded_slices, byte_strings, unused_name, utf8
+from shelfwatch.llm.batches import unused_name, utf8
 from shelfwatch.llm.prefix_doubling import repeated_ranges
-from shelfwatch.llm.repeat_regions import SECTION_WINDOWS, candidate_sections, cut_regions
+from shelfwatch.llm.repeat_regions import (
+    SECTION_WINDOWS,
+    candidate_sections,
+    cut_regions,
+    merged_ranges,
+)
 from shelfwatch.llm.tables import lookup_table, ordered_id, releasing_shuffles
 from shelfwatch.operators.joins import null_safe_join
 from shelfwatch.operators.ranking import with_row_number
-from shelfwatch.storage.scratch import stage
+from shelfwatch.storage.scratch import discard, stage
 
 # A position is a section's number in corpus order times this, plus an offset in the section.
 _SECTION_POSITIONS = 2**20
 
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_CUT = pa.struct({"removed_spans": _SPANS, "kept_bytes": pa.binary(), "kept_text": pa.string()})
-
 
 def remove_repeats(documents: DataFrame, length: int = 100, seed_bytes: int = 25) -> DataFrame:
     """Cut each byte that is covered by a string of ``length`` bytes which also starts earlier.
@@ -50,19 +46,23 @@ def remove_repeats(documents: DataFrame, length: int = 100, seed_bytes: int = 25
     if seed_bytes < 1 or not 0 < length <= _SECTION_POSITIONS - SECTION_WINDOWS:
         raise ValueError(f"cannot find repeats of {length} bytes from seeds of {seed_bytes}")
     with releasing_shuffles(documents.sparkSession):
-        spans = (
-            _repeated_spans(documents, length, seed_bytes)
-            .groupBy("document")
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        )
-        spans = lookup_table(spans, "repeated-spans", F.size("spans"))
-    key, result = unused_name(documents, "document"), unused_name(documents, "cut")
-    cut = F.arrow_udf(_cut_batches, from_arrow_type(_CUT)).asNondeterministic()
+        spans = merged_ranges(_repeated_spans(documents, length, seed_bytes), "document")
+        spans = _range_lookup(spans)
+    working = [unused_name(documents, name) for name in ("document", "starts", "ends", "bytes")]
+    key, starts, ends, data = working
+    removed = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
     return (
-        documents.join(spans.toDF(key, result), _document() == F.col(key), "left")
-        .withColumn(result, cut(utf8("text"), result))
-        .withColumns({name: F.col(result)[name] for name in _CUT.names})
-        .drop(key, result)
+        documents.join(spans.toDF(key, starts, ends), _document() == F.col(key), "left")
+        .withColumns({side: F.coalesce(side, F.array()) for side in (starts, ends)})
+        .withColumn(data, utf8("text"))
+        .withColumns(
+            {
+                "removed_spans": removed,
+                "kept_bytes": _between(data, starts, ends, whole_characters=False).cast("binary"),
+                "kept_text": _between(data, starts, ends, whole_characters=True),
+            }
+        )
+        .drop(*working)
     )
 
 
@@ -86,8 +86,7 @@ def _repeated_spans(documents: DataFrame, length: int, seed_bytes: int) -> DataF
     later_copies = (
         null_safe_join(listed, firsts, ["text_key", "text_check"])
         .where("doc_id > first_id")
-        .selectExpr("document", "0L AS start", "bigint(n_bytes) AS end")
-        .distinct()
+        .selectExpr("document", "0 AS start", "n_bytes AS end")
     )
 
     candidates = candidate_sections(texts.select("document.text_key", "bytes"), length)
@@ -95,44 +94,56 @@ def _repeated_spans(documents: DataFrame, length: int, seed_bytes: int) -> DataF
         "struct(first_id AS doc_id, text_key, text_check) AS document", "origin", "starts", "ends"
     )
     sections = with_row_number(stage(located, "candidates"), ["document", "origin"], "section")
-    sections = lookup_table(sections, "sections", 1 + F.size("starts") / 8)
+    sections = _range_lookup(sections)
     contents = texts.join(sections, "document").select(
         (F.col("section") * _SECTION_POSITIONS).alias("position"),
         F.substring("bytes", F.col("origin") + 1, SECTION_WINDOWS + length - 1).alias("bytes"),
         *("starts", "ends"),
     )
-    shift = F.col("origin") - F.col("section") * _SECTION_POSITIONS
+    in_text = (f"int(origin + {side} % {_SECTION_POSITIONS}) {side}" for side in ("start", "end"))
     return (
-        _repeated_positions(stage(cut_regions(contents, length), "regions"), length, seed_bytes)
+        _repeated_positions(cut_regions(contents, length), length, seed_bytes)
         .withColumn("section", F.expr(f"start DIV {_SECTION_POSITIONS}"))
         .join(sections, "section")
-        .select("document", *((F.col(side) + shift).alias(side) for side in ("start", "end")))
+        .selectExpr("document", *in_text)
         .union(later_copies)
+        .distinct()
     )
 
 
 def _repeated_positions(regions: DataFrame, length: int, seed_bytes: int) -> DataFrame:
     """Sort the suffixes of equal regions once, at their first. The others repeat it throughout."""
+    regions = stage(regions, "regions")
     firsts = regions.groupBy("route", "bytes").agg(F.min("position").alias("position"))
     firsts = stage(firsts, "distinct-regions")
-    copies = regions.selectExpr("position AS start", "position + length(bytes) AS end").join(
-        firsts.selectExpr("position AS start"), "start", "left_anti"
-    )
-    return repeated_ranges(firsts, length, seed_bytes).union(copies)
+    extents = regions.selectExpr("position AS start", "position + length(bytes) AS end")
+    copies = extents.join(firsts.selectExpr("position AS start"), "start", "left_anti")
+    copies = stage(copies, "copied-regions")
+    discard(regions)
+    repeated = repeated_ranges(firsts, length, seed_bytes)
+    discard(firsts)
+    return repeated.union(copies)
+
+
+def _range_lookup(ranges: DataFrame) -> DataFrame:
+    # Eight ranges take about as much memory as the rest of their row.
+    return lookup_table(ranges, "ranges", 1 + F.size("starts") / 8)
+
+
+def _between(data: str, starts: str, ends: str, whole_characters: bool) -> Column:
+    """The bytes before, between and after some ranges, joined."""
 
+    def moved_off_character(position: Column, step: int) -> Column:
+        def move(place: Column, _: Column) -> Column:
+            is_continuation = F.substring(data, place + 1, 1).between(b"\x80", b"\xbf")
+            return F.when(is_continuation, place + step).otherwise(place)
 
-def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        spans = iter(spans)
-        for part in bounded_slices(texts):
-            yield pa.array([_cut(text, next(spans)) for text in byte_strings(part)], _CUT)
+        return F.aggregate(F.array_repeat(F.lit(0), 3), position, move)
 
+    def part(begin: Column, stop: Column) -> Column:
+        if whole_characters:
+            begin, stop = moved_off_character(begin, 1), moved_off_character(stop, -1)
+        return F.substring(data, begin + 1, stop - begin).cast("string")
 
-def _cut(text: bytes, spans: pa.ListScalar) -> tuple[list, bytes, str]:
-    starts = ends = []
-    if spans.is_valid:
-        merged = merge_ranges(*map(np.asarray, spans.values.flatten()))
-        starts, ends = (side.tolist() for side in merged)
-    parts = [text[begin:end] for begin, end in zip([0, *ends], [*starts, len(text)])]
-    readable = "".join(part.decode(errors="ignore") for part in parts)
-    return list(zip(starts, ends)), b"".join(parts), readable
+    begins, stops = F.array_prepend(ends, 0), F.array_append(starts, F.length(data))
+    return F.array_join(F.zip_with(begins, stops, part), "")
