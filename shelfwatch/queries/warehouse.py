@@ -54,8 +54,9 @@ def nested_run(spark: SparkSession, folder: str) -> DataFrame:
     records, populations = input_path(folder, NESTED_REPORTS), Inputs(spark, folder).populations()
     result = run.run_parquet(scratch_warehouse(spark), records, populations, arrival="record_id")
     return result.kept_reports().selectExpr(
+        "ingest_seq AS record_id",
         *SILVER_RECALL.columns,
-        *("ingest_seq AS record_id", "payload_json", "reports", "quality_passed"),
+        *("payload_json", "reports", "quality_passed"),
     )
 
 
