@@ -16,7 +16,10 @@ from shelfwatch.llm.arrays import changes
 
 Item = TypeVar("Item")
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
+
+_BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -34,7 +37,13 @@ def with_computed(
 
     ``compute`` gets a slice of the values and returns one array or list per column. Columns of
     the same names are replaced, and no other column leaves the JVM.
+
+    Unless the session has its own limit for Arrow batches, it gets one of 8 MB. The JVM and Python
+    each hold several batches outside the heap, where executors have little room.
     """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
     result_type = pa.struct(list(columns.items()))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,6 +51,7 @@ def with_computed(
             for values in bounded_slices(batch):
                 arrays = map(pa.array, compute(values), columns.values())
                 yield pa.StructArray.from_arrays(list(arrays), fields=list(result_type))
+        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into every filter on its result, and run it again there.
     function = F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()

@@ -21,6 +21,7 @@ from shelfwatch.llm.arrays import bounds_of
 from shelfwatch.llm.batches import unused_name
 from shelfwatch.llm.bin_packing import best_fit_decreasing, lower_bound
 from shelfwatch.llm.bpe import ID_TYPE
+from shelfwatch.llm.tables import lookup_table
 from shelfwatch.operators.joins import stack
 from shelfwatch.operators.ranking import with_row_number
 from shelfwatch.storage.scratch import stage
@@ -97,7 +98,8 @@ def pack(
         F.max("bins").alias("sequences"),
         F.max("lower_bound").alias("lower_bound"),
     )
-    return Packing(numbered.join(places, item, "left").drop(item), certificates)
+    located = numbered.join(lookup_table(places, "places"), item, "left")
+    return Packing(located.drop(item), certificates)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

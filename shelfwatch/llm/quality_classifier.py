@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import changes, owners
 from shelfwatch.llm.batches import bounded_slices, utf8, with_computed
-from shelfwatch.llm.tables import mean_labels
+from shelfwatch.llm.tables import mean_labels, releasing_shuffles
 from shelfwatch.llm.words import WHITE_SPACE, ngram_hashes, split_words
 from shelfwatch.storage.scratch import stage
 
@@ -109,7 +109,8 @@ def train_classifier(
     shards = math.ceil(examples.count() / settings.shard_examples)
     state = _initial_state(settings)
     for _ in range(settings.epochs if shards else 0):
-        changed = _epoch(examples, shards, state, settings)
+        with releasing_shuffles(documents.sparkSession):
+            changed = _epoch(examples, shards, state, settings)
         steps = [changed[name].to_numpy() for name in ("z", "n")]
         state[:, changed["feature"].to_numpy()] += np.array(steps) / shards
     return QualityModel(_weights(*state, settings), settings)

@@ -17,7 +17,7 @@ Value = TypeVar("Value")
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _WORD_OR_SPACE = bytes(byte not in WHITE_SPACE for byte in range(256))
-_CACHE_ENTRIES = 600_000
+_CACHE_ENTRIES = 300_000
 _LONGEST_CACHED_WORD = 32
 
 
@@ -82,7 +82,7 @@ def cached(
     missing = [index for index, value in enumerate(values) if value is None]
     if len(cache) > _CACHE_ENTRIES:
         # Common words were met first, so the newest entries are the least likely to be needed.
-        for _ in range(len(cache) - _CACHE_ENTRIES // 2):
+        for _ in range(len(cache) - _CACHE_ENTRIES * 3 // 4):
             cache.popitem()
     for index, value in zip(missing, compute([words[index] for index in missing])):
         values[index] = value

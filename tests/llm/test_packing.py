@@ -77,7 +77,7 @@ def test_the_sample_corpus_is_cut_right_and_packed_tight(spark, sample_tables):
     assert sequence_count(placed, 2048) <= 1.01 * sum(row[3] for row in expected) / 2048
 
 
-def test_exchanges_close_gaps_and_certificates_tell_the_truth(spark, spread_out):
+def test_exchanges_close_gaps_and_certificates_tell_the_truth(spark, no_broadcasts):
     random = Random(0)
     pieces = spark.createDataFrame([(random.randint(5, 60),) for _ in range(3000)], "length int")
     alone, traded = (pack(pieces, 100, part_pieces=150, exchanges=turns) for turns in (0, 3))
