@@ -15,7 +15,7 @@ from shelfwatch.llm.jaccard_join import drop_near_duplicates
 from shelfwatch.llm.quality_classifier import train_classifier
 from shelfwatch.llm.queries import PACKING_TOKENIZER, is_held_out
 from shelfwatch.llm.suffix_dedup import remove_repeats
-from shelfwatch.llm.tables import read_table, tokenizer_file
+from shelfwatch.llm.tables import lookup_table, read_table, tokenizer_file
 from shelfwatch.llm.text_signals import with_signals
 from shelfwatch.storage.scratch import stage
 
@@ -29,7 +29,8 @@ def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the base rules and those calibrated for their language."""
     labels = read_table(spark, sf_dir, "labels")
-    calibration = quality_rules.calibrate(with_signals(docs), labels)
+    labelled = docs.join(lookup_table(labels.select("doc_id"), "labelled"), "doc_id", "left_semi")
+    calibration = quality_rules.calibrate(with_signals(labelled), labels)
     judged = quality_rules.judge(with_signals(_beside_row(docs, "text", "lang")), calibration)
     return judged.where("kept").select("row.*")
 
