@@ -29,6 +29,7 @@ from shelfwatch.llm.batches import (
     utf8,
     with_computed,
 )
+from shelfwatch.llm.tables import releasing_shuffles
 from shelfwatch.operators.groups import first_per_key
 from shelfwatch.operators.joins import null_safe_join, stack
 from shelfwatch.storage import filesystem
@@ -84,15 +85,16 @@ def write_archives(
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Page-ID": F.col("page_id").cast("string"),
     }
-    (
+    members = (
         _planned_records(pages, min_revisit_bytes)
         .select("payload", *(value.alias(name) for name, value in headers.items()))
         .mapInArrow(partial(_gzip_members, segment_bytes, chunk_bytes), "member binary")
         .select(F.col("member").cast("string"))
-        .write.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1))
-        .text(folder, lineSep="\0", compression="none")
     )
     spark = pages.sparkSession
+    with releasing_shuffles(spark):
+        writer = members.write.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1))
+        writer.text(folder, lineSep="\0", compression="none")
     for path in filesystem.children(spark, folder):
         if path.endswith(".txt"):
             filesystem.move(spark, path, path.removesuffix(".txt") + ".warc.gz")
