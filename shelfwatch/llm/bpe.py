@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import json
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -36,6 +37,8 @@ _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.
 
 _SPACE_LEADS = {chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()}
 _NEVER_STARTS_SPACE = bytes(byte not in _SPACE_LEADS for byte in range(256))
+_LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
+_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 _WORDS_PER_CALL = 512
 
 
@@ -205,12 +208,13 @@ def _with_codec(
 def _pattern_boundaries(data: np.ndarray) -> np.ndarray:
     """Bytes at which a match of the split pattern begins, whatever lies on either side.
 
-    Those are a space before anything but white space, and a line feed after visible ASCII. The
-    words between them can be encoded one by one, and thus once.
+    Those are a space before anything but white space, a line feed after visible ASCII, and ASCII
+    punctuation after an ASCII letter. The words between them can be encoded one by one, so once.
     """
     begins = np.zeros(len(data), bool)
     begins[:-1] = (data[:-1] == ord(" ")) & classify(data[1:], _NEVER_STARTS_SPACE).view(bool)
     begins[1:] |= (data[1:] == ord("\n")) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    begins[1:] |= (classify(data[:-1], _LETTERS) & classify(data[1:], _PUNCTUATION)).view(bool)
     return begins
 
 
