@@ -47,11 +47,13 @@ def with_computed(
     result_type = pa.struct(list(columns.items()))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and their allocators hold on to what earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         for batch in batches:
             for values in bounded_slices(batch):
                 arrays = map(pa.array, compute(values), columns.values())
                 yield pa.StructArray.from_arrays(list(arrays), fields=list(result_type))
-        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into every filter on its result, and run it again there.
     function = F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()

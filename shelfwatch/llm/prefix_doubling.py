@@ -6,7 +6,7 @@ one of their positions as the new rank: in the last pass, the first. The known p
 each pass. A suffix that has become unique is discarded, and the passes end when none is left or the
 prefix is long enough. See Dementiev et al., "Better External Memory Suffix Array Construction".
 
-Ranks are stored in strips of about a million positions. A strip sends each of its distinct pairs
+Ranks are stored in strips of some 260,000 positions. A strip sends each of its distinct pairs
 to the sort once, so even the commonest string takes one row per strip there. It keeps back the
 pairs of windows whose anchor no other strip has, since the sort could not change their ranks.
 """
@@ -34,7 +34,7 @@ from shelfwatch.llm.batches import bounded_groups, byte_strings
 from shelfwatch.llm.repeat_regions import anchor_runs
 from shelfwatch.storage.scratch import discard, stage
 
-_STRIP_BYTES = 2**20
+_STRIP_BYTES = 2**18
 _DISCARDED = -(2**63)
 # A new strip holds its regions' ``text``. From the first pass on it holds how far each position is
 # from its rank instead, in runs: that distance stays the same all along a copied passage.
