@@ -11,7 +11,9 @@ strings of special tokens are ordinary text, and bytes that are not UTF-8 count
 from __future__ import annotations
 
 import base64
+import codecs
 import json
+import re
 import string
 from collections.abc import Callable
 from pathlib import Path
@@ -34,12 +36,14 @@ ID_TYPE = np.dtype("<u4")
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_TO_CHARACTER = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+_CHARACTERS = bytes(range(256)).decode("latin-1").translate(_BYTE_TO_CHARACTER)
 
 _SPACE_LEADS = {chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()}
 _NEVER_STARTS_SPACE = bytes(byte not in _SPACE_LEADS for byte in range(256))
 _LETTERS = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
-_WORDS_PER_CALL = 512
+# One match of the split pattern: Latin, Greek and Cyrillic letters of every Unicode version.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώА-я]+")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -138,13 +142,15 @@ class _Codec:
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.encode_special_tokens = True
         self._tokenizer = tokenizer
+        self._merge = tokenizer.model.tokenize
         self._cache: dict[bytes, bytes] = {}
         tokens = {
             number: spelling.translate(_CHARACTER_TO_BYTE).encode("latin-1", "replace")
             for spelling, number in tokenizer.get_vocab(with_added_tokens=False).items()
         }
-        for number, added in tokenizer.get_added_tokens_decoder().items():
-            tokens[number] = added.content.encode()
+        added = tokenizer.get_added_tokens_decoder()
+        tokens |= {number: token.content.encode() for number, token in added.items()}
+        self._has_added_words = not all(token.special for token in added.values())
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         table = [tokens.get(number, unknown) for number in range(max(tokens) + 2)]
         self._tokens = pa.array(table, pa.large_binary())
@@ -173,12 +179,14 @@ class _Codec:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         ids = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            spelled = list(map(bytes.decode, words[first : first + _WORDS_PER_CALL]))
-            [encoding] = self._tokenizer.encode_batch_fast(
-                [spelled], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoding.ids
+        for word in words:
+            text = word.decode()
+            # Splitting costs the library twice as much as merging, and a plain word needs none.
+            if _PLAIN_WORD.fullmatch(text) and not self._has_added_words:
+                spelled, _ = codecs.charmap_decode(word, "strict", _CHARACTERS)
+                ids += [token.id for token in self._merge(spelled)]
+            else:
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
         ids = np.array(ids, ID_TYPE)
         token_bounds, word_bounds = bounds_of(self._sizes[ids]), bounds_of(list(map(len, words)))
         if token_bounds[-1] != word_bounds[-1]:

@@ -66,6 +66,19 @@ def test_characters_of_all_planes_are_split_as_tiktoken_splits_them(codec, expec
     assert [text for text, ids in zip(texts, encoded) if ids != packed(expected_ids(text))] == []
 
 
+def test_words_of_any_alphabet_equal_tiktoken(codec, expected_ids):
+    texts = [f"{chr(code) * 2}s a{chr(code)}b" for code in range(0x600)]
+    encoded = codec.encode(pa.array(texts, pa.binary())).to_pylist()
+    assert encoded == [packed(expected_ids(text)) for text in texts]
+
+
+def test_a_word_added_to_the_vocabulary_stays_one_token():
+    extended = bpe.load_tokenizer(tokenizer_file(queries.PACKING_TOKENIZER))
+    extended.add_tokens(["shelfwatch"])
+    encoded = bpe._Codec(extended).encode(pa.array(["shelfwatch"], pa.binary()))
+    assert encoded.to_pylist() == [packed([extended.token_to_id("shelfwatch")])]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, tokenizer, expected_ids):
     rows = odd_rows()
     docs = with_clashes(documents(spark, rows), "computed", "ids", "decoded")
