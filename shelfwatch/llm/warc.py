@@ -106,11 +106,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Rows have the ``file``, ``record_type``, ``record_id``, ``refers_to``, ``url``, ``page_id``, all
     ``headers``, the number of ``segments``, the ``http_status``, the ``content_encoding`` and the
     ``payload``: the body of an HTTP response, the block of other records, null for a revisit.
+    Transfer codings (chunked, gzip and deflate) are undone; a content encoding is left in place.
 
     Damage costs only the record that it hits, which gets a null payload and a ``problem``:
     'malformed_record', 'wrong_content_length', 'missing_segment', 'wrong_total_length' or
     'malformed_http'. A segment that is stored twice counts once. Compressed files are streamed, so
-    only a logical record must fit in memory; an uncompressed file is read in one piece.
+    only a logical record must fit in memory; an uncompressed file is read in one piece. A file
+    whose own compression is broken fails the job, rather than silently losing its later records.
     """
     headers = F.col("headers")
     kind = headers["warc-type"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -13,7 +14,11 @@ _VERSION = b"WARC/1."
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_COMPRESSIONS = ("deflate", "gzip", "x-gzip")
+# A body that inflates beyond this counts as damaged, so that one record cannot exhaust a task.
+_MAX_INFLATED_BYTES = 2**27
 
 
 class Record(NamedTuple):
@@ -80,7 +85,7 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[Record]:
             continue
         headers = _parse_fields(head)
         stated = headers.get("content-length", "")
-        length = int(stated) if stated.isdecimal() else -1
+        length = int(stated) if _LENGTH.fullmatch(stated) else -1
         while len(buffer) < length + len(BLANK_LINE) and read_more():
             pass
         in_damage = length < 0 or not buffer.startswith(BLANK_LINE, length)
@@ -110,8 +115,21 @@ def parse_http_response(message: bytes) -> tuple[int | None, str | None, bytes |
     if not (status and blank_line):
         return None, None, None
     fields = _parse_fields(head)
-    is_chunked = fields.get("transfer-encoding", "").lower().endswith("chunked")
-    return int(status[1]), fields.get("content-encoding"), _unchunked(body) if is_chunked else body
+    for coding in reversed(fields.get("transfer-encoding", "").lower().replace(",", " ").split()):
+        if body is not None and coding == "chunked":
+            body = _unchunked(body)
+        elif body is not None and coding in _COMPRESSIONS:
+            body = _inflated(body)
+    return int(status[1]), fields.get("content-encoding"), body
+
+
+def _inflated(body: bytes) -> bytes | None:
+    reader = zlib.decompressobj(32 + zlib.MAX_WBITS)
+    try:
+        data = reader.decompress(body, _MAX_INFLATED_BYTES)
+    except zlib.error:
+        return None
+    return data if reader.eof and not reader.unused_data else None
 
 
 def _unchunked(body: bytes) -> bytes | None:

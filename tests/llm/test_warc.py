@@ -123,6 +123,26 @@ def test_foreign_archives_are_verified_record_by_record(spark, tmp_path):
     assert tuples(records.where("record_id = 'whole'"), "http_status") == [(404,)]
 
 
+@pytest.mark.parametrize("name, compress", [(b"gzip", gzip.compress), (b"Deflate", zlib.compress)])
+def test_compression_under_chunked_framing_is_undone(name, compress, monkeypatch):
+    def payload(body):
+        head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b, chunked\r\n\r\n" % name
+        return warc_format.parse_http_response(head + b"%x\r\n%b\r\n0\r\n" % (len(body), body))[2]
+
+    page = b"<p>hello</p>" * 20
+    assert payload(compress(page)) == page
+    assert payload(compress(page)[:-5]) is None and payload(page) is None
+    monkeypatch.setattr(warc_format, "_MAX_INFLATED_BYTES", 100)
+    assert payload(compress(page)) is None
+
+
+def test_an_absurd_content_length_costs_only_its_record():
+    # Made up for the test, and damaged on purpose.
+    data = b"WARC/1.1\r\nContent-Length: %b\r\n\r\n" % (b"9" * 5000) + record(b"next")
+    found = [(stored.block, stored.problem) for stored in warc_format.parse_records([data])]
+    assert found == [(None, "wrong_content_length"), (b"next", None)]
+
+
 def test_an_existing_folder_is_not_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
