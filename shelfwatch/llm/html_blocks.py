@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_MINOR_HEADINGS = _HEADINGS - {"h1", "h2"}
 _PROSE_TAGS = frozenset("p blockquote pre li dd dt figcaption caption td th".split())
 # Elements that begin and end a block of text.
 _BLOCK_TAGS = _HEADINGS | _PROSE_TAGS | frozenset(
@@ -31,21 +33,33 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Tags, roles and words of class names that mark the page around an article, or the article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer form gdpr header legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
-    "trending widget".split()
+_ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split()
+)
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer form "
+    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup recommended related replies reply respond search share sharing side sidebar "
+    "signup social subscribe tags teaser toolbar topbar trending widget".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = _ARTICLE_NAMES | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "has-sidebar" or "tag-social" do not say what the element itself is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
+# Headings that open what follows an article.
+_AFTERWORD = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|comentarios|commentaires|kommentare)(?: \(\d+\))?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 _IMPOSSIBLE_REFERENCE = re.compile(r"&#\d{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Scripts that are written without spaces count a word for so many characters.
 _LONGEST_MEAN_WORD = 10
+# A title outside the article is among so many blocks before it: itself, a byline and a date.
+_TITLE_REACH = 3
 
 
 class Block(NamedTuple):
@@ -58,6 +72,7 @@ class Block(NamedTuple):
     previous_link_density: float
     next_words: float
     next_link_density: float
+    # Whether it is the top-level heading at the start of the densest part.
     is_title: float
     is_heading: float
     is_prose: float
@@ -85,11 +100,12 @@ class _Element:
     is_article: bool = False
     is_densest: bool = False
     holds_title: bool = False
+    has_own_title: bool = False
     words: int = 0
 
     def __post_init__(self) -> None:
         self.block = self if self.tag in _BLOCK_TAGS or not self.parent else self.parent.block
-        has_kind = self.style_class or self.tag == "section"
+        has_kind = self.tag == "section" or (self.style_class and self.tag != "article")
         self.part = (self.parent, self.tag, self.style_class) if has_kind else self
 
 
@@ -108,8 +124,10 @@ def page_blocks(html: str) -> list[Block]:
     parser = _Flattener()
     parser.read(html)
     runs = parser.runs
+    _mark_afterwords(parser.elements, runs)
     _inherit_marks(parser.elements, runs)
     _mark_densest(parser.elements, runs)
+    title = _title(runs)
     has_main = any(run.element.is_main and not run.element.is_furniture for run in runs)
     return [
         Block(
@@ -120,7 +138,7 @@ def page_blocks(html: str) -> list[Block]:
             before.link_density,
             after.words,
             after.link_density,
-            float(run.element.tag == "h1"),
+            float(run.element is title),
             float(run.element.tag in _HEADINGS),
             float(run.element.tag in _PROSE_TAGS),
             float(run.element.is_furniture),
@@ -217,18 +235,41 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element)
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
-    if tag in _BLOCK_TAGS and tag not in ("html", "body"):
+    if tag not in _BLOCK_TAGS:
+        # An advert within a line has no block of its own that could be judged.
+        if element.style_class and tag in ("a", "ins", "span"):
+            element.is_hidden |= not _name_words(element.style_class).isdisjoint(_ADVERT_NAMES)
+    elif tag not in ("html", "body"):
         # The id of a heading usually spells its text, which says nothing about its role.
         keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-        labels = " ".join(attributes.get(key) or "" for key in keys) if attributes else ""
-        names = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
-        element.is_furniture = not names.isdisjoint(_FURNITURE_NAMES)
+        names = {tag}
+        if attributes:
+            names |= _name_words(" ".join(attributes.get(key) or "" for key in keys))
+        is_decoration = attributes.get("aria-hidden") == "true"
+        element.is_furniture = is_decoration or not names.isdisjoint(_FURNITURE_NAMES)
         element.is_main = not names.isdisjoint(_MAIN_NAMES)
         element.is_article = not names.isdisjoint(_ARTICLE_NAMES)
         element.holds_title = tag in ("h1", "main")
     return element
 
 
+def _name_words(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
+
+
+def _mark_afterwords(elements: list[_Element], runs: list[_Run]) -> None:
+    """Mark a subheading such as "3 Comments", and the siblings after it, as furniture."""
+    subheadings = (run for run in runs if run.element.tag in _HEADINGS and run.element.tag != "h1")
+    openings = {run.element for run in subheadings if _AFTERWORD.fullmatch(run.text)}
+    opened = set()
+    for element in elements if openings else ():
+        if element in openings:
+            opened.add(element.parent)
+        elif element.holds_title:
+            opened.discard(element.parent)
+        element.is_furniture |= element.parent in opened
+
+
 def _inherit_marks(elements: list[_Element], runs: list[_Run]) -> None:
     """Count the words in every element, and pass its marks on to those inside it."""
     for run in runs:
@@ -237,6 +278,7 @@ def _inherit_marks(elements: list[_Element], runs: list[_Run]) -> None:
     for element in reversed(others):
         element.parent.words += element.words
         element.parent.holds_title |= element.holds_title
+        element.parent.has_own_title |= element.tag == "h1"
     for element in others:
         # What holds the title and most of the text wraps the article, whatever it is called.
         is_wrapper = element.holds_title and 2 * element.words > root.words
@@ -246,19 +288,31 @@ def _inherit_marks(elements: list[_Element], runs: list[_Run]) -> None:
 
 
 def _mark_densest(elements: list[_Element], runs: list[_Run]) -> None:
-    """Mark the part with the most plain words, which count double beside the title.
+    """Mark the part with the most plain words.
 
+    Words count double beside the title, and half under a minor heading, as teasers and boxes have.
     A part is the element that holds a paragraph, together with siblings of the same kind and the
-    article around it, if one is marked.
+    article around it, if one is marked. Where an ``article`` tag holds a title and a paragraph,
+    nothing outside such tags competes, however short they are.
     """
-    plain_words, holders = Counter(), {}
-    for run in runs:
-        if not run.element.is_furniture:
-            is_paragraph = run.element.words == run.words and run.element.parent
-            holder = run.element.parent if is_paragraph else run.element
-            holders[holder.part] = holder
-            weight = (1 - run.link_density) * (1 + holder.holds_title)
-            plain_words[holder.part] += run.words * weight
+    plain = [run for run in runs if not run.element.is_furniture]
+    titled = set()
+    for element in elements:
+        if (element.tag == "article" and element.holds_title) or element.parent in titled:
+            titled.add(element)
+    if any(run.element.tag == "p" and run.element in titled for run in plain):
+        plain = [run for run in plain if run.element in titled]
+    below_title = {_holder(run).part for above, run in pairwise(runs) if above.element.tag == "h1"}
+    plain_words, holders, heading = Counter(), {}, None
+    for run in plain:
+        holder = _holder(run)
+        holders[holder.part] = holder
+        heading = run.element.tag if run.element.tag in _HEADINGS else heading
+        if holder.holds_title or holder.part in below_title:
+            weight = 2
+        else:
+            weight = 0.5 if heading in _MINOR_HEADINGS else 1
+        plain_words[holder.part] += run.words * (1 - run.link_density) * weight
     if not plain_words:
         return
     [(densest, _)] = plain_words.most_common(1)
@@ -268,3 +322,26 @@ def _mark_densest(elements: list[_Element], runs: list[_Run]) -> None:
     for element in elements:
         is_inside = bool(element.parent and element.parent.is_densest)
         element.is_densest = is_inside or element is article or element.part == densest
+
+
+def _holder(run: _Run) -> _Element:
+    """The element around a paragraph, looking past a bare wrapper that stands beside the title."""
+    if run.element.words != run.words or not run.element.parent:
+        return run.element
+    holder = run.element.parent
+    is_bare = holder.tag == "div" and holder.words == run.words and not holder.is_main
+    around = holder.parent
+    return around if is_bare and around.tag != "body" and around.has_own_title else holder
+
+
+def _title(runs: list[_Run]) -> _Element | None:
+    """The ``h1`` that opens the densest part or stands just before it, if it has no heading."""
+    blocks = [run.element for run in runs]
+    body = (i for i, block in enumerate(blocks) if block.is_densest and not block.is_furniture)
+    first = next(body, None)
+    if first is None:
+        return None
+    for block in reversed(blocks[max(first - _TITLE_REACH, 0) : first + 1]):
+        if block.tag == "h1" and (block.is_densest or blocks[first].tag not in _HEADINGS):
+            return block
+    return None

@@ -44,9 +44,9 @@ class _Layout:
 
     def _article(self) -> str:
         level = self._random.choice((1, 1, 1, 2))
-        title = f"<h{level}>{self._kept(1, 14)}</h{level}>" if self._random.random() < 0.85 else ""
+        title = self._title(level) if self._random.random() < 0.85 else ""
         if level == 1 and self._random.random() < 0.4:
-            title = f"<header>{title}</header>"
+            title = f"<header>{title}<div>{self._words(0, 4)}</div></header>"
         style = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
         sections = (self._section(style) for _ in range(self._random.choice((1, 1, 2, 5, 9, 14))))
         wrapper = self._random.choice(["{}"] * 8 + ["<section>{}</section>"])
@@ -56,10 +56,17 @@ class _Layout:
         extras = self._some(self._share, self._tags)
         if self._marked_share == 1 and self._random.random() < 0.4:
             extras += self._some(self._related, self._form, self._comments)
-        if self._random.random() < 0.1 and not title.startswith("<header>"):
+        if level == 1 and self._random.random() < 0.2:
             return title + self._part("article", "post", body + extras)
         return self._part("article", "post", title + body + extras)
 
+    def _title(self, level: int) -> str:
+        """The article's heading. One of the top level now and then links to the article itself."""
+        self._main.append(text := self._words(1, 14))
+        if level == 1 and self._random.random() < 0.3:
+            text = f'<a href="/">{text}</a>'
+        return f"<h{level}>{text}</h{level}>"
+
     def _section(self, style: str) -> str:
         """A paragraph, now and then followed by something else."""
         lengths = self._random.choice(((1, 6), (4, 20), (15, 60), (15, 60), (40, 200)))
@@ -153,10 +160,10 @@ class _Layout:
         return f'<a href="/">{self._words(least, most)}</a>'
 
     def _kept(self, least: int, most: int, linked: bool = False) -> str:
-        """A block of the article, up to a third of which may be a link."""
+        """A block of the article, up to three fifths of which may be a link."""
         words = self._words(least, most).split()
         self._main.append(" ".join(words))
-        cut = self._random.randint(0, len(words) // 3) if linked else 0
+        cut = self._random.randint(0, 3 * len(words) // 5) if linked else 0
         return f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
 
     def _words(self, least: int, most: int) -> str:

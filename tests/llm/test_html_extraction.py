@@ -29,6 +29,27 @@ LAYOUTS = [
     f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{BODY}</div>
     <div class="x3"><h3>About</h3>{CHATTER}<ul>{LINKS}</ul></div><div>All rights reserved</div>""",
 ]
+HEADING, PARAGRAPHS = f"<h1>{TITLE}</h1>", f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+STORY = HEADING + PARAGRAPHS
+MISLEADING = {
+    "comments under a heading": f"<div>{STORY}<h3>2 Comments</h3><div>{CHATTER * 2}</div></div>",
+    "comments that outweigh it": f"<div>{STORY}</div><div><h3>Comments</h3>{CHATTER * 20}</div>",
+    "comments inside it": f'<article>{STORY}<ol class="commentlist"><li>{CHATTER}</ol></article>',
+    "topics as class names": f"""<article class="post tag-social category-search">{STORY}</article>
+        <div id="comments">{CHATTER * 12}</div>""",
+    "negated class name": f'{HEADING}<div class="text no-ads">{PARAGRAPHS}</div>',
+    "advert within a line": f"""<article>{HEADING}<p>{FIRST}<span class="ad">Buy now</span>
+        <p>{SECOND}</p><ins class="adsbygoogle">{CHATTER}</ins><p>{THIRD}</article>""",
+    "wrapped paragraphs": f"""<div>{HEADING}<div><p>{FIRST}</div><div><p>{SECOND}</div>
+        <div><p>{THIRD}</div></div><div>All rights reserved</div>""",
+    "site name as a title": f"<header><h1>Site</h1></header><dialog>{CHATTER}</dialog><div>{STORY}",
+    "title in a sidebar": f"<article>{STORY}</article><aside><h1>About me</h1>{CHATTER}</aside>",
+    "linked title": f'<article><h1><a href="/">{TITLE}</a></h1>{PARAGRAPHS}</article>',
+    "title above a byline": f"<header>{HEADING}<div>By us</div></header><div>{PARAGRAPHS}</div>",
+    "teaser of the same class": f"""<article class="card">{STORY}</article>
+        <article class="card"><h2><a href="/">Next</a></h2>{CHATTER}</article>""",
+    "decoration": f'<article>{STORY}<div aria-hidden="true">{CHATTER}</div></article>',
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +78,19 @@ def test_one_article_is_found_in_different_sites(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(spark, tree):
+    found = dict(zip(MISLEADING, extracted(spark, tree, MISLEADING.values())))
+    story = "\n\n".join((TITLE, FIRST, SECOND, THIRD))
+    assert [name for name, text in found.items() if text != story] == []
+
+
+def test_short_articles_and_paragraphs_with_long_links_are_kept(spark, tree):
+    short = f"<article><h1>Closed</h1><p>Back soon</p></article><div>{CHATTER}</div>"
+    linking = f'<article>{HEADING}<p><a href="/">{FIRST}</a> {FIRST}<p>{THIRD}</article>'
+    expected = ["Closed\n\nBack soon", f"{TITLE}\n\n{FIRST} {FIRST}\n\n{THIRD}"]
+    assert extracted(spark, tree, [short, linking]) == expected
+
+
 def test_held_out_layouts_keep_content_and_lose_the_rest(spark, tree):
     found = wanted = right = 0
     for row in extract_main_text(labelled_layouts(spark, seed=1), tree).collect():
