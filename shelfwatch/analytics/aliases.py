@@ -102,7 +102,8 @@ def _contained_keys(keys: DataFrame) -> DataFrame:
                            substring_index(longer, ' ', pos + 1 - size(words)), NULL)
            ) AS (link_kind, firm_key)""",
     )
-    return parts.join(keys, ["firm_key", "firm_state"]).selectExpr(
+    # Stored keys compress so well that their file size would pass for a small broadcast.
+    return parts.join(keys.hint("merge"), ["firm_key", "firm_state"]).selectExpr(
         "least(firm_key, longer) AS key_a",
         "greatest(firm_key, longer) AS key_b",
         "firm_state",

@@ -5,6 +5,9 @@ variant would cost hundreds of rows per text, so variants are spelled out a few
 time. Texts whose variants agree so far share a bucket. A text alone in its bucket is done, a small
 bucket is compared directly, and only crowded buckets are split further by the next characters.
 Nothing is capped or skipped, and the final comparison is always of the whole texts.
+
+Variants are joined by sorting and merging. Spark takes them to be as small as the stored texts that
+they come from, and would otherwise broadcast dozens of rows per text.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ def pairs_within_two_edits(rows: DataFrame, block: str, text: str, crowd: int =
     members = stack(*comparable)
     return (
         members.withColumnRenamed("text", "text_a")
-        .join(members.withColumnRenamed("text", "text_b"), ["bucket", "block"])
+        .join(members.withColumnRenamed("text", "text_b").hint("merge"), ["bucket", "block"])
         .where(f"text_a < text_b AND levenshtein(text_a, text_b, {MAX_EDITS}) >= 0")
         .select("block", "text_a", "text_b")
         .distinct()
@@ -89,7 +92,7 @@ def _shared_buckets(variants: DataFrame, crowd: int) -> DataFrame:
     is_crowded = F.expr(f"count > {crowd:d} AND NOT is_complete").alias("is_crowded")
     # A text can reach a bucket in several ways. The one with the fewest cuts covers the others.
     shared = (
-        null_safe_join(variants, sizes, ["bucket"], "inner")
+        null_safe_join(variants, sizes.hint("merge"), ["bucket"], "inner")
         .groupBy("bucket", "block", "text", is_crowded)
         .agg(
             F.expr("max(deletions_left) AS deletions_left"),
