@@ -15,11 +15,14 @@ from shelfwatch.storage.scratch import stage
 SAVED_PULLS = "api_pulls"
 
 
-def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFrame:
+def load_pulls(
+    pages: DataFrame, folder: str, min_records: int = 50, compressed: bool = False
+) -> DataFrame:
     """Judge every pull, save the accepted ones below ``folder`` and return one row per pull.
 
     A pull's pages are read by offset until one is broken or has no records. It has ``failed`` if
     that page was broken, and is otherwise ``accepted`` or ``too_small`` by its number of records.
+    If ``compressed``, the saved files are ``.json.gz``.
     """
     bodies = pages.select("pull_id", "page_skip", "page_id", "body")
     records = api.page_records(bodies, PUBLIC_FIELDS)
@@ -50,7 +53,7 @@ def load_pulls(pages: DataFrame, folder: str, min_records: int = 50) -> DataFram
     accepted = semi_join(
         up_to_stop.where("record_no IS NOT NULL"), pulls.where("outcome = 'accepted'"), ["pull_id"]
     )
-    json_lines.write(accepted.select(*PULL_POSITION, "record"), folder, SAVED_PULLS)
+    json_lines.write(accepted.select(*PULL_POSITION, "record"), folder, SAVED_PULLS, compressed)
     saved = saved_pulls(pages.sparkSession, folder).groupBy("pull_id").count()
     return pulls.join(saved, "pull_id", "left").selectExpr(
         *pulls.columns, "coalesce(count, 0) AS saved_records"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.layers import briefing, bronze, quality
-from shelfwatch.operators.joins import null_safe_join, side_by_side
+from shelfwatch.operators.joins import null_safe_join, side_by_side, sparse_left_join
 from shelfwatch.plans.exports import export_reports
 from shelfwatch.plans.rebuild import rebuild
 from shelfwatch.rules import DEFAULT_RULES, Rules
@@ -59,8 +59,16 @@ class RunResult:
         raw = self.tables.read(BRONZE, internal=True)
         counts = raw.groupBy(*SILVER_RECALL.key).agg(F.expr("count(*) AS reports"))
         recalls = self.tables.read(SILVER_RECALL, internal=True)
-        kept = recalls.join(raw.drop(*SILVER_RECALL.key), list(ARRIVAL))
-        return self._with_verdict(null_safe_join(kept, counts, SILVER_RECALL.key))
+        counted = sparse_left_join(recalls, counts.where("reports > 1"), SILVER_RECALL.key)
+        identity = F.struct(*SILVER_RECALL.key, *ARRIVAL)
+        details = raw.drop(*recalls.columns).columns
+        # Spark leaves out a left join on a unique key if the caller takes none of its columns.
+        originals = raw.select(identity.alias("report"), *details).dropDuplicates(["report"])
+        kept = counted.join(originals, identity == F.col("report"), "left").select(
+            *dict.fromkeys((*ARRIVAL, *recalls.columns, *details)),
+            F.expr("coalesce(reports, 1) AS reports"),
+        )
+        return self._with_verdict(kept)
 
     def lineage(self) -> DataFrame:
         """Each landed record with the record kept for its recall, and its unknown fields."""

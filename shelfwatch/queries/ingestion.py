@@ -29,7 +29,8 @@ def api_results_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_pull_load(spark: SparkSession, folder: str) -> DataFrame:
     """Each API pull with its size and outcome; accepted pulls are saved for replay."""
-    return pulls.load_pulls(Inputs(spark, folder).read(API_PAGES), scratch_path(spark, "pulls"))
+    pages = Inputs(spark, folder).read(API_PAGES)
+    return pulls.load_pulls(pages, scratch_path(spark, "pulls"), compressed=True)
 
 
 def flatten_nested_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 def raw_json_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The raw reports, saved as JSON files and read back without loss."""
     saved = scratch_path(spark, "raw")
-    json_lines.save_reports(Inputs(spark, folder).reports(), saved)
+    json_lines.save_reports(Inputs(spark, folder).reports(), saved, compressed=True)
     return json_lines.load_reports(spark, saved).drop("landed_at")
 
 

@@ -64,8 +64,8 @@ def replay_run(spark: SparkSession, folder: str) -> DataFrame:
     """The recalls of two whole runs from saved JSON alone: a raw save, and the accepted pulls."""
     inputs = Inputs(spark, folder)
     raw, pulled = scratch_path(spark, "raw"), scratch_path(spark, "pulls")
-    json_lines.save_reports(inputs.reports(), raw)
-    pulls.load_pulls(inputs.read(API_PAGES), pulled)
+    json_lines.save_reports(inputs.reports(), raw, compressed=True)
+    pulls.load_pulls(inputs.read(API_PAGES), pulled, compressed=True)
 
     def replay(kind: str, save: str, source_id: str) -> DataFrame:
         result = run.run_json_lines(scratch_warehouse(spark), save, inputs.populations())

@@ -20,10 +20,17 @@ RAW_REPORTS = "raw_reports"
 # Saved beside each ``record`` of an API pull; sorting by these restores the order of the pulls.
 PULL_POSITION = {"pull_id": "long", "page_skip": "int", "page_id": "long", "record_no": "long"}
 
+# A gzip file cannot be split among tasks, so each is kept short.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 25_000}
 
-def write(rows: DataFrame, folder: str, name: str) -> None:
-    """Write rows to ``<folder>/<name>``, replacing an earlier save and spelling out nulls."""
-    rows.write.json(filesystem.join(folder, name), mode="overwrite", ignoreNullFields=False)
+
+def write(rows: DataFrame, folder: str, name: str, compressed: bool = False) -> None:
+    """Write rows to ``<folder>/<name>``, replacing an earlier save and spelling out nulls.
+
+    If ``compressed``, the files are ``.json.gz``. All readers here take either form.
+    """
+    writer = rows.write.options(**_COMPRESSED) if compressed else rows.write
+    writer.json(filesystem.join(folder, name), mode="overwrite", ignoreNullFields=False)
 
 
 def read(spark: SparkSession, folder: str, name: str, columns: Mapping[str, str]) -> DataFrame:
@@ -31,9 +38,9 @@ def read(spark: SparkSession, folder: str, name: str, columns: Mapping[str, str]
     return spark.read.json(filesystem.join(folder, name), ddl(columns), mode="FAILFAST")
 
 
-def save_reports(reports: DataFrame, folder: str) -> None:
+def save_reports(reports: DataFrame, folder: str, compressed: bool = False) -> None:
     """Save the public columns of raw reports, so that a run can be replayed."""
-    write(flatten(reports), folder, RAW_REPORTS)
+    write(flatten(reports), folder, RAW_REPORTS, compressed)
 
 
 def load_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,15 +54,19 @@ def scan_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
     A raw save keeps the order and times that it states, and saved pulls go by their positions.
     Plain flat reports go by path and line. Lines of more than one of these kinds have no common
     order and are refused. Fields without a column go along for bronze.
+
+    Every line is checked now. Saves and pulls are not copied, so their files must stay as they are
+    while the result is in use.
     """
-    parsed = stage(_parsed_lines(spark, path), "json-lines")
+    parsed = _parsed_lines(spark, path)
     kinds = {row.kind for row in parsed.select("kind").distinct().collect()}
     if len(kinds) > 1:
         raise ValueError(f"{path} mixes {' and '.join(sorted(kinds))} lines")
     if kinds == {"pull"}:
         parsed = _numbered(parsed, "page", "record_no")
     elif kinds == {"plain"}:
-        parsed = _numbered(parsed, "block", "position")
+        # Positions depend on how the files are split, so they are fixed before they are used.
+        parsed = _numbered(stage(parsed, "json-lines"), "block", "position")
     return parsed.selectExpr(
         *("ingest_seq", "landed_at", *REPORT_COLUMNS, "_payload_json"),
         "coalesce(from_feed, false) AS from_feed",
