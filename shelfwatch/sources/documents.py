@@ -2,13 +2,14 @@
 
 This is the warehouse's only Python step. Spark's own parsers accept text after the end of a JSON
 document, cannot flatten objects of unknown depth and apply one header to all CSV files of a scan,
-so documents go through the standard library's parsers instead, in Arrow batches.
+so documents go through the standard library's parsers instead, in Arrow batches. A worker holds
+one small batch of texts and one of records at a time, however many its task has.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from typing import Any, NamedTuple
@@ -20,13 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfwatch.schemas import PRIVATE_PREFIX, REPORT_FIELDS
+from shelfwatch.session import limit_arrow_batches
 from shelfwatch.sources import formats
 
 # The code that runs in tasks travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(formats)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH = 1_000
 _JSON_KINDS = {type(None): "null", str: "string", int: "number", float: "number"}
 
 
@@ -66,6 +68,7 @@ def explode_documents(documents: DataFrame, view: RecordView) -> DataFrame:
     ``is_readable`` tells whether that is because it could not be parsed. If it could not, the row
     keeps the text as ``rejected``.
     """
+    limit_arrow_batches(documents.sparkSession)
     schema = (
         StructType([field for field in documents.schema if field.name != "text"])
         .add("is_readable", "boolean")
@@ -76,7 +79,7 @@ def explode_documents(documents: DataFrame, view: RecordView) -> DataFrame:
     return documents.mapInArrow(partial(_explode_batches, view), schema)
 
 
-def _parse(batch: pa.RecordBatch) -> Iterator[list[formats.Record] | None]:
+def _parse(batch: pa.RecordBatch) -> Iterator[Iterable[formats.Record] | None]:
     for kind, text in zip(batch["format"].to_pylist(), batch["text"]):
         try:
             yield formats.READERS[kind](text.as_py()) if kind and text.is_valid else None
@@ -88,15 +91,16 @@ def _explode_batches(
     view: RecordView, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = batch.drop_columns("text")
+        kept, texts = batch.drop_columns("text"), batch["text"]
         rows = _record_rows(batch, view)
         while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
             positions, readable, numbers, records = zip(*chunk)
-            unread = pa.array(positions, pa.int64(), mask=pa.array(readable))
+            # Arrow's take would reserve room for a whole document in every row, even a null one.
+            unread = [None if is_read else texts[at] for at, is_read in zip(positions, readable)]
             yield (
                 kept.take(pa.array(positions))
                 .append_column("is_readable", pa.array(readable, pa.bool_()))
-                .append_column("rejected", batch["text"].take(unread))
+                .append_column("rejected", pa.array(unread, texts.type))
                 .append_column("record_no", pa.array(numbers, pa.int64()))
                 .append_column("record", _to_arrow(records, view.arrow_type))
             )
@@ -104,10 +108,11 @@ def _explode_batches(
 
 def _record_rows(batch: pa.RecordBatch, view: RecordView) -> Iterator[tuple]:
     for position, records in enumerate(_parse(batch)):
-        if not records:
-            yield position, records is not None, None, None
+        number = 0
         for number, record in enumerate(records or (), start=1):
             yield position, True, number, view.extract(record)
+        if not number:
+            yield position, records is not None, None, None
 
 
 def _to_arrow(values: Sequence[Any], arrow_type: pa.DataType) -> pa.Array:
