@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfwatch.llm.arrays import changes
+from shelfwatch.session import limit_arrow_batches
 
 Item = TypeVar("Item")
 
 SLICE_BYTES = 2**20
 
-_BATCH_BYTES = 2**23
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def utf8(text: Column | str) -> Column:
     """A text's bytes, with null as empty."""
@@ -37,19 +35,12 @@ def with_computed(
 
     ``compute`` gets a slice of the values and returns one array or list per column. Columns of
     the same names are replaced, and no other column leaves the JVM.
-
-    Unless the session has its own limit for Arrow batches, it gets one of 8 MB. The JVM and Python
-    each hold several batches outside the heap, where executors have little room.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    limit_arrow_batches(rows.sparkSession)
     result_type = pa.struct(list(columns.items()))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Workers are reused, and their allocators hold on to what earlier tasks have freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
         for batch in batches:
             for values in bounded_slices(batch):
                 arrays = map(pa.array, compute(values), columns.values())
@@ -65,6 +56,16 @@ def with_computed(
     )
 
 
+def release_memory() -> None:
+    """Give back what this worker has freed. Workers are reused, and allocators hold on to it."""
+    pa.default_memory_pool().release_unused()
+    # Whichever pool is asked, PyArrow releases the one in use. The system's also serves NumPy.
+    in_use = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(in_use)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfwatch.llm.arrays import bounds_of
-from shelfwatch.llm.batches import binary_array, byte_strings, byte_view, utf8, with_computed
+from shelfwatch.llm.batches import (
+    binary_array,
+    byte_strings,
+    byte_view,
+    release_memory,
+    utf8,
+    with_computed,
+)
 from shelfwatch.llm.words import cached, classify, cut
 
 ID_TYPE = np.dtype("<u4")
@@ -208,6 +215,7 @@ def _with_codec(
         held = shared.value
         if "codec" not in held:
             held["codec"] = _Codec(held["tokenizer"])
+            release_memory()
         return compute(held["codec"], values)
 
     return with_computed(rows, source, apply, **columns)

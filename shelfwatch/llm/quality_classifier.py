@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.arrays import changes, owners
-from shelfwatch.llm.batches import bounded_slices, utf8, with_computed
+from shelfwatch.llm.batches import bounded_slices, release_memory, utf8, with_computed
 from shelfwatch.llm.tables import mean_labels, releasing_shuffles
 from shelfwatch.llm.words import WHITE_SPACE, ngram_hashes, split_words
+from shelfwatch.session import limit_arrow_batches
 from shelfwatch.storage.scratch import stage
 
 _SPACE_LETTER_OR_SIGN = bytes(
@@ -35,6 +36,7 @@ _SAME_WORD = 1
 # Plain counts let a few common words drown the rest, while their roots let a text's many rare words
 # outweigh what it has in common with others, so that examples are learned by heart.
 _COUNT_POWER = 0.75
+_CHANGES_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -143,12 +145,17 @@ def _epoch(
     examples: DataFrame, shards: int, state: np.ndarray, settings: ClassifierSettings
 ) -> pa.Table:
     """The shards' summed changes to the state: at most one row per hashed feature."""
+    limit_arrow_batches(examples.sparkSession)
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(shard: pa.Table) -> pa.Table:
-        steps = _learned(start.value, shard.sort_by("draw"), settings) - start.value
+        release_memory()
+        steps = _learned(start.value, shard.sort_by("draw"), settings)
+        release_memory()
+        steps -= start.value
         changed = np.flatnonzero(steps.any(axis=0))
-        return pa.table({"feature": changed, "z": steps[0, changed], "n": steps[1, changed]})
+        result = pa.table({"feature": changed, "z": steps[0, changed], "n": steps[1, changed]})
+        return pa.Table.from_batches(result.to_batches(_CHANGES_PER_BATCH), result.schema)
 
     summed = (
         examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
