@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the metrics of their stages, which Spark would drop beyond the first 1,000.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
