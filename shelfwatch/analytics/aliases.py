@@ -1,4 +1,7 @@
-"""Firm keys that probably name one firm, and the watchlist with such keys merged."""
+"""Firm keys that probably name one firm, and the watchlist with such keys merged.
+
+Both sides of every join here grow with the number of firms, so all are sorted and merged.
+"""
 
 from __future__ import annotations
 
@@ -46,11 +49,11 @@ def clusters(recalls: DataFrame, links: DataFrame) -> DataFrame:
     members = (
         recalls.groupBy("firm_key")
         .agg(F.expr("count(*) AS recalls"))
-        .join(components, "firm_key", "left")
+        .join(components.hint("merge"), "firm_key", "left")
         .withColumn("component", F.coalesce("component", "firm_key"))
     )
     totals = with_group_totals(
-        members,
+        stage(members, "cluster-members"),
         ["component"],
         "firm_key",
         largest=(F.min, F.expr("struct(-recalls, firm_key)")),

@@ -147,6 +147,21 @@ def stages_run(spark):
     stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
 
 
+@contextmanager
+def broadcasts_made(spark):
+    """Collect the job of each table that the block broadcasts into the list that this yields."""
+    context, group, broadcasts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield broadcasts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store = context._jsc.sc().statusStore()
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    broadcasts += (job for job in jobs if "broadcast" in store.job(job).jobTags().toString())
+
+
 def most_rows_shuffled_to_a_task(spark, stages):
     """The greatest number of shuffled rows that any task of these stages read."""
     store = spark.sparkContext._jsc.sc().statusStore()
