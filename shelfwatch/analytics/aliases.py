@@ -69,7 +69,14 @@ def merged_watchlist(
     firm_years: DataFrame, clusters: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The watchlist of clusters, marking those flagged worse than any of their members alone."""
-    members = gold.firm_trend(firm_years, rules).join(clusters.drop("recalls"), "firm_key")
+    members = stage(
+        gold.firm_trend(firm_years, rules)
+        .join(clusters.drop("recalls").hint("merge"), "firm_key")
+        .select(
+            *gold.FIRM_YEAR_KEYS, "recalls", "class_i", "firm_flag", "cluster_key", "cluster_size"
+        ),
+        "member-years",
+    )
     unmerged = (
         briefing.latest_per_firm(members)
         .groupBy(F.col("cluster_key").alias("firm_key"))
@@ -79,7 +86,7 @@ def merged_watchlist(
         F.col("cluster_key").alias("firm_key"), "cluster_size", "initiated_year"
     ).agg(F.expr("sum(recalls) AS recalls"), F.expr("sum(class_i) AS class_i"))
     latest = briefing.latest_per_firm(gold.firm_trend(cluster_years, rules))
-    return briefing.rank_firms(latest.join(unmerged, "firm_key")).select(
+    return briefing.rank_firms(latest.join(unmerged.hint("merge"), "firm_key")).select(
         "watch_rank",
         F.col("firm_key").alias("cluster_key"),
         "cluster_size",
